@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tablewise") -> SparkSession:
@@ -32,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -47,3 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "jobs", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate result to the shared checkpoint folder and
+    continue from the written copy, cutting its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
