@@ -155,3 +155,15 @@ SELECT d.review_id, d.asin, d.reviewer_id, d.overall, d.score, d.magnitude, i.it
 FROM docs d JOIN items i USING (asin) JOIN users u USING (reviewer_id)
 WHERE d.overall IS NOT NULL AND d.asin IN (SELECT asin FROM meta) AND i.item_mean IS NOT NULL AND u.user_mean IS NOT NULL
 """
+
+REVIEW_SENTIMENT_CORRELATION_SQL = (
+    DOC_SENTIMENT_CTE
+    + ", v AS (SELECT score, magnitude, score * magnitude AS product, overall FROM docs WHERE overall IS NOT NULL)\n"
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS var1, '{b}' AS var2, "
+        + (f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 THEN 1.0 END" if a == b else f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN covar_pop({a}, {b}) / sqrt(var_pop({a}) * var_pop({b})) END")
+        + " AS correlation FROM v"
+        for a in ["score", "magnitude", "product", "overall"]
+        for b in ["score", "magnitude", "product", "overall"]
+    )
+)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import reviews as R
 from tablewise.operators import text as TX
-from tablewise.operators.relational import keep_keys
+from tablewise.operators.relational import keep_keys, stack_tables
+from tablewise.operators.sampling import sample_n
+from tablewise.session import job_dir, materialize
 from tablewise.sources.tables import read_table
 
 
@@ -85,6 +87,32 @@ def item_review_histogram(spark: SparkSession, base: str) -> DataFrame:
     return R.count_histogram(current_reviews(spark, base), "asin")
 
 
+def item_sample(spark: SparkSession, base: str, n: int = 1000, seed: int = 42, min_count: int = 20) -> DataFrame:
+    """Exactly min(n, frequent items) frequent items, drawn by a seeded key hash."""
+    return sample_n(R.frequent_keys(current_reviews(spark, base), "asin", min_count), n, "asin", seed)
+
+
+def review_text_statistics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Word and bigram counts, top-term tables and bigram graphs per polarity,
+    each written under ``out``; returns the row count of every written table
+    per polarity."""
+    out = out or job_dir(spark, "review_text_statistics")
+    pol = materialize(polarized_reviews(spark, base).select("review_id", "polarity", "review_text"))
+    stems, stop = read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
+    TX.word_frequencies(pol, "review_text", ["polarity"], stems, stop).write.mode("overwrite").parquet(f"{out}/word_counts")
+    TX.bigram_frequencies(pol, "review_text", ["polarity"], stems, stop).write.mode("overwrite").parquet(f"{out}/bigram_counts")
+    words = spark.read.parquet(f"{out}/word_counts")
+    pairs = spark.read.parquet(f"{out}/bigram_counts")
+    TX.top_terms(words, ["polarity"], ["word"], 100).write.mode("overwrite").parquet(f"{out}/top_words")
+    TX.top_terms(pairs, ["polarity"], ["word1", "word2"], 30).write.mode("overwrite").parquet(f"{out}/top_bigrams")
+    TX.bigram_graph_edges(pairs, ["polarity"], 20).write.mode("overwrite").parquet(f"{out}/graph_edges")
+    edges = spark.read.parquet(f"{out}/graph_edges")
+    TX.bigram_graph_vertices(edges, ["polarity"]).write.mode("overwrite").parquet(f"{out}/graph_vertices")
+    names = ["word_counts", "bigram_counts", "top_words", "top_bigrams", "graph_edges", "graph_vertices"]
+    parts = [spark.read.parquet(f"{out}/{t}").groupBy("polarity").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(t)) for t in names]
+    return stack_tables(parts).select("table", "polarity", "rows")
+
+
 def item_page_urls(spark: SparkSession, base: str, prefix: str = "https://shop.example.com/dp/") -> DataFrame:
     return R.page_urls(read_table(spark, base, "reviews"), "asin", prefix)
 

@@ -29,3 +29,11 @@ def loan_csv_round_trip(spark: SparkSession, base: str, out: str | None = None)
 
 def embedding_long_form(spark: SparkSession, base: str) -> DataFrame:
     return unpivot_array(read_table(spark, base, "embeddings"), "vec_id", "embedding")
+
+
+EMBEDDING_LONG_FORM_SQL = """
+SELECT vec_id, CAST(i AS INTEGER) AS position, CAST(embedding[i] AS DOUBLE) AS value
+FROM embeddings, range(1, len(embedding) + 1) AS r(i)
+"""
+
+LOAN_CSV_ROUND_TRIP_SQL = "SELECT * FROM loans"
