@@ -1,79 +1,285 @@
-"""Support vector classification of several classes, and its cross-validation.
-
-LinearSVC is binary, so classes are separated one pair against one and the
-pairwise models vote. The radial kernel exp(-sigma d^2) is approximated by
-random Fourier features (Rahimi and Recht 2007): with w ~ N(0, 2 sigma I)
-and b ~ U(0, 2 pi), sqrt(2 / D) cos(w.x + b) has inner products that
-approach the kernel as D grows; a linear SVM on them approximates the
-kernel SVM and scales linearly in the rows.
+"""Support vector classification of several classes, trained many models at
+a time for cross-validation grids.
+
+Classes are separated one pair against one and the pairwise models vote,
+ties going to the first class by code point. Each binary model minimises
+the L2-loss linear SVM objective
+
+    1/2 |w|^2 + C * sum_i max(0, 1 - y_i (w.x_i + b))^2
+
+(bias unpenalised) by the finite Newton method (Keerthi and DeCoste 2005).
+A grid of costs x folds x pairs is fitted together: one pass over the
+training rows per Newton step computes, in each task, the loss, gradient
+and Hessian partial sums of every model; a grouped aggregate adds the
+partials of each model (one row per task and model, never data rows) and
+solves its small Newton system; only weight vectors reach the driver.
+
+The radial kernel exp(-sigma d^2) is approximated by random Fourier
+features (Rahimi and Recht 2007): with w ~ N(0, 2 sigma I) and
+b ~ U(0, 2 pi), sqrt(2 / D) cos(w.x + b) has inner products that approach
+the kernel as D grows, so a linear model on them approximates the kernel
+machine at a cost linear in the rows.
 """
 
 from __future__ import annotations
 
-import itertools
-from concurrent.futures import ThreadPoolExecutor
+import math
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.classifiers import one_vs_one_svm, vote
-from tablewise.operators.metrics import accuracy_kappa, confusion_matrix
-
-
-def fourier_features(df: DataFrame, cols: list[str], sigma: float, n_features: int = 100, seed: int = 7, out: str = "features") -> DataFrame:
-    """Random Fourier features of the columns for the kernel exp(-sigma d^2)."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2.0 * sigma), size=(n_features, len(cols)))
-    b = rng.uniform(0.0, 2.0 * np.pi, size=n_features)
-    scale = float(np.sqrt(2.0 / n_features))
-    exprs = []
-    for j in range(n_features):
-        lin = F.lit(float(b[j]))
-        for i, c in enumerate(cols):
-            lin = lin + F.lit(float(w[j, i])) * F.col(c)
-        exprs.append((F.lit(scale) * F.cos(lin)).alias(f"_rff{j}"))
-    wide = df.select("*", *exprs)
-    names = [f"_rff{j}" for j in range(n_features)]
-    return VectorAssembler(inputCols=names, outputCol=out).transform(wide).drop(*names)
-
-
-def linear_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
-
-
-def fit_predict(train: DataFrame, test: DataFrame, classes: list[str], label: str, cost: float) -> DataFrame:
-    models = one_vs_one_svm(train, classes, label, cost)
-    return vote(test, models, classes)
-
-
-def fold_scores(data: DataFrame, classes: list[str], label: str, cost: float, folds: int) -> tuple[float, float]:
-    """Mean accuracy and kappa over held-out folds."""
-    acc, kap = [], []
-    for f in range(folds):
-        train = data.filter(F.col("fold") != f)
-        test = data.filter(F.col("fold") == f)
-        pred = fit_predict(train, test, classes, label, cost)
-        row = accuracy_kappa(confusion_matrix(pred, "predicted", label, classes)).first()
-        if row.n:
-            acc.append(row.accuracy)
-            kap.append(row.kappa if row.kappa is not None else 0.0)
-    return float(np.mean(acc)) if acc else None, float(np.mean(kap)) if kap else None
-
-
-def cross_validate(featurized: dict, classes: list[str], label: str, costs, folds: int, parallel: int = 8) -> list[tuple]:
-    """(setting key, cost, accuracy, kappa) per featurized table and cost, fits
-    run by a bounded pool of concurrent Spark jobs."""
-    jobs = list(itertools.product(featurized.items(), costs))
-
-    def run(job):
-        (name, data), cost = job
-        acc, kap = fold_scores(data, classes, label, cost, folds)
-        return name, cost, acc, kap
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(run, jobs))
+ROWS_PER_TASK = 50_000
+
+
+@dataclass(frozen=True)
+class FeatureMap:
+    """Identity (linear) or random Fourier features for one kernel width."""
+
+    sigma: float | None = None
+    n_features: int = 64
+    seed: int = 7
+
+    def params(self, n_inputs: int):
+        if self.sigma is None:
+            return None
+        rng = np.random.default_rng(self.seed)
+        w = rng.normal(0.0, math.sqrt(2.0 * self.sigma), size=(n_inputs, self.n_features))
+        b = rng.uniform(0.0, 2.0 * math.pi, size=self.n_features)
+        return w, b, math.sqrt(2.0 / self.n_features)
+
+    def dim(self, n_inputs: int) -> int:
+        return n_inputs if self.sigma is None else self.n_features
+
+
+def _featurize(x: np.ndarray, params) -> np.ndarray:
+    """Features with a trailing bias column of ones."""
+    if params is not None:
+        w, b, scale = params
+        x = scale * np.cos(x @ w + b)
+    return np.hstack([x, np.ones((len(x), 1))])
+
+
+@dataclass
+class SvmModel:
+    """One binary model: held-out fold (-1 for none), classes a (y = -1) and b (y = +1)."""
+
+    model_id: int
+    setting: int
+    cost: float
+    fold: int
+    a: str
+    b: str
+
+
+def _partials(models: list[SvmModel], maps: list, weights: dict, cols: list[str], label: str):
+    """mapInPandas body: per task, loss/gradient/Hessian sums of every model."""
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            lab = pdf[label].to_numpy()
+            fold = pdf["fold"].to_numpy()
+            feats = {}
+            for m in models:
+                mask = (fold != m.fold) & ((lab == m.a) | (lab == m.b))
+                if not mask.any():
+                    continue
+                if m.setting not in feats:
+                    feats[m.setting] = _featurize(x, maps[m.setting])
+                xm = feats[m.setting][mask]
+                y = np.where(lab[mask] == m.b, 1.0, -1.0)
+                r = 1.0 - y * (xm @ weights[m.model_id])
+                act = r > 0
+                xa, ya, ra = xm[act], y[act], r[act]
+                obj = m.cost * float((ra * ra).sum())
+                g = -2.0 * m.cost * (xa * (ya * ra)[:, None]).sum(axis=0)
+                h = 2.0 * m.cost * (xa.T @ xa)
+                if m.model_id in acc:
+                    o, gg, hh = acc[m.model_id]
+                    acc[m.model_id] = (o + obj, gg + g, hh + h)
+                else:
+                    acc[m.model_id] = (obj, g, h)
+        if acc:
+            ids = list(acc)
+            yield pd.DataFrame(
+                {
+                    "model_id": ids,
+                    "obj": [acc[i][0] for i in ids],
+                    "g": [acc[i][1].tolist() for i in ids],
+                    "h": [acc[i][2].ravel().tolist() for i in ids],
+                }
+            )
+
+    return run
+
+
+def _newton_steps(weights: dict):
+    """applyInPandas body: add a model's partials, its penalty, and solve."""
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        mid = int(pdf["model_id"].iloc[0])
+        w = weights[mid]
+        d = len(w)
+        g = np.sum(np.stack(pdf["g"].map(np.asarray).to_list()), axis=0)
+        h = np.sum(np.stack(pdf["h"].map(np.asarray).to_list()), axis=0).reshape(d, d)
+        reg = np.ones(d)
+        reg[-1] = 0.0
+        obj = float(pdf["obj"].sum()) + 0.5 * float((reg * w * w).sum())
+        g = g + reg * w
+        h = h + np.diag(reg) + 1e-10 * np.eye(d)
+        step = -np.linalg.solve(h, g)
+        return pd.DataFrame({"model_id": [mid], "obj": [obj], "step": [step.tolist()]})
+
+    return solve
+
+
+def task_count(df: DataFrame) -> int:
+    n = df.count()
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, math.ceil(n / ROWS_PER_TASK)))
+
+
+def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel], maps: list[FeatureMap], max_iter: int = 50, tol: float = 1e-7) -> dict[int, np.ndarray]:
+    """Fit every model of the list together; data needs a fold column."""
+    spark = data.sparkSession
+    rows = data.select(label, "fold", *[F.col(c).cast("double").alias(c) for c in cols]).repartition(task_count(data)).cache()
+    params = [m.params(len(cols)) for m in maps]
+    dims = {m.model_id: maps[m.setting].dim(len(cols)) + 1 for m in models}
+    weights = {mid: np.zeros(d) for mid, d in dims.items()}
+    prev_obj = {mid: math.inf for mid in dims}
+    prev_w = dict(weights)
+    last_step = {mid: None for mid in dims}
+    active = set(dims)
+    for _ in range(max_iter):
+        if not active:
+            break
+        todo = [m for m in models if m.model_id in active]
+        part = rows.mapInPandas(_partials(todo, params, weights, cols, label), "model_id int, obj double, g array<double>, h array<double>")
+        steps = part.groupBy("model_id").applyInPandas(_newton_steps(weights), "model_id int, obj double, step array<double>").collect()
+        seen = set()
+        for r in steps:
+            mid = r.model_id
+            seen.add(mid)
+            step = np.asarray(r.step)
+            if r.obj > prev_obj[mid] * (1 + 1e-12) + 1e-12 and last_step[mid] is not None:
+                # The last full step overshot: go back half way along it.
+                last_step[mid] = last_step[mid] / 2.0
+                weights[mid] = prev_w[mid] + last_step[mid]
+                if np.abs(last_step[mid]).max() < tol:
+                    weights[mid] = prev_w[mid]
+                    active.discard(mid)
+                continue
+            prev_obj[mid], prev_w[mid] = r.obj, weights[mid]
+            if np.abs(step).max() < tol:
+                active.discard(mid)
+                continue
+            last_step[mid] = step
+            weights[mid] = weights[mid] + step
+        active &= seen
+    rows.unpersist()
+    return weights
+
+
+def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmModel], maps: list[FeatureMap], weights: dict, classes: list[str], group_fold: bool = True) -> DataFrame:
+    """Confusion counts per (setting, fold, predicted, actual) of the pairwise
+    vote, each row scored by the models that held its fold out."""
+    params = [m.params(len(cols)) for m in maps]
+    by_key = {}
+    for m in models:
+        by_key.setdefault((m.setting, m.fold), []).append(m)
+    index = {c: i for i, c in enumerate(classes)}
+
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            lab = pdf[label].to_numpy()
+            fold = pdf["fold"].to_numpy() if group_fold else np.full(len(pdf), -1)
+            feats = {}
+            for (setting, f), ms in by_key.items():
+                mask = fold == f
+                if not mask.any():
+                    continue
+                if setting not in feats:
+                    feats[setting] = _featurize(x, params[setting])
+                xm = feats[setting][mask]
+                votes = np.zeros((len(xm), len(classes)))
+                for m in ms:
+                    s = xm @ weights[m.model_id]
+                    votes[:, index[m.b]] += s > 0
+                    votes[:, index[m.a]] += s <= 0
+                pred = np.argmax(votes, axis=1)
+                for p, a in zip(pred, lab[mask]):
+                    k = (setting, int(f), classes[p], a)
+                    acc[k] = acc.get(k, 0) + 1
+        if acc:
+            keys = list(acc)
+            yield pd.DataFrame(
+                {"setting": [k[0] for k in keys], "fold": [k[1] for k in keys], "predicted": [k[2] for k in keys], "actual": [k[3] for k in keys], "n": [acc[k] for k in keys]}
+            )
+
+    schema = "setting int, fold int, predicted string, actual string, n bigint"
+    base = data.select(label, "fold" if group_fold else F.lit(-1).alias("fold"), *[F.col(c).cast("double").alias(c) for c in cols])
+    return base.mapInPandas(run, schema).groupBy("setting", "fold", "predicted", "actual").agg(F.sum("n").alias("n"))
+
+
+def kappa_of(cells: dict[tuple[str, str], int], classes: list[str]) -> tuple[float | None, float | None]:
+    """Accuracy and Cohen's kappa of a confusion table given as cell counts."""
+    t = sum(cells.values())
+    if t == 0:
+        return None, None
+    po = sum(cells.get((c, c), 0) for c in classes) / t
+    pe = sum(sum(cells.get((c, a), 0) for a in classes) * sum(cells.get((p, c), 0) for p in classes) for c in classes) / (t * t)
+    return po, (None if pe == 1 else (po - pe) / (1 - pe))
+
+
+def pair_models(settings: list[tuple[int, float]], folds: list[int], classes: list[str]) -> list[SvmModel]:
+    out = []
+    for setting, cost in settings:
+        for f in folds:
+            for i, a in enumerate(classes):
+                for b in classes[i + 1 :]:
+                    out.append(SvmModel(len(out), setting, cost, f, a, b))
+    return out
+
+
+def cross_validate(data: DataFrame, cols: list[str], label: str, classes: list[str], grid: list[tuple[float, FeatureMap]], folds: int) -> list[tuple[float | None, float | None]]:
+    """Mean held-out accuracy and kappa over the folds, per (cost, feature map)."""
+    maps = [fm for _, fm in grid]
+    models = pair_models([(i, c) for i, (c, _) in enumerate(grid)], list(range(folds)), classes)
+    weights = fit_svms(data, cols, label, models, maps)
+    counts = vote_counts(data, cols, label, models, maps, weights, classes).collect()
+    cells = {}
+    for r in counts:
+        cells.setdefault((r.setting, r.fold), {})[(r.predicted, r.actual)] = r.n
+    out = []
+    for i in range(len(grid)):
+        accs, kaps = [], []
+        for f in range(folds):
+            acc, kap = kappa_of(cells.get((i, f), {}), classes)
+            if acc is not None:
+                accs.append(acc)
+                kaps.append(kap if kap is not None else 0.0)
+        out.append((float(np.mean(accs)) if accs else None, float(np.mean(kaps)) if kaps else None))
+    return out
+
+
+def fit_final(train: DataFrame, cols: list[str], label: str, classes: list[str], cost: float, fmap: FeatureMap):
+    """Pairwise models for one setting on all training rows."""
+    models = pair_models([(0, cost)], [-1], classes)
+    weights = fit_svms(train.withColumn("fold", F.lit(-2)), cols, label, models, [fmap])
+    return models, weights
+
+
+def confusion_of(test: DataFrame, cols: list[str], label: str, classes: list[str], models, weights, fmap: FeatureMap) -> DataFrame:
+    counts = vote_counts(test, cols, label, models, [fmap], weights, classes, group_fold=False)
+    spark = test.sparkSession
+    grid = spark.createDataFrame([(p, a) for p in classes for a in classes], "predicted string, actual string")
+    return grid.join(counts.select("predicted", "actual", "n"), ["predicted", "actual"], "left").select(
+        "predicted", "actual", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    )
 
 
 def choose(rows: list[dict], order: list[str]) -> int:

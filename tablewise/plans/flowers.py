@@ -165,15 +165,16 @@ class FlowerCV:
 
 
 def _linear_rows(cv: FlowerCV) -> list[dict]:
-    feats = {"linear": materialize(S.linear_features(cv.train, MEASURES))}
-    res = S.cross_validate(feats, cv.classes, "species", COSTS, cv.folds)
-    return [{"cost": c, "accuracy": a, "kappa": k} for _, c, a, k in sorted(res, key=lambda r: r[1])]
+    grid = [(c, S.FeatureMap()) for c in COSTS]
+    res = S.cross_validate(cv.train, MEASURES, "species", cv.classes, grid, cv.folds)
+    return [{"cost": c, "accuracy": a, "kappa": k} for c, (a, k) in zip(COSTS, res)]
 
 
 def _rbf_rows(cv: FlowerCV) -> list[dict]:
-    feats = {s: materialize(S.fourier_features(cv.train, MEASURES, s)) for s in SIGMAS}
-    res = S.cross_validate(feats, cv.classes, "species", COSTS, cv.folds)
-    return [{"cost": c, "sigma": s, "accuracy": a, "kappa": k} for s, c, a, k in sorted(res, key=lambda r: (r[1], r[0]))]
+    settings = [(c, s) for c in COSTS for s in SIGMAS]
+    grid = [(c, S.FeatureMap(sigma=s)) for c, s in settings]
+    res = S.cross_validate(cv.train, MEASURES, "species", cv.classes, grid, cv.folds)
+    return [{"cost": c, "sigma": s, "accuracy": a, "kappa": k} for (c, s), (a, k) in zip(settings, res)]
 
 
 def _with_chosen(rows: list[dict], order: list[str]) -> list[dict]:
@@ -194,22 +195,24 @@ def flower_rbf_svm_cv(spark: SparkSession, base: str, seed: int = 42) -> DataFra
 
 
 def flower_svm_evaluation(spark: SparkSession, base: str, seed: int = 42, out: str | None = None) -> DataFrame:
-    """Split, choose the model by cross-validated kappa, refit on train, and
-    tabulate predictions on test."""
+    """Split, choose the model by cross-validated kappa (linear on ties),
+    refit it on all train rows, and tabulate its predictions on test."""
     out = out or job_dir(spark, "flower_svm")
     cv = FlowerCV(spark, base, seed)
     cv.split.select("flower_id", "species", "side").write.mode("overwrite").parquet(f"{out}/split")
     lin = [r for r in _with_chosen(_linear_rows(cv), ["cost"]) if r["chosen"]][0]
     rbf = [r for r in _with_chosen(_rbf_rows(cv), ["cost", "sigma"]) if r["chosen"]][0]
-    use_rbf = (rbf["kappa"] or -2) > (lin["kappa"] or -2)
-    if use_rbf:
-        kind, featurize, cost = f"rbf(cost={rbf['cost']}, sigma={rbf['sigma']})", (lambda df: S.fourier_features(df, MEASURES, rbf["sigma"])), rbf["cost"]
+    if (rbf["kappa"] if rbf["kappa"] is not None else -2.0) > (lin["kappa"] if lin["kappa"] is not None else -2.0):
+        kind, fmap, cost = f"rbf(cost={rbf['cost']}, sigma={rbf['sigma']})", S.FeatureMap(sigma=rbf["sigma"]), rbf["cost"]
     else:
-        kind, featurize, cost = f"linear(cost={lin['cost']})", (lambda df: S.linear_features(df, MEASURES)), lin["cost"]
-    pred = S.fit_predict(featurize(cv.train), featurize(cv.test), cv.classes, "species", cost)
-    conf = materialize(confusion_matrix(pred, "predicted", "species", cv.classes))
+        kind, fmap, cost = f"linear(cost={lin['cost']})", S.FeatureMap(), lin["cost"]
+    models, weights = S.fit_final(cv.train, MEASURES, "species", cv.classes, cost, fmap)
+    spark.createDataFrame(
+        [(m.a, m.b, m.cost, weights[m.model_id].tolist()) for m in models], "class_a string, class_b string, cost double, weights array<double>"
+    ).write.mode("overwrite").parquet(f"{out}/model")
+    conf = materialize(S.confusion_of(cv.test, MEASURES, "species", cv.classes, models, weights, fmap))
     kappa = accuracy_kappa(conf).first().kappa
-    table = conf.select(F.lit(kind).alias("model"), "predicted", F.col("actual"), "n", F.lit(kappa).cast("double").alias("kappa"))
+    table = conf.select(F.lit(kind).alias("model"), "predicted", "actual", "n", F.lit(kappa).cast("double").alias("kappa"))
     table.write.mode("overwrite").parquet(f"{out}/confusion")
     return spark.read.parquet(f"{out}/confusion")
 

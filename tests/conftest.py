@@ -22,12 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", 8, "tablewise-tests")
+    session = build_session("local[8]", 8, "tablewise-tests", checkpoint_dir=tempfile.mkdtemp(prefix="tablewise-test-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="tablewise-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
 
