@@ -25,12 +25,19 @@ class ColumnStats:
     max: float | None
 
 
-def column_stats(df: DataFrame, cols: list[str], exact_median: bool = True) -> dict[str, ColumnStats]:
-    """Observed count, median, mean, sample deviation, min and max per column."""
+def column_stats(df: DataFrame, cols: list[str], exact_median: bool = True, with_median: bool = True) -> dict[str, ColumnStats]:
+    """Observed count, median, mean, sample deviation, min and max per column.
+
+    Medians are the costly part (a sort or a quantile sketch per column);
+    ``with_median=False`` leaves them out when only ranges or moments are used.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        med = F.median(x) if exact_median else F.percentile_approx(x, 0.5, 10000).cast("double")
+        if not with_median:
+            med = F.lit(None).cast("double")
+        else:
+            med = F.median(x) if exact_median else F.percentile_approx(x, 0.5, 10000).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), med.alias(f"md{i}"), F.avg(x).alias(f"mu{i}"), F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
     out = {}

@@ -127,7 +127,7 @@ class SurveyDesign:
         exprs.update(dummy_columns(triples))
         self.columns = numeric + [t[2] for t in triples]
         design = self.rows.select("resp_id", *[exprs[c].alias(c) for c in self.columns])
-        stats = column_stats(design, self.columns, exact_median=False)
+        stats = column_stats(design, self.columns, with_median=False)
         self.scaled = materialize(design.select("resp_id", *[min_max_scaled(F.col(c), stats[c]).alias(c) for c in self.columns]))
 
     def pca(self):

@@ -43,3 +43,25 @@ def test_stratified_split_is_exact(spark, sf001):
     split = P.flower_stratified_split(spark, sf001).toPandas()
     for _, g in split.groupby("species"):
         assert (g.side == "train").sum() == math.ceil(0.8 * len(g) - 1e-9)
+
+
+def test_kmeans_recovers_separated_groups(spark):
+    # Made-up points: three tight groups far apart, with repeated rows.
+    from tablewise.operators import clustering as K
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, center in enumerate([(0.0, 0.0), (10.0, 0.0), (0.0, 10.0)]):
+        for i in range(40):
+            x, y = rng.normal(center, 0.3)
+            rows.append((g * 100 + i, float(x), float(y), g))
+    rows += [(1000 + i, 0.0, 0.0, 0) for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, g int")
+    fit = K.kmeans(df, "id", ["x", "y"], 3, n_start=5, seed=1)
+    got = fit.assignments.toPandas().merge(df.toPandas(), on="id")
+    assert got.groupby("cluster").g.nunique().max() == 1
+    assert got.groupby("g").cluster.nunique().max() == 1
+    curve = K.elbow_curve(df, "id", ["x", "y"], range(1, 5), n_start=5, seed=1)
+    assert [k for k, *_ in curve] == [1, 2, 3, 4]
+    assert abs(curve[2][1] - fit.withinss) < 1e-6 * fit.totss
+    assert curve[0][3] == 0.0 and curve[2][3] > 0.99
