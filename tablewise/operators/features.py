@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.operators.stats import exact_quantiles
+
 
 
 @dataclass
@@ -28,22 +30,26 @@ class ColumnStats:
 def column_stats(df: DataFrame, cols: list[str], exact_median: bool = True, with_median: bool = True) -> dict[str, ColumnStats]:
     """Observed count, median, mean, sample deviation, min and max per column.
 
-    Medians are the costly part (a sort or a quantile sketch per column);
-    ``with_median=False`` leaves them out when only ranges or moments are used.
+    Moments and ranges come from one aggregate. Exact medians (the mean of
+    the two middle values) come from distributed order statistics, whose
+    memory does not grow with the number of distinct values; the approximate
+    form uses a quantile sketch. ``with_median=False`` leaves medians out
+    when only ranges or moments are used.
     """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        if not with_median:
-            med = F.lit(None).cast("double")
-        else:
-            med = F.median(x) if exact_median else F.percentile_approx(x, 0.5, 10000).cast("double")
+        med = F.percentile_approx(x, 0.5, 10000).cast("double") if with_median and not exact_median else F.lit(None).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), med.alias(f"md{i}"), F.avg(x).alias(f"mu{i}"), F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
+    counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
+    medians = {c: row[f"md{i}"] for i, c in enumerate(cols)}
+    if with_median and exact_median:
+        medians = {c: q[0] for c, q in exact_quantiles(df, cols, [0.5], counts).items()}
     out = {}
     for i, c in enumerate(cols):
-        n = int(row[f"n{i}"])
-        out[c] = ColumnStats(c, n, row[f"md{i}"], row[f"mu{i}"], row[f"sd{i}"] if n >= 2 else None, row[f"lo{i}"], row[f"hi{i}"])
+        n = counts[c]
+        out[c] = ColumnStats(c, n, medians[c], row[f"mu{i}"], row[f"sd{i}"] if n >= 2 else None, row[f"lo{i}"], row[f"hi{i}"])
     return out
 
 
@@ -72,12 +78,12 @@ def min_max_scaled(x: Column, s: ColumnStats) -> Column:
 
 
 def standardize(df: DataFrame, cols: list[str], stats: dict[str, ColumnStats] | None = None) -> DataFrame:
-    stats = stats or column_stats(df, cols)
+    stats = stats or column_stats(df, cols, with_median=False)
     return df.withColumns({c: standardized(F.col(c), stats[c]) for c in cols})
 
 
 def min_max_scale(df: DataFrame, cols: list[str], stats: dict[str, ColumnStats] | None = None) -> DataFrame:
-    stats = stats or column_stats(df, cols)
+    stats = stats or column_stats(df, cols, with_median=False)
     return df.withColumns({c: min_max_scaled(F.col(c), stats[c]) for c in cols})
 
 

@@ -28,7 +28,7 @@ def flowers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scaled(df: DataFrame, how: str) -> DataFrame:
-    stats = column_stats(df, MEASURES)
+    stats = column_stats(df, MEASURES, with_median=False)
     fn = (lambda c: standardized(F.col(c), stats[c])) if how == "z" else (lambda c: min_max_scaled(F.col(c), stats[c]))
     return df.select("flower_id", *[fn(c).alias(c) for c in MEASURES], "species")
 
@@ -155,7 +155,7 @@ class FlowerCV:
     def __init__(self, spark: SparkSession, base: str, seed: int = 42, folds: int = 10):
         split = materialize(split_stratified(labelled_complete(spark, base), "species", 0.8, "flower_id", seed))
         train = split.filter(F.col("side") == "train")
-        self.stats = column_stats(train, MEASURES)
+        self.stats = column_stats(train, MEASURES, with_median=False)
         scale = lambda df: df.select("flower_id", "species", "side", *[standardized(F.col(c), self.stats[c]).alias(c) for c in MEASURES])
         self.split = split
         self.train = materialize(fold_ids(scale(train), "species", folds, "flower_id", seed))
