@@ -174,6 +174,27 @@ def survey_kmeans_segments(spark: SparkSession, base: str, seed: int = 42) -> Da
     return _segments(SurveyDesign(spark, base), seed)
 
 
+def survey_cluster_fit_stats(spark: SparkSession, base: str, seed: int = 42, k: int = 4, n_start: int = 25) -> DataFrame:
+    """Fit of the survey segments: per cluster its size and within-cluster sum
+    of squares, with the total and between-cluster sums of squares and the
+    between share of the total (how much of the spread the segments explain)."""
+    d = SurveyDesign(spark, base)
+    selected = [name for name, _, _ in d.importance()]
+    fit = K.kmeans(d.scaled, "resp_id", selected, k, n_start, seed)
+    rows = d.scaled.select("resp_id", *selected).join(fit.assignments, "resp_id")
+    per = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), sum((F.var_pop(c) * F.count(c) for c in selected), F.lit(0.0)).alias("withinss"))
+    between = fit.totss - fit.withinss
+    share = between / fit.totss if fit.totss > 0 else None
+    return per.select(
+        F.col("cluster").cast("int"),
+        F.col("n").cast("bigint"),
+        "withinss",
+        F.lit(fit.totss).alias("totss"),
+        F.lit(between).alias("betweenss"),
+        F.lit(share).cast("double").alias("between_share"),
+    )
+
+
 def segment_profile(rows: DataFrame, segments: DataFrame, cols: list[str], yes_no: list[str]) -> DataFrame:
     j = rows.join(segments, "resp_id")
     value = {c: (F.col(c).cast("int").cast("double") if c in yes_no else F.col(c).cast("double")) for c in cols}

@@ -66,3 +66,15 @@ def test_segments_and_profile(spark, sf001):
     prof = P.survey_segment_profile(spark, sf001).toPandas()
     n = prof.groupby("cluster").n.first().sum()
     assert n == len(seg)
+
+
+def test_cluster_fit_stats_add_up(spark, sf001):
+    from tablewise.plans import survey as P
+
+    fit = P.survey_cluster_fit_stats(spark, sf001).toPandas()
+    rows = P.survey_model_rows(spark, sf001).count()
+    assert sorted(fit.cluster) == list(range(1, len(fit) + 1))
+    assert fit.n.sum() == rows
+    tot, between = fit.totss.iloc[0], fit.betweenss.iloc[0]
+    assert abs(fit.withinss.sum() + between - tot) < 1e-9 * max(1.0, tot)
+    assert 0.0 <= fit.between_share.iloc[0] <= 1.0
