@@ -182,6 +182,17 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     return weights
 
 
+def _vote(x: np.ndarray, models: list[SvmModel], weights: dict, index: dict[str, int]) -> np.ndarray:
+    """Class index won by each featurized row in the one-against-one vote of
+    the pairwise models (ties to the class listed first)."""
+    votes = np.zeros((len(x), len(index)))
+    for m in models:
+        s = x @ weights[m.model_id]
+        votes[:, index[m.b]] += s > 0
+        votes[:, index[m.a]] += s <= 0
+    return np.argmax(votes, axis=1)
+
+
 def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmModel], maps: list[FeatureMap], weights: dict, classes: list[str], group_fold: bool = True) -> DataFrame:
     """Confusion counts per (setting, fold, predicted, actual) of the pairwise
     vote, each row scored by the models that held its fold out."""
@@ -204,13 +215,7 @@ def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmMo
                     continue
                 if setting not in feats:
                     feats[setting] = _featurize(x, params[setting])
-                xm = feats[setting][mask]
-                votes = np.zeros((len(xm), len(classes)))
-                for m in ms:
-                    s = xm @ weights[m.model_id]
-                    votes[:, index[m.b]] += s > 0
-                    votes[:, index[m.a]] += s <= 0
-                pred = np.argmax(votes, axis=1)
+                pred = _vote(feats[setting][mask], ms, weights, index)
                 for p, a in zip(pred, lab[mask]):
                     k = (setting, int(f), classes[p], a)
                     acc[k] = acc.get(k, 0) + 1
@@ -225,6 +230,23 @@ def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmMo
     return base.mapInPandas(run, schema).groupBy("setting", "fold", "predicted", "actual").agg(F.sum("n").alias("n"))
 
 
+def predict_rows(data: DataFrame, key: str, cols: list[str], classes: list[str], models: list[SvmModel], weights: dict, fmap: FeatureMap, out: str = "predicted") -> DataFrame:
+    """Per row, the class chosen by the pairwise vote of one fitted setting;
+    scored in Arrow batches, rows never leave their partition."""
+    params = fmap.params(len(cols))
+    index = {c: i for i, c in enumerate(classes)}
+    key_type = dict(data.dtypes)[key]
+
+    def run(batches):
+        for pdf in batches:
+            x = _featurize(pdf[cols].to_numpy(dtype=float), params)
+            pred = _vote(x, models, weights, index)
+            yield pd.DataFrame({key: pdf[key].to_numpy(), out: np.asarray(classes, dtype=object)[pred] if len(pdf) else np.array([], dtype=object)})
+
+    base = data.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+    return base.mapInPandas(run, f"{key} {key_type}, {out} string")
+
+
 def kappa_of(cells: dict[tuple[str, str], int], classes: list[str]) -> tuple[float | None, float | None]:
     """Accuracy and Cohen's kappa of a confusion table given as cell counts."""
     t = sum(cells.values())

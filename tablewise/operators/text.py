@@ -76,6 +76,21 @@ def bigram_frequencies(df: DataFrame, text: str, by: list[str], stems: DataFrame
     return pairs.groupBy(*by, "word1", "word2").agg(F.count(F.lit(1)).alias("n"))
 
 
+def group_shares(tokens: DataFrame, terms: list[str], group: str, levels: dict[str, int]) -> DataFrame:
+    """Per term: its count under each named group level, its total count and
+    each level's share of that total.
+
+    One aggregate keyed by the term alone, with conditional counts, so
+    counts combine map-side before the single shuffle and a very frequent
+    term costs one partial row per task.
+    """
+    g = F.col(group)
+    counts = [F.count(F.when(g == v, F.lit(1))).alias(f"n_{name}") for name, v in levels.items()]
+    agg = tokens.groupBy(*terms).agg(*counts, F.count(F.lit(1)).alias("n"))
+    shares = [(F.col(f"n_{name}") / F.col("n")).alias(f"{name}_share") for name in levels]
+    return agg.select(*terms, *[f"n_{name}" for name in levels], "n", *shares)
+
+
 def top_terms(counts: DataFrame, by: list[str], terms: list[str], n: int, min_count: int = 3) -> DataFrame:
     """Per group, the n most frequent terms seen at least min_count times,
     ordered by count descending then the terms, with a 1-based position."""

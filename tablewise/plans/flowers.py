@@ -194,18 +194,36 @@ def flower_rbf_svm_cv(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     )
 
 
+def _chosen_svm(cv: FlowerCV) -> tuple[str, S.FeatureMap, float]:
+    """The setting with the best cross-validated kappa: the chosen radial one
+    when it beats the chosen linear one, else the linear one."""
+    lin = [r for r in _with_chosen(_linear_rows(cv), ["cost"]) if r["chosen"]][0]
+    rbf = [r for r in _with_chosen(_rbf_rows(cv), ["cost", "sigma"]) if r["chosen"]][0]
+    if (rbf["kappa"] if rbf["kappa"] is not None else -2.0) > (lin["kappa"] if lin["kappa"] is not None else -2.0):
+        return f"rbf(cost={rbf['cost']}, sigma={rbf['sigma']})", S.FeatureMap(sigma=rbf["sigma"]), rbf["cost"]
+    return f"linear(cost={lin['cost']})", S.FeatureMap(), lin["cost"]
+
+
+def flower_svm_test_predictions(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Per test flower, the species predicted by the chosen support vector
+    model (refitted on all train rows) beside its true species, the rows
+    behind the test confusion table."""
+    cv = FlowerCV(spark, base, seed)
+    kind, fmap, cost = _chosen_svm(cv)
+    models, weights = S.fit_final(cv.train, MEASURES, "species", cv.classes, cost, fmap)
+    pred = S.predict_rows(cv.test, "flower_id", MEASURES, cv.classes, models, weights, fmap)
+    return cv.test.select("flower_id", "species").join(pred, "flower_id").select(
+        "flower_id", F.lit(kind).alias("model"), "species", "predicted", (F.col("species") == F.col("predicted")).alias("correct")
+    )
+
+
 def flower_svm_evaluation(spark: SparkSession, base: str, seed: int = 42, out: str | None = None) -> DataFrame:
     """Split, choose the model by cross-validated kappa (linear on ties),
     refit it on all train rows, and tabulate its predictions on test."""
     out = out or job_dir(spark, "flower_svm")
     cv = FlowerCV(spark, base, seed)
     cv.split.select("flower_id", "species", "side").write.mode("overwrite").parquet(f"{out}/split")
-    lin = [r for r in _with_chosen(_linear_rows(cv), ["cost"]) if r["chosen"]][0]
-    rbf = [r for r in _with_chosen(_rbf_rows(cv), ["cost", "sigma"]) if r["chosen"]][0]
-    if (rbf["kappa"] if rbf["kappa"] is not None else -2.0) > (lin["kappa"] if lin["kappa"] is not None else -2.0):
-        kind, fmap, cost = f"rbf(cost={rbf['cost']}, sigma={rbf['sigma']})", S.FeatureMap(sigma=rbf["sigma"]), rbf["cost"]
-    else:
-        kind, fmap, cost = f"linear(cost={lin['cost']})", S.FeatureMap(), lin["cost"]
+    kind, fmap, cost = _chosen_svm(cv)
     models, weights = S.fit_final(cv.train, MEASURES, "species", cv.classes, cost, fmap)
     spark.createDataFrame(
         [(m.a, m.b, m.cost, weights[m.model_id].tolist()) for m in models], "class_a string, class_b string, cost double, weights array<double>"

@@ -12,6 +12,7 @@ from tablewise.operators import classifiers as C
 from tablewise.operators.cleaning import drop_rare_levels, missing_rows, rare_levels, target_rate
 from tablewise.operators.features import column_stats, dummy_columns, dummy_levels, long_form, standardized, stats_table
 from tablewise.operators.metrics import roc_auc
+from tablewise.operators.relational import stack_tables
 from tablewise.operators.sampling import split_by_ratio
 from tablewise.operators.stats import correlation_matrix, level_counts, null_profile, summarize_table
 from tablewise.session import job_dir, materialize
@@ -221,6 +222,20 @@ def loan_variable_importance(spark: SparkSession, base: str, seed: int = 42) ->
     return variable_importance_table(spark, d, train_families(d, seed))
 
 
+def loan_test_predictions(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Per test loan and model family, the bad-loan probability given by the
+    family's chosen model beside the true label, so the test comparison can be
+    audited row by row. The scored test sets are stacked, not joined, so no
+    shuffle is spent on putting the families side by side."""
+    d = LoanDesign(spark, base, seed)
+    models = train_families(d, seed)
+    parts = [
+        t.score(d.test).select("loan_id", F.lit(family).alias("family"), F.col(LABEL).cast("int").alias(LABEL), F.col("p_bad").cast("double").alias("p_bad"))
+        for family, t in models.items()
+    ]
+    return stack_tables(parts)
+
+
 def loan_model_comparison(spark: SparkSession, base: str, seed: int = 42, out: str | None = None) -> DataFrame:
     """End-to-end: clean, scale, encode, split, train five families, compare on test."""
     out = out or job_dir(spark, "loan_model_comparison")

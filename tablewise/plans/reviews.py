@@ -63,6 +63,19 @@ def review_bigram_graph_vertices(spark: SparkSession, base: str, n: int = 20) ->
     return TX.bigram_graph_vertices(review_bigram_graph_edges(spark, base, n), ["polarity"])
 
 
+POLARITY_LEVELS = {"negative": -1, "neutral": 0, "positive": 1}
+
+
+def review_word_polarity_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per cleaned word, its count in negative, neutral and positive reviews
+    and the share of its uses in each: the words whose uses lean to one side
+    are those that separate low from high ratings."""
+    tokens = TX.clean_words(
+        polarized_reviews(spark, base), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
+    )
+    return TX.group_shares(tokens, ["word"], "polarity", POLARITY_LEVELS)
+
+
 def item_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     return R.rating_stats(current_reviews(spark, base), "asin")
 
@@ -163,6 +176,23 @@ FROM kept k LEFT JOIN word_stems s1 ON s1.word = k.word1 LEFT JOIN word_stems s2
 GROUP BY ALL
 """
 
+REVIEW_WORD_POLARITY_SHARE_SQL = (
+    "WITH counts AS ("
+    + REVIEW_WORD_COUNTS_SQL
+    + """), wide AS (
+  SELECT word,
+         CAST(coalesce(sum(n) FILTER (WHERE polarity = -1), 0) AS BIGINT) AS n_negative,
+         CAST(coalesce(sum(n) FILTER (WHERE polarity = 0), 0) AS BIGINT) AS n_neutral,
+         CAST(coalesce(sum(n) FILTER (WHERE polarity = 1), 0) AS BIGINT) AS n_positive,
+         CAST(sum(n) AS BIGINT) AS n
+  FROM counts GROUP BY word
+)
+SELECT word, n_negative, n_neutral, n_positive, n,
+       n_negative / n AS negative_share, n_neutral / n AS neutral_share, n_positive / n AS positive_share
+FROM wide
+"""
+)
+
 REVIEW_TOP_WORDS_SQL = (
     "WITH counts AS ("
     + REVIEW_WORD_COUNTS_SQL

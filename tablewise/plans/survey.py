@@ -165,6 +165,21 @@ def survey_pca_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(SurveyDesign(spark, base).importance(), "column_name string, importance double, rank int")
 
 
+def survey_pca_loadings(spark: SparkSession, base: str) -> DataFrame:
+    """Loading of every design column on every principal component, the
+    matrix behind the feature selection. A component's sign is arbitrary, so
+    each is oriented to make its largest absolute loading positive (the
+    first column wins a tie), which makes the table reproducible."""
+    d = SurveyDesign(spark, base)
+    shares, loadings, _ = d.pca()
+    rows = []
+    for j in range(loadings.shape[1]):
+        v = loadings[:, j]
+        sign = -1.0 if v[int(np.argmax(np.abs(v)))] < 0 else 1.0
+        rows.extend((name, j + 1, float(sign * v[i]), float(shares[j])) for i, name in enumerate(d.columns))
+    return spark.createDataFrame(rows, "column_name string, component int, loading double, component_share double")
+
+
 def _segments(d: SurveyDesign, seed: int, k: int = 4, n_start: int = 25) -> DataFrame:
     selected = [name for name, _, _ in d.importance()]
     return K.kmeans(d.scaled, "resp_id", selected, k, n_start, seed).assignments

@@ -65,3 +65,15 @@ def test_kmeans_recovers_separated_groups(spark):
     assert [k for k, *_ in curve] == [1, 2, 3, 4]
     assert abs(curve[2][1] - fit.withinss) < 1e-6 * fit.totss
     assert curve[0][3] == 0.0 and curve[2][3] > 0.99
+
+
+def test_svm_test_predictions_match_the_confusion_table(spark, sf0001):
+    pred = P.flower_svm_test_predictions(spark, sf0001).toPandas()
+    split = P.flower_stratified_split(spark, sf0001).toPandas()
+    assert sorted(pred.flower_id) == sorted(split[split.side == "test"].flower_id)
+    assert (pred.correct == (pred.species == pred.predicted)).all()
+    conf = P.flower_svm_evaluation(spark, sf0001).toPandas()
+    assert set(pred.model) == set(conf.model)
+    cells = pred.groupby(["predicted", "species"]).size().to_dict()
+    for r in conf.itertuples():
+        assert cells.get((r.predicted, r.actual), 0) == r.n

@@ -62,3 +62,15 @@ def test_naive_bayes_and_logistic_path(spark, sf001):
     assert sum(r.chosen for r in path) == 1
     best = max(r.valid_auc for r in path)
     assert [r for r in path if r.chosen][0].valid_auc == best
+
+
+def test_test_predictions_cover_the_test_side(spark, sf0001):
+    pred = P.loan_test_predictions(spark, sf0001).toPandas()
+    test_ids = sorted(r.loan_id for r in P.loan_split(spark, sf0001).filter(F.col("side") == "test").collect())
+    assert set(pred.family) == {"neural_net", "naive_bayes", "random_forest", "gbm", "logistic"}
+    for _, part in pred.groupby("family"):
+        assert sorted(part.loan_id) == test_ids
+        assert part.p_bad.notna().all()
+    labels = dict(zip(pred.loan_id, pred.bad_loan))
+    clean = {r.loan_id: r.bad_loan for r in P.loan_cleaning(spark, sf0001).collect()}
+    assert all(clean[k] == v for k, v in labels.items())

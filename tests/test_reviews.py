@@ -13,6 +13,7 @@ CASES = [
     (P.review_polarity, P.REVIEW_POLARITY_SQL),
     (P.review_word_counts, P.REVIEW_WORD_COUNTS_SQL),
     (P.review_bigram_counts, P.REVIEW_BIGRAM_COUNTS_SQL),
+    (P.review_word_polarity_share, P.REVIEW_WORD_POLARITY_SHARE_SQL),
     (P.review_top_words, P.REVIEW_TOP_WORDS_SQL),
     (P.review_top_bigrams, P.REVIEW_TOP_BIGRAMS_SQL),
     (P.review_bigram_graph_edges, P.REVIEW_BIGRAM_GRAPH_EDGES_SQL),

@@ -78,3 +78,20 @@ def test_cluster_fit_stats_add_up(spark, sf001):
     tot, between = fit.totss.iloc[0], fit.betweenss.iloc[0]
     assert abs(fit.withinss.sum() + between - tot) < 1e-9 * max(1.0, tot)
     assert 0.0 <= fit.between_share.iloc[0] <= 1.0
+
+
+def test_pca_loadings_are_oriented_eigenvectors(spark, sf0001):
+    d = P.SurveyDesign(spark, sf0001)
+    x = d.scaled.toPandas()[d.columns].to_numpy()
+    cov = np.cov(x, rowvar=False, bias=True)
+    got = P.survey_pca_loadings(spark, sf0001).toPandas()
+    p = len(d.columns)
+    assert len(got) == p * p
+    v = got.pivot(index="column_name", columns="component", values="loading").loc[d.columns].to_numpy()
+    np.testing.assert_allclose(v.T @ v, np.eye(p), atol=1e-8)
+    lam = np.diag(v.T @ cov @ v)
+    np.testing.assert_allclose(cov @ v, v * lam[None, :], atol=1e-8)
+    assert np.all(np.diff(lam) <= 1e-10)
+    for j in range(p):
+        col = v[:, j]
+        assert col[int(np.argmax(np.abs(col)))] > 0
