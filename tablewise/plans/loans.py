@@ -245,7 +245,7 @@ def loan_model_comparison(spark: SparkSession, base: str, seed: int = 42, out: s
     rows = []
     for family, t in models.items():
         _, _, test_auc = roc_auc(t.score(d.test), "p_bad", LABEL)
-        t.model.write().overwrite().save(f"{out}/models/{family}")
+        C.save_model(t.model, f"{out}/models/{family}")
         rows.append((family, t.setting_text(), t.valid_auc, test_auc, bad_rate))
     rk = C.ranks([r[3] for r in rows])
     board = spark.createDataFrame([r + (k,) for r, k in zip(rows, rk)], "family string, setting string, valid_auc double, test_auc double, test_bad_rate double, rank int")

@@ -64,13 +64,24 @@ def test_naive_bayes_and_logistic_path(spark, sf001):
     assert [r for r in path if r.chosen][0].valid_auc == best
 
 
-def test_test_predictions_cover_the_test_side(spark, sf0001):
+def _brute_auc(scores, labels):
+    pos = [s for s, y in zip(scores, labels) if y == 1]
+    neg = [s for s, y in zip(scores, labels) if y == 0]
+    wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_test_predictions_and_comparison_agree(spark, sf0001):
     pred = P.loan_test_predictions(spark, sf0001).toPandas()
     test_ids = sorted(r.loan_id for r in P.loan_split(spark, sf0001).filter(F.col("side") == "test").collect())
     assert set(pred.family) == {"neural_net", "naive_bayes", "random_forest", "gbm", "logistic"}
     for _, part in pred.groupby("family"):
         assert sorted(part.loan_id) == test_ids
         assert part.p_bad.notna().all()
-    labels = dict(zip(pred.loan_id, pred.bad_loan))
     clean = {r.loan_id: r.bad_loan for r in P.loan_cleaning(spark, sf0001).collect()}
-    assert all(clean[k] == v for k, v in labels.items())
+    assert all(clean[k] == v for k, v in zip(pred.loan_id, pred.bad_loan))
+    board = P.loan_model_comparison(spark, sf0001).toPandas()
+    assert sorted(board.family) == sorted(set(pred.family))
+    for r in board.itertuples():
+        part = pred[pred.family == r.family]
+        assert math.isclose(r.test_auc, _brute_auc(part.p_bad.tolist(), part.bad_loan.tolist()), rel_tol=1e-9)
