@@ -21,15 +21,17 @@ from tablewise.session import materialize
 from tablewise.sources.tables import read_table
 
 FIT_COLUMNS = ["review_id", "score", "overall", "fit", "se", "lower", "upper"]
+# Review columns the sentiment jobs read; the scan skips the others.
+SENTIMENT_COLUMNS = ["asin", "reviewer_id", "overall", "review_text"]
 
 
 def review_document_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    return document_sentiment(current_reviews(spark, base), read_table(spark, base, "lexicon"))
+    return document_sentiment(current_reviews(spark, base, SENTIMENT_COLUMNS), read_table(spark, base, "lexicon"))
 
 
 def review_pair_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return pair_sentiment(
-        current_reviews(spark, base), read_table(spark, base, "lexicon"), read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
+        current_reviews(spark, base, SENTIMENT_COLUMNS), read_table(spark, base, "lexicon"), read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
     )
 
 

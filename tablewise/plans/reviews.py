@@ -18,13 +18,21 @@ from tablewise.session import job_dir, materialize
 from tablewise.sources.tables import read_table
 
 
-def current_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """The current review table: per review_id, the latest delivered version."""
-    return R.latest_versions(read_table(spark, base, "reviews"))
+def current_reviews(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
+    """The current review table: per review_id, the latest delivered version.
 
+    With ``cols``, only those columns (besides review_id and loaded_at) are
+    carried through the deduplication, so the parquet scan reads just them;
+    the version chosen per review is the same either way.
+    """
+    records = read_table(spark, base, "reviews")
+    if cols is not None:
+        records = records.select(*dict.fromkeys(["review_id", "loaded_at", *cols]))
+    return R.latest_versions(records)
 
-def polarized_reviews(spark: SparkSession, base: str) -> DataFrame:
-    return R.rating_polarity(current_reviews(spark, base))
+
+def polarized_reviews(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
+    return R.rating_polarity(current_reviews(spark, base, None if cols is None else ["overall", *cols]))
 
 
 def review_current_table(spark: SparkSession, base: str) -> DataFrame:
@@ -32,18 +40,18 @@ def review_current_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_polarity(spark: SparkSession, base: str) -> DataFrame:
-    return polarized_reviews(spark, base).select("review_id", "overall", "polarity")
+    return polarized_reviews(spark, base, []).select("review_id", "overall", "polarity")
 
 
 def review_word_counts(spark: SparkSession, base: str) -> DataFrame:
     return TX.word_frequencies(
-        polarized_reviews(spark, base), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
+        polarized_reviews(spark, base, ["review_text"]), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
     )
 
 
 def review_bigram_counts(spark: SparkSession, base: str) -> DataFrame:
     return TX.bigram_frequencies(
-        polarized_reviews(spark, base), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
+        polarized_reviews(spark, base, ["review_text"]), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
     )
 
 
@@ -71,38 +79,38 @@ def review_word_polarity_share(spark: SparkSession, base: str) -> DataFrame:
     and the share of its uses in each: the words whose uses lean to one side
     are those that separate low from high ratings."""
     tokens = TX.clean_words(
-        polarized_reviews(spark, base), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
+        polarized_reviews(spark, base, ["review_text"]), "review_text", ["polarity"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
     )
     return TX.group_shares(tokens, ["word"], "polarity", POLARITY_LEVELS)
 
 
 def item_rating_stats(spark: SparkSession, base: str) -> DataFrame:
-    return R.rating_stats(current_reviews(spark, base), "asin")
+    return R.rating_stats(current_reviews(spark, base, ["asin", "overall"]), "asin")
 
 
 def reviewer_rating_stats(spark: SparkSession, base: str) -> DataFrame:
-    return R.rating_stats(current_reviews(spark, base), "reviewer_id")
+    return R.rating_stats(current_reviews(spark, base, ["reviewer_id", "overall"]), "reviewer_id")
 
 
 def frequent_items(spark: SparkSession, base: str, min_count: int = 20) -> DataFrame:
-    return R.frequent_keys(current_reviews(spark, base), "asin", min_count)
+    return R.frequent_keys(current_reviews(spark, base, ["asin"]), "asin", min_count)
 
 
 def frequent_item_reviewer_stats(spark: SparkSession, base: str, min_count: int = 20) -> DataFrame:
     """Whole-history stats of reviewers with a review of a frequent item."""
-    cur = current_reviews(spark, base)
+    cur = current_reviews(spark, base, ["asin", "reviewer_id", "overall"])
     frequent = R.frequent_keys(cur, "asin", min_count).select("asin")
     reviewers = keep_keys(cur, frequent, "asin").select("reviewer_id").distinct()
     return keep_keys(R.rating_stats(cur, "reviewer_id"), reviewers, "reviewer_id")
 
 
 def item_review_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return R.count_histogram(current_reviews(spark, base), "asin")
+    return R.count_histogram(current_reviews(spark, base, ["asin"]), "asin")
 
 
 def item_sample(spark: SparkSession, base: str, n: int = 1000, seed: int = 42, min_count: int = 20) -> DataFrame:
     """Exactly min(n, frequent items) frequent items, drawn by a seeded key hash."""
-    return sample_n(R.frequent_keys(current_reviews(spark, base), "asin", min_count), n, "asin", seed)
+    return sample_n(R.frequent_keys(current_reviews(spark, base, ["asin"]), "asin", min_count), n, "asin", seed)
 
 
 def review_text_statistics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -110,7 +118,7 @@ def review_text_statistics(spark: SparkSession, base: str, out: str | None = Non
     each written under ``out``; returns the row count of every written table
     per polarity."""
     out = out or job_dir(spark, "review_text_statistics")
-    pol = materialize(polarized_reviews(spark, base).select("review_id", "polarity", "review_text"))
+    pol = materialize(polarized_reviews(spark, base, ["review_text"]).select("review_id", "polarity", "review_text"))
     stems, stop = read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words")
     TX.word_frequencies(pol, "review_text", ["polarity"], stems, stop).write.mode("overwrite").parquet(f"{out}/word_counts")
     TX.bigram_frequencies(pol, "review_text", ["polarity"], stems, stop).write.mode("overwrite").parquet(f"{out}/bigram_counts")
