@@ -47,7 +47,7 @@ def sentiment_rating_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def features(spark: SparkSession, base: str) -> DataFrame:
-    current = current_reviews(spark, base)
+    current = current_reviews(spark, base, SENTIMENT_COLUMNS)
     docs = document_sentiment(current, read_table(spark, base, "lexicon"))
     return RT.review_features(docs, current, read_table(spark, base, "book_info"))
 
