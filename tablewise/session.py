@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# Drops the shuffle files of a query as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tablewise", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE on, UI off."""
@@ -54,6 +60,40 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "jobs", job, uuid.uuid4().hex)
 
 
+def _remove(path: str) -> None:
+    jvm = SparkContext._jvm
+    if jvm is None:
+        return
+    with contextlib.suppress(Exception):  # the JVM may be gone when Python ends
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+
+
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A new shared folder for intermediate files; it is removed when Python ends."""
+    path = job_dir(spark, job)
+    atexit.register(_remove, path)
+    return path
+
+
+def saved(df: DataFrame, job: str = "tables") -> DataFrame:
+    """Write an intermediate result as Parquet to the shared folder and return
+    the written table.
+
+    A lost executor then costs no recomputation, later joins know the table's
+    size, and the shuffle files behind it are dropped at once.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reused intermediate result to the shared checkpoint folder and
     continue from the written copy, cutting its lineage."""
