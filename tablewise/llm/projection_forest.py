@@ -4,7 +4,8 @@ Trees are grown on a bounded sample: each node divides its vectors by a plane
 between two of them. Then all rows are filed under their leaf in every tree. A
 query walks all trees at once with one priority queue, always going on where
 it is farthest on the right side of the planes passed, until the leaves it has
-reached hold enough rows. These are ranked by their exact cosine.
+reached hold enough rows. These are ranked by their exact cosine. How many are
+enough for the wanted recall is measured on the sample.
 """
 
 from __future__ import annotations
@@ -59,21 +60,42 @@ def grow_forest(sample: np.ndarray, trees: int, leaf_size: float, seed: int) ->
     return [Tree(sample, leaf_size, np.random.default_rng([seed, k])) for k in range(trees)]
 
 
-def search(forest: list[Tree], sizes: list[np.ndarray], vector: np.ndarray, enough: int) -> list[tuple[int, int]]:
+def search(forest: list[Tree], sizes: list[np.ndarray], vector: np.ndarray, enough: float) -> Iterator[tuple[int, int]]:
     """Tree and leaf of the most promising leaves that hold at least enough rows together."""
     sides = [tree.planes @ vector for tree in forest]
     queue = [(-np.inf, k, tree.root) for k, tree in enumerate(forest)]
-    found, have = [], 0
+    have = 0
     while queue and have < enough:
         margin, k, node = heapq.heappop(queue)
         if node < 0:
-            found.append((k, -1 - node))
+            yield k, -1 - node
             have += sizes[k][-1 - node]
             continue
         side, (left, right) = float(sides[k][node]), forest[k].children[node].tolist()
         heapq.heappush(queue, (max(margin, side), k, left))
         heapq.heappush(queue, (max(margin, -side), k, right))
-    return found
+
+
+def share_for_recall(sample: np.ndarray, forest: list[Tree], k: int, recall: float, queries: int = 100) -> float:
+    """Rows in the leaves visited, as a share of all rows, until the wanted share of the k nearest is found.
+
+    Taken from queries and all rows of the sample; the same share finds more in larger tables.
+    """
+    leaves = [tree.leaf_of(sample) for tree in forest]
+    sizes = [np.bincount(x, minlength=tree.leaves) for x, tree in zip(leaves, forest)]
+    needed = []
+    for i in range(min(queries, len(sample))):
+        likeness = sample @ sample[i]
+        likeness[i] = -np.inf
+        best, have, reached = np.argsort(-likeness)[: min(k, len(sample) - 1)], 0, {}
+        for tree, leaf in search(forest, sizes, sample[i], np.inf):
+            have += int(sizes[tree][leaf])
+            for row in best[leaves[tree][best] == leaf].tolist():
+                reached.setdefault(row, have)
+            if len(reached) == len(best):
+                break
+        needed += reached.values()
+    return float(np.quantile(needed, recall, method="higher")) / len(sample) if needed else 1.0
 
 
 def unit(column: pa.Array) -> np.ndarray:
@@ -100,7 +122,7 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
         yield query_id, row_ids[close][order], scores[order]
 
 
-def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, leaf_size: int = 128, enough: int = 6_000, sample_size: int = 20_000, seed: int = 1) -> DataFrame:
+def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, leaf_size: int = 128, recall: float = 0.95, sample_size: int = 20_000, seed: int = 1) -> DataFrame:
     """query_id, rank, vec_id and score: the k nearest found for each vector whose vec_id every divides.
 
     table has vec_id and embedding. Candidates are all rows but the query's
@@ -116,8 +138,10 @@ def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, l
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_size).select("vector").toArrow()["vector"].combine_chunks()
     result = "query_id bigint, vec_id bigint, score double"
     if not len(sample):
-        return table.sparkSession.createDataFrame([], f"query_id bigint, rank int, vec_id bigint, score double")
-    forest = grow_forest(unit(sample), trees, leaf_size * min(1.0, sample_size / total), seed)
+        return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    sample = unit(sample)
+    forest = grow_forest(sample, trees, leaf_size * min(1.0, sample_size / total), seed)
+    enough = share_for_recall(sample, forest, k, recall) * total
 
     filed_schema = T.StructType.fromDDL("tree int, leaf int, vec_id bigint, vector array<double>")
 

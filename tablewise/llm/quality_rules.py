@@ -3,8 +3,10 @@
 Every statistic of a document, such as symbols per word, gets a cutoff above
 which documents are rejected. A cutoff may only be used where the labelled
 good documents prove, by an exact binomial test, that it rejects a small share
-of good documents in that stratum. The level of the tests is shared by all
-cutoffs tried, so that all guarantees hold together.
+of good documents in that stratum. The strata and rules share the level of the
+tests, so that all guarantees hold together. The cutoffs of one rule need no
+further share: they are tried from the most lenient on, and where one fails,
+so do all stricter ones.
 """
 
 from __future__ import annotations
@@ -116,7 +118,7 @@ def binomial_tail(n: Column, k: Column, share: float) -> Column:
     return F.when(k > n * share, 1.0).otherwise(F.exp(top) * total)
 
 
-def certified_cutoffs(measures: DataFrame, labels: DataFrame, max_rejected: float = 0.01, level: float = 0.05, price: int = 20) -> DataFrame:
+def certified_cutoffs(measures: DataFrame, labels: DataFrame, max_rejected: float = 0.02, level: float = 0.05, price: int = 20) -> DataFrame:
     """One row per stratum with a cutoff for each rule, null where none is proven.
 
     labels has id and good (true or false); documents that the base rules
@@ -144,7 +146,7 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, max_rejected: floa
     ).where("step >= 0")
     strata = counts.select("stratum").distinct().count()
     chance = binomial_tail(F.col("n"), F.col("k"), max_rejected / len(RULES))
-    proven = tried.where(chance <= level / max(1, strata * len(RULES) * STEPS)).withColumn("gain", F.col("caught") - price * F.col("k")).where("gain > 0")
+    proven = tried.where(chance <= level / max(1, strata * len(RULES))).withColumn("gain", F.col("caught") - price * F.col("k")).where("gain > 0")
     best = proven.groupBy("stratum", "rule").agg(F.max_by("step", F.struct("gain", "step")).alias("step"))
     size = F.coalesce(*[F.when(F.col("rule") == name, F.lit(step)) for name, (_, step) in RULES.items()])
     return best.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first(F.col("step") * size))

@@ -44,7 +44,7 @@ def _record(kind: str, fields: dict[str, Column], body: Column) -> Column:
 
 
 def _page_urn(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_pages(pages: DataFrame, path: str, date: str, least_revisit: int = 0) -> None:
@@ -64,7 +64,7 @@ def write_pages(pages: DataFrame, path: str, date: str, least_revisit: int = 0)
     revisits = saved(narrow.join(saved(same, "warc_responses"), ["digest", "bytes"]).where("page_id < response"), "warc_revisits")
 
     fields = {
-        "WARC-Record-ID": _page_urn(F.coalesce("page_id", F.lit(""))),
+        "WARC-Record-ID": _page_urn(F.col("page_id")),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.col("url"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),

@@ -150,7 +150,7 @@ def test_two_stage_order_is_the_order_of_suffixes(seed):
     text[-1] = 0
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     packed = np.array([int.from_bytes(padded[i : i + 8].tobytes()) for i in range(len(text))], np.uint64)
-    whole = text.tobytes()
+    whole = text.tobytes() + bytes(64)
     got = suffix_dedup.suffix_order(text, packed, 64)
     assert sorted(got.tolist()) == list(range(len(text)))
     prefixes = [whole[i : i + 64] for i in got]
