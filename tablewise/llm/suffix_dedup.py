@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.llm.batches import arrow_schema, parts, text_bytes
-from tablewise.llm.rolling import mix, prefix_sums, span_hashes, window_hashes
+from tablewise.llm.rolling import mix, prefix_sums, sliding_least, span_hashes, window_hashes
 from tablewise.llm.window_dedup import covered
 from tablewise.session import saved
 
@@ -32,17 +32,6 @@ GROUP_BYTES = 1_500_000
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
-def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every run of width values, from the least so far in blocks, both ways."""
-    n = len(values)
-    blocks = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[:n] = values
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[: n - width + 1], ahead[width - 1 : n])
-
-
 def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Start, number of strings, dealing hash and own hash of each segment of a text.
 

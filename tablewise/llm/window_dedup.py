@@ -4,6 +4,10 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark groups
 the hashes and finds those that also start in a document with a smaller id;
 windows found there merge into maximal intervals, which are cut out. Two
 different windows share a 64-bit hash with a chance of 2 ** -64.
+
+Windows are dealt to groups by the least hash of the shorter runs of words in
+them: equal windows meet, and neighbouring windows mostly travel together, so
+that a document is named once for many of its windows.
 """
 
 from __future__ import annotations
@@ -18,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.llm.batches import arrow_schema, lists, parts, text_bytes
-from tablewise.llm.rolling import window_hashes
+from tablewise.llm.rolling import sliding_least, window_hashes
 from tablewise.session import saved
 
 # Bytes of text whose window hashes meet in one task.
 GROUP_BYTES = 12_000_000
+# Words of the runs that deal out windows.
+DEAL = 8
 IS_WORD = np.ones(256, bool)
 IS_WORD[[32, *range(9, 14)]] = False
 
@@ -47,14 +53,13 @@ def _by_owner(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes[order], ids, counts
 
 
-def _first_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes and their smallest owners; hashes and owners of all that are later."""
+def _first_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place of each distinct hash, its smallest owner, and the places whose owner is larger."""
     order = np.argsort(hashes)
-    hashes, owners = hashes[order], owners[order]
-    starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    ordered, owners = hashes[order], owners[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     first = np.minimum.reduceat(owners, starts)
-    later = owners > np.repeat(first, np.diff(starts, append=len(hashes)))
-    return hashes[starts], first, hashes[later], owners[later]
+    return order[starts], first, order[owners > np.repeat(first, np.diff(starts, append=len(hashes)))]
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -73,15 +78,18 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         cache, out = WordHashes(), arrow_schema(schema)
         for batch in parts(batches, 8_000_000):
             ids = np.asarray(batch.column("id"))
-            found = [window_hashes(cache.of(text_bytes(text).split()), length) for text in batch.column("text")]
+            words = [cache.of(text_bytes(text).split()) for text in batch.column("text")]
+            found = [window_hashes(x, length) for x in words]
             hashes, owners = np.concatenate(found), np.repeat(ids, [len(x) for x in found])
             if not len(hashes):
                 continue
-            hashes, owners, known, known_owners = _first_owners(hashes, owners)
+            run = min(DEAL, length)
+            deals = np.concatenate([sliding_least(window_hashes(x, run), length - run + 1) for x in words if len(x) >= length])
+            distinct, first, later = _first_owners(hashes, owners)
             rows = []
-            if len(known):
-                rows.append((-1 - int(known[0] % np.uint64(groups)), *_by_owner(known, known_owners)))
-            to = (hashes % np.uint64(groups)).astype(np.int64)
+            if len(later):
+                rows.append((-1 - int(hashes[later[0]] % np.uint64(groups)), *_by_owner(hashes[later], owners[later])))
+            hashes, owners, to = hashes[distinct], first, (deals[distinct] % np.uint64(groups)).astype(np.int64)
             order = np.argsort(to, kind="stable")
             bounds = np.searchsorted(to[order], np.arange(groups + 1))
             for group in np.flatnonzero(np.diff(bounds)):
@@ -99,7 +107,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         _, counts = lists(pa.concat_arrays(table["counts"].chunks))
         hashes, owners = np.asarray(hashes).view(np.uint64), np.repeat(np.asarray(ids), np.asarray(counts))
         if table["group"][0].as_py() >= 0:
-            _, _, hashes, owners = _first_owners(hashes, owners)
+            _, _, later = _first_owners(hashes, owners)
+            hashes, owners = hashes[later], owners[later]
         hashes, ids, counts = _by_owner(hashes, owners)
         offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
         return pa.Table.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))).cast(arrow_schema(found).types[1])], schema=arrow_schema(found))
