@@ -116,23 +116,24 @@ class WordIds(dict):
     """Ids of each word seen, for tokenizers that split at white space and ignore case.
 
     A word is encoded once. Full stops and commas after a letter or digit are
-    words of their own to such a tokenizer, so they needn't make a new entry's
-    encoding.
+    tokens of their own to such a tokenizer, and capitals are small letters, so
+    words that differ only in these share an encoding.
     """
 
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > 600_000:
+        if len(self) > 900_000:
             self.clear()
-        core = word.rstrip(b".,")
-        if core != word and core[-1:].isalnum():
-            ids = self[core] + self[word[len(core) :]]
-        elif word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        text = word.decode()
+        core = text.rstrip(".,")
+        if core != text and core[-1:].isalnum():
+            ids = self[core.encode()] + self[text[len(core) :].encode()]
+        elif text.isalpha() and text.lower() != text and "Σ" not in text:  # its small letter depends on its place
+            ids = self[text.lower().encode()]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
@@ -193,4 +194,4 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
 
-    return placed.repartition("file").mapInArrow(run, schema)
+    return placed.repartition(max(1, files.count())).mapInArrow(run, schema)
