@@ -9,6 +9,7 @@ from tablewise.functions.hashing import seeded_uniform
 from tablewise.functions.numeric import round_half_even
 from tablewise.operators.relational import keep_keys, small_side
 from tablewise.operators.reviews import rating_stats
+from tablewise.session import saved
 
 # Review-count tiers (upper bound, weight) of the rating adjustment, and the
 # weight above the last bound: items, then reviewers.
@@ -34,11 +35,16 @@ def items_with_metadata(book_info: DataFrame) -> DataFrame:
 
 
 def review_features(doc_sentiment: DataFrame, current: DataFrame, book_info: DataFrame) -> DataFrame:
-    """Rated reviews of items with metadata, with item and reviewer means and counts."""
-    items = rating_stats(current, "asin").select("asin", F.col("mean_rating").alias("item_mean"), F.col("n_reviews").alias("item_reviews"))
+    """Rated reviews of items with metadata, with item and reviewer means and counts.
+
+    The means are written before they are joined: Spark can then split the
+    reviews of one very common item or reviewer over tasks.
+    """
+    items = saved(rating_stats(current, "asin").select("asin", F.col("mean_rating").alias("item_mean"), F.col("n_reviews").alias("item_reviews")), "item_means")
     users = rating_stats(current, "reviewer_id").select(
         "reviewer_id", F.col("mean_rating").alias("user_mean"), F.col("n_reviews").alias("user_reviews")
     )
+    users = saved(users, "reviewer_means")
     rated = doc_sentiment.filter(F.col("overall").isNotNull())
     rated = keep_keys(rated, small_side(items_with_metadata(book_info)), "asin")
     joined = rated.join(items, "asin", "inner").join(users, "reviewer_id", "inner")

@@ -29,6 +29,14 @@ def latest_versions(records: DataFrame, key: str = "review_id", version: str = "
     return latest.select("_row.*")
 
 
+def delivery_counts(records: DataFrame, key: str = "review_id", version: str = "loaded_at") -> DataFrame:
+    """One row: records read, records that repeat a version, and versions superseded by a later one."""
+    per_version = records.groupBy(key, version).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_version.groupBy(key).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_versions"))
+    totals = per_key.agg(F.sum("_n").alias("n_read"), F.sum(F.col("_n") - F.col("_versions")).alias("n_collapsed"), F.sum(F.col("_versions") - 1).alias("n_superseded"))
+    return totals.na.fill(0)
+
+
 def rating_polarity(df: DataFrame, col: str = "overall", out: str = "polarity") -> DataFrame:
     """-1 for ratings 1 or 2, 0 for 3, and 1 for anything else, null included."""
     c = F.col(col)

@@ -77,20 +77,35 @@ def clean_loans(raw: DataFrame) -> DataFrame:
     return kept_loans(raw).select(*CLEAN_COLUMNS)
 
 
-def loan_cleaning(spark: SparkSession, base: str) -> DataFrame:
+def cleaned(spark: SparkSession, base: str) -> DataFrame:
     return clean_loans(loans(spark, base))
 
 
+def loan_cleaning(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned table and the number of rows dropped per reason under ``out``; returns the written table.
+
+    A row without delinquency data counts for that reason only, whatever its levels.
+    """
+    out = out or job_dir(spark, "loan_cleaning")
+    raw = loans(spark, base)
+    clean_loans(raw).write.mode("overwrite").parquet(f"{out}/loans")
+    written = spark.read.parquet(f"{out}/loans")
+    n, known = raw.agg(F.count(F.lit(1)), F.count("delinq_2yrs")).first()
+    reasons = [("no delinquency data", n - known), ("rare level", known - written.count())]
+    spark.createDataFrame(reasons, "reason string, n_dropped bigint").write.mode("overwrite").json(f"{out}/dropped")
+    return written.select(*CLEAN_COLUMNS)
+
+
 def loan_correlation(spark: SparkSession, base: str) -> DataFrame:
     return correlation_matrix(kept_loans(loans(spark, base)), CORRELATED)
 
 
 def loan_scaler_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats_table(column_stats(loan_cleaning(spark, base), PREDICTORS), spark)
+    return stats_table(column_stats(cleaned(spark, base), PREDICTORS), spark)
 
 
 def loan_scaled_values(spark: SparkSession, base: str) -> DataFrame:
-    clean = loan_cleaning(spark, base)
+    clean = cleaned(spark, base)
     stats = column_stats(clean, PREDICTORS)
     raw = {c: F.col(c) for c in PREDICTORS}
     value = {c: F.coalesce(standardized(F.col(c), stats[c], impute=True), F.lit(0.0)) for c in PREDICTORS}
@@ -98,11 +113,11 @@ def loan_scaled_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loan_dummy_levels(spark: SparkSession, base: str) -> DataFrame:
-    return dummy_levels(loan_cleaning(spark, base), CATEGORICAL, {"addr_state": "loan_id"})
+    return dummy_levels(cleaned(spark, base), CATEGORICAL, {"addr_state": "loan_id"})
 
 
 def loan_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    return split_by_ratio(loan_cleaning(spark, base), SPLIT[0], SPLIT[1], "loan_id", seed).select("loan_id", "side")
+    return split_by_ratio(cleaned(spark, base), SPLIT[0], SPLIT[1], "loan_id", seed).select("loan_id", "side")
 
 
 def loan_int_rate_auc(spark: SparkSession, base: str) -> DataFrame:
@@ -123,7 +138,7 @@ class LoanDesign:
     assembled into a vector and split into train, valid and test."""
 
     def __init__(self, spark: SparkSession, base: str, seed: int = 42, out: str | None = None):
-        clean = loan_cleaning(spark, base)
+        clean = cleaned(spark, base)
         if out:
             clean.write.mode("overwrite").parquet(f"{out}/cleaned")
             clean = spark.read.parquet(f"{out}/cleaned")
@@ -212,8 +227,8 @@ def variable_importance_table(spark: SparkSession, d: LoanDesign, models: dict[s
     rows = []
     for family, t in models.items():
         imp = sorted(C.importances(t, d.features, d.feature_sd), key=lambda kv: (-kv[1], kv[0]))
-        for rank, (name, value) in enumerate(imp[:top], start=1):
-            rows.append((family, name, value, rank))
+        ranked = zip(C.ranks([value for _, value in imp]), imp)  # equal ones share a rank
+        rows += [(family, name, value, rank) for rank, (name, value) in ranked if rank <= top]
     return spark.createDataFrame(rows, "family string, variable string, importance double, rank int")
 
 

@@ -73,6 +73,12 @@ def poly_rating_fit(spark: SparkSession, base: str) -> DataFrame:
     return _fitted(rows, fit_poly(rows, "score", "overall", 3))
 
 
+def rating_fit_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Per sentiment score and star rating, the number of reviews there and their fitted rating."""
+    points = poly_rating_fit(spark, base).groupBy(round_half_even(F.col("score"), 6).alias("score"), "overall")
+    return points.agg(F.count(F.lit(1)).alias("n"), F.avg("fit").alias("fit"))
+
+
 def poly_rating_summary(spark: SparkSession, base: str) -> DataFrame:
     rows = materialize(features(spark, base))
     fit = fit_poly(rows, "score", "overall", 3)
@@ -83,9 +89,9 @@ def poly_rating_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def adjusted_rating(spark: SparkSession, base: str) -> DataFrame:
     rows = materialize(features(spark, base))
-    fitted = _fitted(rows, fit_poly(rows, "score", "overall", 3)).select("review_id", "fit")
-    joined = rows.join(fitted, "review_id")
-    return RT.adjust_rating(joined).select("review_id", "fit", "item_weight", "user_weight", "y2", "rounded", "residual")
+    fit = fit_poly(rows, "score", "overall", 3)
+    fitted = rows.limit(0).withColumn("fit", F.lit(None).cast("double")) if fit is None else rows.withColumn("fit", fit.predict(F.col("score")))
+    return RT.adjust_rating(fitted).select("review_id", "fit", "item_weight", "user_weight", "y2", "rounded", "residual")
 
 
 def rating_error(spark: SparkSession, base: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import reviews as R
 from tablewise.operators import text as TX
-from tablewise.operators.relational import keep_keys, stack_tables
+from tablewise.operators.relational import enrich_left, keep_keys, stack_tables
 from tablewise.operators.sampling import sample_n
-from tablewise.session import job_dir, materialize
+from tablewise.session import job_dir, materialize, saved
 from tablewise.sources.tables import read_table
 
 
@@ -35,8 +35,17 @@ def polarized_reviews(spark: SparkSession, base: str, cols: list[str] | None = N
     return R.rating_polarity(current_reviews(spark, base, None if cols is None else ["overall", *cols]))
 
 
-def review_current_table(spark: SparkSession, base: str) -> DataFrame:
-    return current_reviews(spark, base).select(*R.REVIEW_COLUMNS)
+def review_current_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the current table and its counts under ``out``; returns the written table.
+
+    The counts are of records read, of those that repeat a delivered version,
+    and of versions that a later one supersedes. A rerun writes the same again.
+    """
+    out = out or job_dir(spark, "review_current_table")
+    records = read_table(spark, base, "reviews")
+    R.latest_versions(records).select(*R.REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{out}/current")
+    R.delivery_counts(records).write.mode("overwrite").json(f"{out}/counts")
+    return spark.read.schema(records.schema).parquet(f"{out}/current").select(*R.REVIEW_COLUMNS)
 
 
 def review_polarity(spark: SparkSession, base: str) -> DataFrame:
@@ -88,6 +97,13 @@ def item_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     return R.rating_stats(current_reviews(spark, base, ["asin", "overall"]), "asin")
 
 
+def item_catalog_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every listed title and price of an item beside the item's mean rating and number of current reviews."""
+    listed = read_table(spark, base, "book_info").select("asin", "title", "price").distinct()
+    found = enrich_left(listed, item_rating_stats(spark, base), "asin")
+    return found.select("asin", "title", "price", F.coalesce("n_reviews", F.lit(0)).cast("bigint").alias("n_reviews"), "mean_rating")
+
+
 def reviewer_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     return R.rating_stats(current_reviews(spark, base, ["reviewer_id", "overall"]), "reviewer_id")
 
@@ -99,7 +115,7 @@ def frequent_items(spark: SparkSession, base: str, min_count: int = 20) -> DataF
 def frequent_item_reviewer_stats(spark: SparkSession, base: str, min_count: int = 20) -> DataFrame:
     """Whole-history stats of reviewers with a review of a frequent item."""
     cur = current_reviews(spark, base, ["asin", "reviewer_id", "overall"])
-    frequent = R.frequent_keys(cur, "asin", min_count).select("asin")
+    frequent = saved(R.frequent_keys(cur, "asin", min_count).select("asin"), "frequent_items")
     reviewers = keep_keys(cur, frequent, "asin").select("reviewer_id").distinct()
     return keep_keys(R.rating_stats(cur, "reviewer_id"), reviewers, "reviewer_id")
 
@@ -156,6 +172,12 @@ WITH cur AS (
 
 REVIEW_CURRENT_TABLE_SQL = CURRENT_REVIEWS_CTE + "SELECT review_id, asin, reviewer_id, overall, summary, review_text, helpful, review_time, loaded_at FROM cur"
 
+ITEM_CATALOG_RATINGS_SQL = CURRENT_REVIEWS_CTE + """
+SELECT b.asin, b.title, b.price, coalesce(s.n, 0) AS n_reviews, s.mean_rating
+FROM (SELECT DISTINCT asin, title, price FROM book_info) b
+LEFT JOIN (SELECT asin, count(*) AS n, avg(overall) AS mean_rating FROM cur GROUP BY asin) s USING (asin)
+"""
+
 REVIEW_POLARITY_SQL = CURRENT_REVIEWS_CTE + "SELECT review_id, overall, polarity FROM pol"
 
 REVIEW_WORD_COUNTS_SQL = CURRENT_REVIEWS_CTE + """

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.session import job_dir
+from tablewise.session import is_folder, shared_dir
+from tablewise.sources.tables import table_path
 from tablewise.streaming.current_reviews import read_current, read_item_stats, run_review_stream
 
 
+def _updated(spark: SparkSession, base: str, root: str | None) -> str:
+    """Bring the tables of a source up to date; returns their folder.
+
+    A source has one folder of its own, so that both jobs share its tables and
+    a later call goes on from the last committed batch.
+    """
+    root = root or posixpath.join(shared_dir(spark), "jobs", "review_stream", hashlib.md5(base.encode()).hexdigest())
+    path = table_path(base, "reviews")
+    if is_folder(spark, path):
+        run_review_stream(spark, path, root)
+    else:
+        run_review_stream(spark, base, root, pattern="reviews.parquet")
+    return root
+
+
 def review_current_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    root = root or job_dir(spark, "review_stream")
-    run_review_stream(spark, base, root, pattern="reviews.parquet")
-    return read_current(spark, root)
+    return read_current(spark, _updated(spark, base, root))
 
 
 def review_item_rating_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    root = root or job_dir(spark, "review_stream")
-    run_review_stream(spark, base, root, pattern="reviews.parquet")
-    return read_item_stats(spark, root)
+    return read_item_stats(spark, _updated(spark, base, root))

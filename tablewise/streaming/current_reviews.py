@@ -81,7 +81,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     _commit(new_stats, root, "item_stats", batch_id)
 
 
-def run_review_stream(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> None:
+def run_review_stream(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet", files_per_batch: int = 100) -> None:
     """Read review files as a stream and keep the tables under ``root`` current.
 
     Runs until every file present has been merged; rerunning with the same

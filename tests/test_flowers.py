@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewise.operators import clustering
 from tablewise.plans import flowers as P
 
 from .conftest import assert_same, duck
@@ -77,3 +78,12 @@ def test_svm_test_predictions_match_the_confusion_table(spark, sf0001):
     cells = pred.groupby(["predicted", "species"]).size().to_dict()
     for r in conf.itertuples():
         assert cells.get((r.predicted, r.actual), 0) == r.n
+
+
+def test_kmeans_on_few_distinct_points(spark):
+    """Three points, each 200 times: three clusters fit them exactly, and so do more."""
+    points = spark.createDataFrame([(k, float(k % 3), float(k % 3 == 1)) for k in range(600)], "id bigint, x double, y double")
+    fit = clustering.kmeans(points, "id", ["x", "y"], 3, 5)
+    assert fit.withinss == 0 and {r["count"] for r in fit.assignments.groupBy("cluster").count().collect()} == {200}
+    curve = clustering.elbow_curve(points, "id", ["x", "y"], range(1, 6), 3)
+    assert [w for _, w, _, _ in curve][2:] == [0.0, 0.0, 0.0] and [p for *_, p in curve][2:] == [1.0, 1.0, 1.0]

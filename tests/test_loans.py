@@ -33,6 +33,13 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
+def test_cleaning_reports_dropped_rows(spark, sf001, tmp_path):
+    kept = P.loan_cleaning(spark, sf001, str(tmp_path)).count()
+    dropped = {r.reason: r.n_dropped for r in spark.read.json(f"{tmp_path}/dropped").collect()}
+    total, missing = duck(sf001).execute("SELECT count(*), count(*) FILTER (delinq_2yrs IS NULL) FROM loans").fetchall()[0]
+    assert dropped == {"no delinquency data": missing, "rare level": total - missing - kept}
+
+
 def test_summary_approx_ranks(spark, sf001):
     approx = {r.column_name: r for r in P.loan_summary_approx(spark, sf001).collect()}
     data = duck(sf001).execute("SELECT * FROM loans").fetchdf()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablewise.plans import reviews as P
+from tablewise.plans import streams
 
 from .conftest import assert_same, duck
 
@@ -23,6 +24,7 @@ CASES = [
     (P.frequent_items, P.FREQUENT_ITEMS_SQL),
     (P.frequent_item_reviewer_stats, P.FREQUENT_ITEM_REVIEWER_STATS_SQL),
     (P.item_review_histogram, P.ITEM_REVIEW_HISTOGRAM_SQL),
+    (P.item_catalog_ratings, P.ITEM_CATALOG_RATINGS_SQL),
     (P.item_page_urls, P.ITEM_PAGE_URLS_SQL),
 ]
 
@@ -30,3 +32,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_current_table_counts(spark, sf001, tmp_path):
+    for _ in range(2):  # a rerun writes the same
+        n = P.review_current_table(spark, sf001, str(tmp_path)).count()
+    counts = spark.read.json(f"{tmp_path}/counts").first()
+    read, versions, reviews = duck(sf001).execute("SELECT count(*), count(DISTINCT (review_id, loaded_at)), count(DISTINCT review_id) FROM reviews").fetchall()[0]
+    assert (counts.n_read, counts.n_collapsed, counts.n_superseded, n) == (read, read - versions, versions - reviews, reviews)
+
+
+def test_stream_over_a_folder_resumes(spark, sf001, tmp_path):
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    first, second = reviews.randomSplit([0.5, 0.5], 1)
+    folder = f"{tmp_path}/in/reviews.parquet"
+    first.repartition(3).write.parquet(folder)
+    streams.review_current_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state")
+    second.write.mode("append").parquet(folder)
+    assert_same(streams.review_current_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state"), duck(sf001), P.REVIEW_CURRENT_TABLE_SQL)
+    assert_same(streams.review_item_rating_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state"), duck(sf001), P.ITEM_RATING_STATS_SQL)
