@@ -26,7 +26,7 @@ from tablewise.llm.rolling import sliding_least, window_hashes
 from tablewise.session import saved
 
 # Bytes of text whose window hashes meet in one task.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 8_000_000
 # Words of the runs that deal out windows.
 DEAL = 8
 IS_WORD = np.ones(256, bool)
@@ -76,7 +76,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, out = WordHashes(), arrow_schema(schema)
-        for batch in parts(batches, 8_000_000):
+        for batch in parts(batches, 2_500_000):
             ids = np.asarray(batch.column("id"))
             words = [cache.of(text_bytes(text).split()) for text in batch.column("text")]
             found = [window_hashes(x, length) for x in words]
