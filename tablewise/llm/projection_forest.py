@@ -122,14 +122,16 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
         yield query_id, row_ids[close][order], scores[order]
 
 
-def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, leaf_size: int = 128, recall: float = 0.95, sample_size: int = 20_000, seed: int = 1) -> DataFrame:
+def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, leaves: int = 80, recall: float = 0.95, sample_size: int = 20_000, seed: int = 1) -> DataFrame:
     """query_id, rank, vec_id and score: the k nearest found for each vector whose vec_id every divides.
 
     table has vec_id and embedding. Candidates are all rows but the query's
     own. Vectors that are null or zero, hold null or non-finite components or
     have an unusual length take no part, nor do rows without an id. Ties go to
     the smaller vec_id; rows that repeat an id count once. The forest is grown
-    on at most sample_size vectors, so larger tables have larger leaves.
+    on at most sample_size vectors, each tree with about the given number of
+    leaves or some more, so larger tables have larger leaves and a query
+    visits as many.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = table.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -140,7 +142,7 @@ def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, l
     if not len(sample):
         return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = unit(sample)
-    forest = grow_forest(sample, trees, leaf_size * min(1.0, sample_size / total), seed)
+    forest = grow_forest(sample, trees, len(sample) / leaves, seed)
     enough = share_for_recall(sample, forest, k, recall) * total
 
     filed_schema = T.StructType.fromDDL("tree int, leaf int, vec_id bigint, vector array<double>")

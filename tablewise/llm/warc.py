@@ -159,7 +159,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         yield _rows(rows, schema)
 
     block = F.floor(F.col("start") / RANGE)
-    return records.repartition("path", block).sortWithinPartitions("path", "start").mapInArrow(fetch, schema)
+    tasks = int((files.agg(F.sum("length")).first()[0] or 0) // RANGE) + 1
+    return records.repartition(tasks, "path", block).sortWithinPartitions("path", "start").mapInArrow(fetch, schema)
 
 
 def _rows(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:

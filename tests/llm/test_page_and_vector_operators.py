@@ -88,7 +88,7 @@ def test_neighbours(spark):
     rows += [(3000, None, ""), (3050, [0.0] * 16, ""), (3100, [float("nan")] * 16, ""), (3150, [1.0, None] * 8, ""), (3200, [1.0], ""), (None, [1.0] * 16, ""), (7, vectors[7].tolist(), "")]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, score string")
     got = {}
-    for r in projection_forest.neighbours(table, every=50, k=5, leaf_size=40).collect():
+    for r in projection_forest.neighbours(table, every=50, k=5).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
     assert sorted(got) == list(range(0, 3000, 50))
     unit, hits = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0
