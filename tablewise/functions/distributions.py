@@ -4,49 +4,28 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(100)
 
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+def _gamma_ratio(a: float) -> float:
+    """gamma(a + 1/2) / gamma(a); for large a by its series, which loses no digits."""
+    if a < 100.0:
+        return math.exp(math.lgamma(a + 0.5) - math.lgamma(a))
+    return math.sqrt(a) * (1.0 - 1.0 / (8.0 * a) + 1.0 / (128.0 * a**2) + 5.0 / (1024.0 * a**3))
 
 
 def student_t_cdf(t: float, df: float) -> float:
-    tail = 0.5 * regularized_beta(df / 2.0, 0.5, df / (df + t * t))
-    return 1.0 - tail if t >= 0 else tail
+    """Chance of a value up to t, for df of 1 or more.
+
+    With t = sqrt(df) tan(u) the density is a power of cos(u), a smooth
+    function that is integrated at Gauss-Legendre points.
+    """
+    angle = math.atan(abs(t) / math.sqrt(df))
+    area = angle / 2.0 * float(WEIGHTS @ np.cos(angle * (NODES + 1.0) / 2.0) ** (df - 1.0))
+    side = _gamma_ratio(df / 2.0) / math.sqrt(math.pi) * area
+    return 0.5 + side if t >= 0 else 0.5 - side
 
 
 def student_t_quantile(p: float, df: float) -> float:

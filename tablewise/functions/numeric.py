@@ -13,8 +13,3 @@ def round_half_even(c: Column, digits: int = 0) -> Column:
         return F.bround(c, 0)
     scale = float(10**digits)
     return F.bround(c * F.lit(scale), 0) / F.lit(scale)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

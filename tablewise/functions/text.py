@@ -29,5 +29,5 @@ def adjacent_pairs(tokens: Column) -> Column:
 
 
 def clean_label(c: Column) -> Column:
-    """Trim and lower-case a label; null stays null."""
-    return F.lower(F.trim(c))
+    """Trim white space and lower-case a label; null stays null."""
+    return F.lower(F.trim(c, F.lit(" \t\n\r\f\v")))

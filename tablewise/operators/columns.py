@@ -1,63 +1,11 @@
-"""Column selection, renaming, casting and reshaping."""
+"""Column names and reshaping."""
 
 from __future__ import annotations
 
-import re
 import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
-def select_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Keep (in the given order) or drop columns by name."""
-    out = df.select(*keep) if keep else df
-    return out.drop(*drop) if drop else out
-
-
-def select_by_rule(df: DataFrame, regex: str | None = None, numeric: bool | None = None, names: list[str] | None = None, invert: bool = False) -> list[str]:
-    """Column names matching a case-insensitive unanchored pattern, a numeric
-    type, or a name list (unknown names are skipped with a warning)."""
-    cols = df.columns
-    picked = cols
-    if regex is not None:
-        pat = re.compile(regex, re.IGNORECASE)
-        picked = [c for c in picked if pat.search(c)]
-    if numeric is not None:
-        types = {f.name: f.dataType for f in df.schema.fields}
-        picked = [c for c in picked if isinstance(types[c], NUMERIC_TYPES) == numeric]
-    if names is not None:
-        unknown = [n for n in names if n not in cols]
-        if unknown:
-            warnings.warn(f"unknown columns skipped: {unknown}", stacklevel=2)
-        picked = [c for c in picked if c in names]
-    if invert:
-        picked = [c for c in cols if c not in picked]
-    return picked
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None, strip_prefix: str | None = None) -> DataFrame:
-    mapping = dict(mapping or {})
-    if strip_prefix:
-        mapping.update({c: c[len(strip_prefix) :] for c in df.columns if c.startswith(strip_prefix)})
-    return df.withColumnsRenamed(mapping)
-
-
-def cast_columns(df: DataFrame, cols: list[str], to: str) -> DataFrame:
-    """Cast columns with try_cast, so a bad value becomes null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(to) for c in cols})
-
-
-def missing_indicator(df: DataFrame, col: str, out: str, drop: bool = True) -> DataFrame:
-    out_df = df.withColumn(out, F.col(col).isNull().cast("int"))
-    return out_df.drop(col) if drop else out_df
-
-
-def complete_cases(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    return df.dropna(how="any", subset=cols)
 
 
 def unpivot_array(df: DataFrame, key: str, array_col: str) -> DataFrame:
@@ -68,11 +16,6 @@ def unpivot_array(df: DataFrame, key: str, array_col: str) -> DataFrame:
     )
 
 
-def unpivot_columns(df: DataFrame, key: list[str], cols: list[str], name: str = "column_name", value: str = "value") -> DataFrame:
-    """Wide columns to (key..., column name, value) rows."""
-    return df.unpivot(key, [F.col(c).cast("double").alias(c) for c in cols], name, value)
-
-
 def skip_unknown(df: DataFrame, names: list[str]) -> list[str]:
     """The names that are columns of df, in order; the others are reported."""
     unknown = [n for n in names if n not in df.columns]

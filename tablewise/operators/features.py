@@ -77,16 +77,6 @@ def min_max_scaled(x: Column, s: ColumnStats) -> Column:
     return (v - F.lit(float(s.min))) / F.lit(float(s.max - s.min))
 
 
-def standardize(df: DataFrame, cols: list[str], stats: dict[str, ColumnStats] | None = None) -> DataFrame:
-    stats = stats or column_stats(df, cols, with_median=False)
-    return df.withColumns({c: standardized(F.col(c), stats[c]) for c in cols})
-
-
-def min_max_scale(df: DataFrame, cols: list[str], stats: dict[str, ColumnStats] | None = None) -> DataFrame:
-    stats = stats or column_stats(df, cols, with_median=False)
-    return df.withColumns({c: min_max_scaled(F.col(c), stats[c]) for c in cols})
-
-
 def dummy_levels(df: DataFrame, cols: list[str], order_by_first: dict[str, str] | None = None) -> DataFrame:
     """Levels of categorical columns with their count, position and dummy name.
 
@@ -96,19 +86,10 @@ def dummy_levels(df: DataFrame, cols: list[str], order_by_first: dict[str, str]
     The window runs over levels per column, never over data rows.
     """
     order_by_first = order_by_first or {}
-    parts = []
-    for c in cols:
-        key = order_by_first.get(c)
-        first = F.min(key) if key else F.lit(None)
-        parts.append(
-            df.filter(F.col(c).isNotNull())
-            .groupBy(F.col(c).cast("string").alias("level"))
-            .agg(F.count(F.lit(1)).alias("n"), first.cast("bigint").alias("_first"))
-            .withColumn("column_name", F.lit(c))
-        )
-    levels = parts[0]
-    for p in parts[1:]:
-        levels = levels.unionByName(p)
+    first = {c: F.col(order_by_first[c]) if c in order_by_first else F.lit(None) for c in cols}
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"), first[c].cast("bigint").alias("first")) for c in cols]
+    found = df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*").where("level is not null")
+    levels = found.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("_first"))
     w = Window.partitionBy("column_name").orderBy(F.col("_first").asc_nulls_first(), F.col("level"))
     ranked = levels.withColumn("position", F.row_number().over(w).cast("int"))
     name = F.when(F.col("position") > 1, F.concat(F.col("column_name"), F.col("level")))
@@ -128,4 +109,3 @@ def long_form(df: DataFrame, key: str, cols: list[str], raw: dict[str, Column],
     """One row per key and column with a raw and a transformed value."""
     structs = [F.struct(F.lit(c).alias("column_name"), raw[c].cast("double").alias("raw"), value[c].cast("double").alias("value")) for c in cols]
     return df.select(key, F.explode(F.array(*structs)).alias("_r")).select(key, "_r.*")
-

@@ -27,11 +27,6 @@ def keep_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
     return df.join(keys, on, "left_semi")
 
 
-def drop_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Rows of df whose key does not appear in keys."""
-    return df.join(keys, on, "left_anti")
-
-
 def enrich_left(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
     """Left join of a lookup that is unique on the key."""
     return df.join(lookup, on, "left")

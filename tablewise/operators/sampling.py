@@ -6,7 +6,6 @@ however the data are partitioned or ordered.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +55,3 @@ def fold_ids(df: DataFrame, label: str, folds: int, key: str, seed: int, out: st
     hashed = df.withColumn("_u", seeded_uniform(F.col(key), seed))
     ranked = positions(hashed, ["_u", key], [label], "_rk")
     return ranked.withColumn(out, ((F.col("_rk") - 1) % folds).cast("int")).drop("_u", "_rk")
-
-
-def ceil_share(n: int, p: float) -> int:
-    return int(math.ceil(n * p - 1e-9))

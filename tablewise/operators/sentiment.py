@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.text import words
 from tablewise.operators.relational import small_side
-from tablewise.operators.text import clean_words, tokenize
+from tablewise.operators.text import clean_words
 
 
 def _lexicon(lexicon: DataFrame) -> DataFrame:
@@ -17,25 +18,15 @@ def document_sentiment(reviews: DataFrame, lexicon: DataFrame, text: str = "revi
     """Score and magnitude of each review from the words that the lexicon scores.
 
     Each matching occurrence contributes s = score / 5; score is the mean of s,
-    magnitude the sum of |s|, both 0 when nothing matches. Only matching
-    tokens are aggregated, and each review's tokens sit in one partition, so
-    the partial aggregate sends at most one row per review to the shuffle.
+    magnitude the sum of |s|, both 0 when nothing matches. A review's words sit
+    in one partition, so one row per review reaches the only shuffle.
     """
     lex = _lexicon(lexicon)
-    tokens = tokenize(reviews, text, [key])
-    hits = tokens.join(lex, tokens["word"] == lex["_lw"], "inner").select(key, (F.col("_score") / F.lit(5.0)).alias("_s"))
-    per_doc = hits.groupBy(key).agg(F.avg("_s").alias("_score"), F.sum(F.abs("_s")).alias("_mag"))
-    return (
-        reviews.select(key, "asin", "reviewer_id", "overall")
-        .join(per_doc, key, "left")
-        .select(
-            key,
-            "asin",
-            "reviewer_id",
-            "overall",
-            F.coalesce(F.col("_score"), F.lit(0.0)).alias("score"),
-            F.coalesce(F.col("_mag"), F.lit(0.0)).alias("magnitude"),
-        )
+    ids = [key, "asin", "reviewer_id", "overall"]
+    spoken = reviews.select(*ids, F.explode_outer(words(F.col(text))).alias("word"))
+    scored = spoken.join(lex, spoken["word"] == lex["_lw"], "left").withColumn("_s", F.col("_score") / F.lit(5.0))
+    return scored.groupBy(*ids).agg(
+        F.coalesce(F.avg("_s"), F.lit(0.0)).alias("score"), F.coalesce(F.sum(F.abs("_s")), F.lit(0.0)).alias("magnitude")
     )
 
 
@@ -55,8 +46,8 @@ def pair_sentiment(
     """
     k = list(keys)
     lex = _lexicon(lexicon)
-    words = clean_words(reviews, text, k, stems, stop_words)
-    scored = words.join(lex, words["word"] == lex["_lw"], "left")
+    kept = clean_words(reviews, text, k, stems, stop_words)
+    scored = kept.join(lex, kept["word"] == lex["_lw"], "left")
     agg = scored.groupBy(*k).agg(
         F.avg("_score").alias("sentiment"),
         F.count(F.lit(1)).alias("n_words"),

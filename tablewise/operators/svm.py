@@ -31,9 +31,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 50_000
-
-
 @dataclass(frozen=True)
 class FeatureMap:
     """Identity (linear) or random Fourier features for one kernel width."""
@@ -135,16 +132,13 @@ def _newton_steps(weights: dict):
     return solve
 
 
-def task_count(df: DataFrame) -> int:
-    n = df.count()
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, math.ceil(n / ROWS_PER_TASK)))
-
+def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel], maps: list[FeatureMap], tol: float = 1e-7) -> dict[int, np.ndarray]:
+    """Fit every model of the list together; data needs a fold column.
 
-def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel], maps: list[FeatureMap], max_iter: int = 50, tol: float = 1e-7) -> dict[int, np.ndarray]:
-    """Fit every model of the list together; data needs a fold column."""
-    spark = data.sparkSession
-    rows = data.select(label, "fold", *[F.col(c).cast("double").alias(c) for c in cols]).repartition(task_count(data)).cache()
+    A model is done when its step or its gain vanishes. Every other step
+    lowers its objective, so the passes end by themselves.
+    """
+    rows = data.select(label, "fold", *[F.col(c).cast("double").alias(c) for c in cols]).cache()
     params = [m.params(len(cols)) for m in maps]
     dims = {m.model_id: maps[m.setting].dim(len(cols)) + 1 for m in models}
     weights = {mid: np.zeros(d) for mid, d in dims.items()}
@@ -152,9 +146,7 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     prev_w = dict(weights)
     last_step = {mid: None for mid in dims}
     active = set(dims)
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         todo = [m for m in models if m.model_id in active]
         part = rows.mapInPandas(_partials(todo, params, weights, cols, label), "model_id int, obj double, g array<double>, h array<double>")
         steps = part.groupBy("model_id").applyInPandas(_newton_steps(weights), "model_id int, obj double, step array<double>").collect()
@@ -171,8 +163,9 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
                     weights[mid] = prev_w[mid]
                     active.discard(mid)
                 continue
+            stalled = prev_obj[mid] - r.obj <= 1e-12 * r.obj
             prev_obj[mid], prev_w[mid] = r.obj, weights[mid]
-            if np.abs(step).max() < tol:
+            if stalled or np.abs(step).max() < tol:
                 active.discard(mid)
                 continue
             last_step[mid] = step
@@ -202,12 +195,12 @@ def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmMo
         by_key.setdefault((m.setting, m.fold), []).append(m)
     index = {c: i for i, c in enumerate(classes)}
 
+    names = np.asarray(classes, dtype=object)
+
     def run(batches):
-        acc = {}
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
-            lab = pdf[label].to_numpy()
-            fold = pdf["fold"].to_numpy() if group_fold else np.full(len(pdf), -1)
+            fold = pdf["fold"].to_numpy()
             feats = {}
             for (setting, f), ms in by_key.items():
                 mask = fold == f
@@ -215,15 +208,9 @@ def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmMo
                     continue
                 if setting not in feats:
                     feats[setting] = _featurize(x, params[setting])
-                pred = _vote(feats[setting][mask], ms, weights, index)
-                for p, a in zip(pred, lab[mask]):
-                    k = (setting, int(f), classes[p], a)
-                    acc[k] = acc.get(k, 0) + 1
-        if acc:
-            keys = list(acc)
-            yield pd.DataFrame(
-                {"setting": [k[0] for k in keys], "fold": [k[1] for k in keys], "predicted": [k[2] for k in keys], "actual": [k[3] for k in keys], "n": [acc[k] for k in keys]}
-            )
+                pred = names[_vote(feats[setting][mask], ms, weights, index)]
+                pairs = pd.DataFrame({"predicted": pred, "actual": pdf[label].to_numpy()[mask]})
+                yield pairs.value_counts().reset_index(name="n").assign(setting=setting, fold=f)
 
     schema = "setting int, fold int, predicted string, actual string, n bigint"
     base = data.select(label, "fold" if group_fold else F.lit(-1).alias("fold"), *[F.col(c).cast("double").alias(c) for c in cols])

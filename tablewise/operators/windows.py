@@ -3,8 +3,8 @@
 A row index over a whole table, or within a very large group, would put
 every row of the table or group through one task if written as a plain
 ``row_number`` window. ``positions`` instead range-partitions the rows on
-(group, order), counts rows per range partition, and adds to each row's
-position inside its partition the rows of its group in earlier partitions.
+(group, order), sorts each partition, and adds to each row's place in its
+partition the rows of its group in earlier partitions.
 """
 
 from __future__ import annotations
@@ -15,27 +15,21 @@ from pyspark.sql import functions as F
 from tablewise.session import materialize
 
 
-def positions(df: DataFrame, order_by: list[str], group_by: list[str] | None = None, out: str = "row_index", partitions: int | None = None) -> DataFrame:
+def positions(df: DataFrame, order_by: list[str], group_by: list[str] | None = None, out: str = "row_index") -> DataFrame:
     """1-based position of each row in ascending order of order_by, within
     group_by when given. order_by must be unique within a group."""
     group_by = group_by or []
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n_parts, *group_by, *order_by).withColumn("_pid", F.spark_partition_id()))
-    counts = ranged.groupBy("_pid", *group_by).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if group_by else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    local = Window.partitionBy("_pid", *group_by).orderBy(*order_by)
-    placed = ranged.withColumn("_local", F.row_number().over(local))
-    joined = placed.join(F.broadcast(offsets), ["_pid", *group_by], "left")
-    return joined.withColumn(out, (F.col("_local") + F.col("_off")).cast("bigint")).drop("_pid", "_local", "_off")
-
-
-def group_size(df: DataFrame, by: list[str], out: str = "count") -> DataFrame:
-    """Every row with the size of its group, by aggregate and join back (the
-    partial aggregate keeps a hot group from landing in one task)."""
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(out))
-    return df.join(sizes, by, "left")
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+    # This id holds the partition above bit 33 and the place in it below.
+    numbered = ranged.withColumn("_id", F.monotonically_increasing_id())
+    placed = materialize(numbered.withColumns({"_pid": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_id"))
+    counts = placed.groupBy("_pid", *group_by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group_by, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) - F.col("_first") + 1).alias("_off"))
+    # Without groups there is one offset for each partition.
+    joined = placed.join(offsets if group_by else F.broadcast(offsets), ["_pid", *group_by], "left")
+    return joined.withColumn(out, F.col("_place") + F.col("_off")).drop("_pid", "_place", "_off")
 
 
 def days_since_first(df: DataFrame, date: str, out: str = "days_since_first") -> DataFrame:
@@ -44,10 +38,3 @@ def days_since_first(df: DataFrame, date: str, out: str = "days_since_first") ->
     if first is None:
         return df.withColumn(out, F.lit(None).cast("int"))
     return df.withColumn(out, F.datediff(F.col(date), F.lit(first)).cast("int"))
-
-
-def rank_in_group(df: DataFrame, by: list[str], value: str, out: str = "rank") -> DataFrame:
-    """Rank by value descending within groups, ties sharing the lowest rank.
-    Intended for result tables (models, conditions), not data rows."""
-    w = Window.partitionBy(*by).orderBy(F.col(value).desc()) if by else Window.orderBy(F.col(value).desc())
-    return df.withColumn(out, F.rank().over(w).cast("int"))

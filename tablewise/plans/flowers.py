@@ -271,7 +271,7 @@ FLOWER_STANDARDIZED_SQL = f"SELECT flower_id, {_Z}, species FROM flowers"
 FLOWER_MIN_MAX_SQL = f"SELECT flower_id, {_MM}, species FROM flowers"
 
 FLOWER_PAIR_DENSITY_SQL = " UNION ALL ".join(
-    f"""SELECT '{a}' AS x_col, '{b}' AS y_col, lower(trim(species)) AS species, CAST(floor({a} / 0.5) AS INTEGER) AS bin_x,
+    f"""SELECT '{a}' AS x_col, '{b}' AS y_col, lower(trim(species, ' \t\n\r\f\v')) AS species, CAST(floor({a} / 0.5) AS INTEGER) AS bin_x,
        CAST(floor({b} / 0.5) AS INTEGER) AS bin_y, CAST(count(*) AS BIGINT) AS n
        FROM flowers WHERE species IS NOT NULL AND {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL"""
     for i, a in enumerate(MEASURES)
@@ -280,7 +280,7 @@ FLOWER_PAIR_DENSITY_SQL = " UNION ALL ".join(
 
 _LABELLED_Z = f"""
 WITH z AS ({FLOWER_STANDARDIZED_SQL}),
-lab AS (SELECT flower_id, lower(trim(species)) AS species, {", ".join(MEASURES)} FROM z
+lab AS (SELECT flower_id, lower(trim(species, ' \t\n\r\f\v')) AS species, {", ".join(MEASURES)} FROM z
         WHERE species IS NOT NULL AND {" AND ".join(f"{c} IS NOT NULL" for c in MEASURES)})
 """
 
@@ -312,7 +312,7 @@ FROM own o LEFT JOIN near n USING (flower_id)
 )
 
 _RULE_CTE = """
-WITH lab AS (SELECT lower(trim(species)) AS species, petal_length FROM flowers WHERE petal_length IS NOT NULL AND species IS NOT NULL),
+WITH lab AS (SELECT lower(trim(species, ' \t\n\r\f\v')) AS species, petal_length FROM flowers WHERE petal_length IS NOT NULL AND species IS NOT NULL),
 m AS (SELECT species, avg(petal_length) AS mu FROM lab GROUP BY species),
 p AS (SELECT l.species AS actual, arg_min(m.species, (abs(l.petal_length - m.mu), m.species)) AS predicted
       FROM (SELECT row_number() OVER () AS rid, * FROM lab) l JOIN m ON true GROUP BY l.rid, l.species),

@@ -104,13 +104,19 @@ def survey_top_states(spark: SparkSession, base: str, n: int = 15) -> DataFrame:
     return top_n_with_ties(prev, n, "prevalence", ["condition"]).select("condition", "state", "prevalence", F.col("rank").cast("int"))
 
 
-def _model_rows(rec: Recoded) -> DataFrame:
-    indexed = positions(rec.table, ["resp_id"], out="row_index")
-    return indexed.dropna(how="any", subset=rec.model_columns)
+def complete_rows(rec: Recoded) -> DataFrame:
+    return rec.table.dropna(how="any", subset=rec.model_columns)
+
+
+def numbered_rows(rec: Recoded) -> DataFrame:
+    """Complete rows by their position among all rows; only the keys are sorted."""
+    complete = F.forall(F.array(*[F.col(c).isNotNull() for c in rec.model_columns]), lambda known: known)
+    indexed = positions(rec.table.select("resp_id", complete.alias("_complete")), ["resp_id"], out="row_index")
+    return indexed.where("_complete").select("resp_id", "row_index")
 
 
 def survey_model_rows(spark: SparkSession, base: str) -> DataFrame:
-    return _model_rows(recoded(survey(spark, base))).select("resp_id", "row_index")
+    return numbered_rows(recoded(survey(spark, base)))
 
 
 class SurveyDesign:
@@ -118,9 +124,9 @@ class SurveyDesign:
 
     def __init__(self, spark: SparkSession, base: str):
         self.rec = recoded(survey(spark, base))
-        self.rows = materialize(_model_rows(self.rec))
+        self.rows = materialize(complete_rows(self.rec))
         cats = [c for c in CATEGORICAL if c in self.rec.model_columns]
-        self.levels = dummy_levels(self.rows, cats)
+        self.levels = materialize(dummy_levels(self.rows, cats))
         triples = [(r.column_name, r.level, r.dummy_name) for r in self.levels.filter(F.col("dummy_name").isNotNull()).orderBy("column_name", "position").collect()]
         numeric = [c for c in self.rec.model_columns if c not in cats]
         exprs = {c: (F.col(c).cast("int").cast("double") if c in self.rec.yes_no else F.col(c).cast("double")) for c in numeric}
@@ -150,8 +156,9 @@ class SurveyDesign:
 
 
 def survey_dummy_levels(spark: SparkSession, base: str) -> DataFrame:
-    d = SurveyDesign(spark, base)
-    return d.levels.select("column_name", "level", "n", "dummy_name")
+    rec = recoded(survey(spark, base))
+    levels = dummy_levels(complete_rows(rec), [c for c in CATEGORICAL if c in rec.model_columns])
+    return levels.select("column_name", "level", "n", "dummy_name")
 
 
 def survey_pca_variance(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +239,7 @@ def survey_segmentation(spark: SparkSession, base: str, seed: int = 42, out: str
     survey_interview_dates(spark, base).write.mode("overwrite").parquet(f"{out}/dates")
     d = SurveyDesign(spark, base)
     d.rec.sparse.write.mode("overwrite").parquet(f"{out}/sparse_columns")
-    d.rows.select("resp_id", "row_index").write.mode("overwrite").parquet(f"{out}/model_rows")
+    numbered_rows(d.rec).write.mode("overwrite").parquet(f"{out}/model_rows")
     d.levels.write.mode("overwrite").parquet(f"{out}/dummy_levels")
     imp = d.importance()
     spark.createDataFrame(imp, "column_name string, importance double, rank int").write.mode("overwrite").parquet(f"{out}/selected_columns")

@@ -95,10 +95,9 @@ def saved(df: DataFrame, job: str = "tables") -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a reused intermediate result to the shared checkpoint folder and
-    continue from the written copy, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a reused intermediate result to the shared folder and continue
+    from the written copy, cutting its lineage."""
+    return saved(df)
 
 
 def _fs(spark: SparkSession, path: str):

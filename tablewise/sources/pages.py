@@ -34,7 +34,7 @@ class _PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.title_ids = set(title_ids)
         self.price_class = price_class
-        self.stack: list[list] = []  # [tag, kind, text parts]
+        self.stack: list[list] = []  # [tag, kinds, text parts]
         self.title: str | None = None
         self.title_open = False
         self.prices: list[str] = []
@@ -43,13 +43,13 @@ class _PageParser(HTMLParser):
         if tag in VOID_TAGS:
             return
         attrs = dict(attrs)
-        kind = None
+        kinds = set()
         if self.title is None and not self.title_open and attrs.get("id") in self.title_ids:
-            kind = "title"
+            kinds.add("title")
             self.title_open = True
-        elif self.price_class in (attrs.get("class") or "").split():
-            kind = "price"
-        self.stack.append([tag, kind, []])
+        if self.price_class in (attrs.get("class") or "").split():
+            kinds.add("price")
+        self.stack.append([tag, kinds, []])
 
     def handle_startendtag(self, tag, attrs):
         pass
@@ -63,15 +63,15 @@ class _PageParser(HTMLParser):
 
     def handle_data(self, data):
         for entry in self.stack:
-            if entry[1] is not None:
+            if entry[1]:
                 entry[2].append(data)
 
     def _close(self, entry):
         text = "".join(entry[2])
-        if entry[1] == "title":
+        if "title" in entry[1]:
             self.title = _SPACE.sub(" ", text).strip()
             self.title_open = False
-        elif entry[1] == "price":
+        if "price" in entry[1]:
             self.prices.append(text)
 
     def finish(self):

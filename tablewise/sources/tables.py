@@ -55,9 +55,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(base, name))
-
-
-def table_scan(spark: SparkSession, source: str, cols: list[str] | None = None) -> DataFrame:
-    """Read a catalog table or a parquet path and keep the chosen columns."""
-    df = spark.read.parquet(source) if ("/" in source or source.endswith(".parquet")) else spark.table(source)
-    return df.select(*cols) if cols else df

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewise.functions.text import clean_label
 from tablewise.operators import clustering
 from tablewise.plans import flowers as P
 
@@ -87,3 +88,32 @@ def test_kmeans_on_few_distinct_points(spark):
     assert fit.withinss == 0 and {r["count"] for r in fit.assignments.groupBy("cluster").count().collect()} == {200}
     curve = clustering.elbow_curve(points, "id", ["x", "y"], range(1, 6), 3)
     assert [w for _, w, _, _ in curve][2:] == [0.0, 0.0, 0.0] and [p for *_, p in curve][2:] == [1.0, 1.0, 1.0]
+
+
+def test_silhouette_over_several_blocks(spark):
+    rng = np.random.default_rng(5)
+    points, groups = rng.normal(size=(60, 2)).round(1), ["a", "b", "c"] * 19 + ["a", "b", "alone"]
+    rows = [(i, float(x), float(y), g) for i, ((x, y), g) in enumerate(zip(points, groups))]
+    table = spark.createDataFrame(rows, "id bigint, x double, y double, g string")
+    got = {r["id"]: r for r in clustering.silhouette(table, "id", ["x", "y"], "g", block_rows=9).collect()}
+    assert len(got) == 60
+    apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    for i, own in enumerate(groups):
+        near = {g: apart[i, [j for j in range(60) if groups[j] == g and j != i]] for g in set(groups)}
+        b = min(d.mean() for g, d in near.items() if g != own)
+        a = near[own].mean() if len(near[own]) else 0.0
+        assert math.isclose(got[i]["a"], a, abs_tol=1e-12) and math.isclose(got[i]["b"], b)
+        assert math.isclose(got[i]["width"], (b - a) / max(a, b) if own != "alone" else 0.0, abs_tol=1e-12)
+
+
+def test_labels_lose_all_outer_white_space(spark):
+    table = spark.createDataFrame([("\t Montana\n",), (None,)], "species string")
+    assert [r[0] for r in table.select(clean_label(F.col("species"))).collect()] == ["montana", None]
+
+
+@pytest.mark.parametrize("job,settings", [(P.flower_linear_svm_cv, 5), (P.flower_rbf_svm_cv, 30)])
+def test_svm_grid_chooses_the_best_setting(spark, sf0001, job, settings):
+    rows = job(spark, sf0001).collect()
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(rows) == settings and len(chosen) == 1
+    assert chosen[0]["kappa"] == max(r["kappa"] for r in rows) and chosen[0]["accuracy"] > 0.8
