@@ -18,7 +18,7 @@ def _updated(spark: SparkSession, base: str, root: str | None) -> str:
     A source has one folder of its own, so that both jobs share its tables and
     a later call goes on from the last committed batch.
     """
-    root = root or posixpath.join(shared_dir(spark), "jobs", "review_stream", hashlib.md5(base.encode()).hexdigest())
+    root = root or posixpath.join(shared_dir(spark), "jobs", "review_changes", hashlib.md5(base.encode()).hexdigest())
     path = table_path(base, "reviews")
     if is_folder(spark, path):
         run_review_stream(spark, path, root)

@@ -1,18 +1,17 @@
 """Streaming upkeep of the current review table and of per-item rating stats.
 
-Review records are read as a file stream with a fixed schema. Each
-micro-batch is merged into versioned tables in a shared folder:
-
-* ``current``: per review_id the record with the latest loaded_at;
-* ``item_stats``: per asin the count, rated count and rating sum of its
-  current reviews, updated by deltas (a superseded version is withdrawn
-  before its replacement is added).
-
-Batch ``b`` reads the newest committed version older than ``b`` and writes
-version ``b``; a rerun of a batch after a failure overwrites the same
-version from the same input, so a restart from the checkpoint neither
-loses nor duplicates rows. The merge is a union plus a max-by aggregate on
-review_id, so batch boundaries cannot change the result.
+Review records are read as a file stream with a fixed schema. A micro-batch
+appends its changes to two tables in a shared folder and rewrites nothing:
+
+* ``reviews``: records that are new, or later than the version held so far;
+* ``items``: per asin how many reviews and rated reviews and how large a
+  rating sum those records add, less what the versions they replace had added.
+
+The current table is the latest version of each review, the item stats are the
+sums of all changes. Batch ``b`` compares with finished batches before ``b``
+only, so a rerun after a failure writes the same changes in the same place: a
+restart from the checkpoint neither loses nor duplicates rows, and batch
+boundaries don't change the result.
 """
 
 from __future__ import annotations
@@ -26,59 +25,38 @@ from tablewise.operators.reviews import latest_versions
 from tablewise.session import list_names, path_exists
 from tablewise.sources.tables import REVIEWS_SCHEMA
 
+ITEMS_SCHEMA = "asin string, n_reviews bigint, n_rated bigint, rating_sum double"
 
-def _versions(spark: SparkSession, root: str, table: str) -> list[int]:
-    """Versions of a table whose write finished (Spark's _SUCCESS marker)."""
-    path = posixpath.join(root, table)
-    done = []
-    for name in list_names(spark, path):
-        if name.startswith("v=") and path_exists(spark, posixpath.join(path, name, "_SUCCESS")):
-            done.append(int(name[2:]))
-    return sorted(done)
 
+def _batch_path(root: str, table: str, batch_id: int) -> str:
+    return posixpath.join(root, table, f"batch={batch_id}")
 
-def _latest_before(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in _versions(spark, root, table) if v < batch_id]
-    if not older:
-        return None
-    return spark.read.parquet(posixpath.join(root, table, f"v={older[-1]}"))
 
-
-def _commit(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(posixpath.join(root, table, f"v={batch_id}"))
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.groupBy("asin").agg(
-        (F.lit(sign) * F.count(F.lit(1))).alias("n_reviews"),
-        (F.lit(sign) * F.count("overall")).alias("n_rated"),
-        (F.lit(float(sign)) * F.coalesce(F.sum("overall"), F.lit(0.0))).alias("rating_sum"),
-    )
+def _changes(spark: SparkSession, root: str, table: str, schema, before: int | None = None) -> DataFrame:
+    """Changes of all finished batches (those with Spark's _SUCCESS marker), or of those before one."""
+    found = [int(n.removeprefix("batch=")) for n in list_names(spark, posixpath.join(root, table)) if n.startswith("batch=")]
+    paths = [_batch_path(root, table, b) for b in found if before is None or b < before]
+    paths = [p for p in paths if path_exists(spark, posixpath.join(p, "_SUCCESS"))]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one micro-batch of review records into the versioned tables."""
-    incoming = latest_versions(batch)
-    current = _latest_before(spark, root, "current", batch_id)
-    stats = _latest_before(spark, root, "item_stats", batch_id)
-    if current is None:
-        winners, superseded, merged = incoming, None, incoming
-    else:
-        old = current.select("review_id", F.col("loaded_at").alias("_old_at"))
-        cand = incoming.join(old, "review_id", "left")
-        winners = cand.filter(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at"))).drop("_old_at")
-        superseded = current.join(winners.select("review_id"), "review_id", "left_semi")
-        merged = current.join(winners.select("review_id"), "review_id", "left_anti").unionByName(winners)
-    delta = _contributions(winners, 1)
-    if superseded is not None:
-        delta = delta.unionByName(_contributions(superseded, -1))
-    if stats is not None:
-        delta = delta.unionByName(stats)
-    new_stats = delta.groupBy("asin").agg(
-        F.sum("n_reviews").alias("n_reviews"), F.sum("n_rated").alias("n_rated"), F.sum("rating_sum").alias("rating_sum")
-    ).filter(F.col("n_reviews") > 0)
-    _commit(merged, root, "current", batch_id)
-    _commit(new_stats, root, "item_stats", batch_id)
+    """Append the changes that one micro-batch of review records makes."""
+    held = latest_versions(_changes(spark, root, "reviews", REVIEWS_SCHEMA, batch_id).select("review_id", "loaded_at", "asin", "overall"))
+    old = held.select("review_id", F.struct("loaded_at", "asin", "overall").alias("old"))
+    changed = latest_versions(batch).join(old, "review_id", "left").where("old is null or loaded_at > old.loaded_at")
+    path = _batch_path(root, "reviews", batch_id)
+    changed.write.mode("overwrite").parquet(path)
+
+    written = spark.read.parquet(path)
+    added = written.select("asin", "overall", F.lit(1).alias("sign"))
+    withdrawn = written.where("old is not null").select("old.asin", "old.overall", F.lit(-1).alias("sign"))
+    items = added.unionByName(withdrawn).groupBy("asin").agg(
+        F.sum("sign").alias("n_reviews"),
+        F.coalesce(F.sum(F.when(F.col("overall").isNotNull(), F.col("sign"))), F.lit(0)).alias("n_rated"),
+        F.coalesce(F.sum(F.col("sign") * F.col("overall")), F.lit(0.0)).alias("rating_sum"),
+    )
+    items.write.mode("overwrite").parquet(_batch_path(root, "items", batch_id))
 
 
 def run_review_stream(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet", files_per_batch: int = 100) -> None:
@@ -103,16 +81,10 @@ def run_review_stream(spark: SparkSession, source: str, root: str, pattern: str
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    versions = _versions(spark, root, "current")
-    return spark.read.schema(REVIEWS_SCHEMA).parquet(posixpath.join(root, "current", f"v={versions[-1]}"))
+    return latest_versions(_changes(spark, root, "reviews", REVIEWS_SCHEMA))
 
 
 def read_item_stats(spark: SparkSession, root: str) -> DataFrame:
-    versions = _versions(spark, root, "item_stats")
-    stats = spark.read.parquet(posixpath.join(root, "item_stats", f"v={versions[-1]}"))
-    return stats.select(
-        "asin",
-        F.col("n_reviews").cast("bigint").alias("n_reviews"),
-        F.col("n_rated").cast("bigint").alias("n_rated"),
-        F.when(F.col("n_rated") > 0, F.col("rating_sum") / F.col("n_rated")).alias("mean_rating"),
-    )
+    sums = _changes(spark, root, "items", ITEMS_SCHEMA).groupBy("asin").agg(*[F.sum(c).alias(c) for c in ("n_reviews", "n_rated", "rating_sum")])
+    mean = F.when(F.col("n_rated") > 0, F.col("rating_sum") / F.col("n_rated"))
+    return sums.where("n_reviews > 0").select("asin", "n_reviews", "n_rated", mean.alias("mean_rating"))

@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewise.plans import products, reviews, snapshots, streams
@@ -23,6 +24,7 @@ PAGES = [
     ('<span class="a-color-price-strike">$7</span><span class="a-color-price">Currently unavailable.</span>', None, None),
     ('<div><span id="productTitle">Open title<div>after</div></div><span id="productTitle">Second</span>', "Open titleafter", None),
     ('<span class="a-color-price"> $3</span><span class="a-color-price">$4.50</span>', None, 4.5),
+    ('<span id="productTitle" class="a-color-price">$6</span>', "$6", 6.0),
 ]
 
 
@@ -70,7 +72,7 @@ def test_stream_equals_batch_whatever_the_batches(spark, sf001):
     src = tempfile.mkdtemp(prefix="tablewise-stream-src-")
     raw = spark.read.parquet(os.path.join(sf001, "reviews.parquet"))
     # Arrival order: loaded_at; five files become five micro-batches.
-    ranked = raw.withColumn("_b", F.ntile(5).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at", "review_id")))
+    ranked = raw.withColumn("_b", F.ntile(5).over(Window.orderBy("loaded_at", "review_id")))
     for b in range(1, 6):
         ranked.filter(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(src, f"part{b}"))
         os.rename(
@@ -87,3 +89,20 @@ def test_stream_equals_batch_whatever_the_batches(spark, sf001):
 def test_stream_jobs_on_table(spark, sf001):
     assert rows_of_spark(streams.review_current_stream(spark, sf001)) == rows_of_spark(reviews.review_current_table(spark, sf001))
     assert_same(streams.review_item_rating_stream(spark, sf001), duck(sf001), reviews.ITEM_RATING_STATS_SQL)
+
+
+def test_stream_goes_on_with_new_files_of_a_folder(spark):
+    """A later call reads only what has arrived since; an edit withdraws the rating it replaces."""
+    base, root = tempfile.mkdtemp(prefix="tablewise-stream-src-"), tempfile.mkdtemp(prefix="tablewise-stream-")
+    rest = ["'A' as reviewer_id", "'' as summary", "'' as review_text", "array(0, 0) as helpful", "timestamp'2024-01-01' as review_time"]
+
+    def deliver(rows):
+        table = spark.createDataFrame(rows, "review_id bigint, asin string, overall double, at bigint")
+        table.selectExpr("review_id", "asin", "overall", *rest, "timestamp_seconds(at) as loaded_at").write.mode("append").parquet(os.path.join(base, "reviews.parquet"))
+
+    deliver([(1, "x", 5.0, 10), (2, "x", None, 10), (3, "y", 1.0, 10)])
+    assert {r["asin"]: tuple(r)[1:] for r in streams.review_item_rating_stream(spark, base, root).collect()} == {"x": (2, 1, 5.0), "y": (1, 1, 1.0)}
+    deliver([(1, "x", 2.0, 20), (3, "y", 4.0, 5), (3, "y", 1.0, 10), (2, "z", 3.0, 30)])
+    assert {r["asin"]: tuple(r)[1:] for r in streams.review_item_rating_stream(spark, base, root).collect()} == {"x": (1, 1, 2.0), "y": (1, 1, 1.0), "z": (1, 1, 3.0)}
+    assert sorted((r["review_id"], r["overall"]) for r in streams.review_current_stream(spark, base, root).collect()) == [(1, 2.0), (2, 3.0), (3, 1.0)]
+    assert len([n for n in os.listdir(os.path.join(root, "reviews")) if n.startswith("batch=")]) == 2

@@ -25,7 +25,7 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("df,p,want", [(1, 0.995, 63.656741), (10, 0.995, 3.169273), (30, 0.995, 2.749996), (5, 0.975, 2.570582), (100, 0.995, 2.625891)])
+@pytest.mark.parametrize("df,p,want", [(1, 0.995, 63.656741), (10, 0.995, 3.169273), (30, 0.995, 2.749996), (5, 0.975, 2.570582), (100, 0.995, 2.625891), (1e9, 0.995, 2.575829)])
 def test_t_quantile_matches_published_tables(df, p, want):
     assert math.isclose(student_t_quantile(p, df), want, rel_tol=1e-5)
 
