@@ -58,6 +58,11 @@ def stats_table(stats: dict[str, ColumnStats], spark) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, n_observed bigint, median double, mean double, sd double")
 
 
+def read_stats(table: DataFrame) -> dict[str, ColumnStats]:
+    """The statistics in a written ``stats_table``, without ranges."""
+    return {r["column_name"]: ColumnStats(r["column_name"], r["n_observed"], r["median"], r["mean"], r["sd"], None, None) for r in table.collect()}
+
+
 def standardized(x: Column, s: ColumnStats, impute: bool = False) -> Column:
     """(x - mean) / sd; 0 where sd is 0 or null; null x stays null unless imputed
     with the median."""

@@ -4,13 +4,14 @@ cross-validation."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.text import clean_label
 from tablewise.operators import clustering as K
 from tablewise.operators import svm as S
-from tablewise.operators.features import column_stats, min_max_scaled, standardized
+from tablewise.operators.features import column_stats, min_max_scaled, read_stats, standardized, stats_table
 from tablewise.operators.metrics import accuracy_kappa, confusion_matrix
 from tablewise.operators.sampling import fold_ids, split_stratified
 from tablewise.session import job_dir, materialize
@@ -225,9 +226,10 @@ def flower_svm_evaluation(spark: SparkSession, base: str, seed: int = 42, out: s
     cv.split.select("flower_id", "species", "side").write.mode("overwrite").parquet(f"{out}/split")
     kind, fmap, cost = _chosen_svm(cv)
     models, weights = S.fit_final(cv.train, MEASURES, "species", cv.classes, cost, fmap)
-    spark.createDataFrame(
-        [(m.a, m.b, m.cost, weights[m.model_id].tolist()) for m in models], "class_a string, class_b string, cost double, weights array<double>"
-    ).write.mode("overwrite").parquet(f"{out}/model")
+    rows = [(m.a, m.b, m.cost, fmap.sigma, fmap.n_features, fmap.seed, weights[m.model_id].tolist()) for m in models]
+    schema = "class_a string, class_b string, cost double, sigma double, n_features int, seed int, weights array<double>"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{out}/model")
+    stats_table(cv.stats, spark).write.mode("overwrite").parquet(f"{out}/scaling")
     conf = materialize(S.confusion_of(cv.test, MEASURES, "species", cv.classes, models, weights, fmap))
     kappa = accuracy_kappa(conf).first().kappa
     table = conf.select(F.lit(kind).alias("model"), "predicted", "actual", "n", F.lit(kappa).cast("double").alias("kappa"))
@@ -235,6 +237,17 @@ def flower_svm_evaluation(spark: SparkSession, base: str, seed: int = 42, out: s
     return spark.read.parquet(f"{out}/confusion")
 
 
+def classify_flowers(spark: SparkSession, out: str, raw: DataFrame) -> DataFrame:
+    """flower_id and predicted species of fully measured flowers, by the model that flower_svm_evaluation wrote under ``out``."""
+    stats = read_stats(spark.read.parquet(f"{out}/scaling"))
+    rows = spark.read.parquet(f"{out}/model").collect()
+    models = [S.SvmModel(i, 0, r["cost"], -1, r["class_a"], r["class_b"]) for i, r in enumerate(rows)]
+    weights = {i: np.array(r["weights"]) for i, r in enumerate(rows)}
+    fmap = S.FeatureMap(rows[0]["sigma"], rows[0]["n_features"], rows[0]["seed"])
+    scaled = raw.dropna(subset=MEASURES).select("flower_id", *[standardized(F.col(c), stats[c]).alias(c) for c in MEASURES])
+    return S.predict_rows(scaled, "flower_id", MEASURES, sorted({m.a for m in models} | {m.b for m in models}), models, weights, fmap)
+
+
 def flower_cluster_analysis(spark: SparkSession, base: str, seed: int = 42, out: str | None = None) -> DataFrame:
     """Scale, sweep k, fit three clusters, score silhouettes and tabulate
     species per cluster; every table is written. Returns, per cluster, its

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import classifiers as C
 from tablewise.operators.cleaning import drop_rare_levels, missing_rows, rare_levels, target_rate
-from tablewise.operators.features import column_stats, dummy_columns, dummy_levels, long_form, standardized, stats_table
+from tablewise.operators.features import column_stats, dummy_columns, dummy_levels, long_form, read_stats, standardized, stats_table
 from tablewise.operators.metrics import roc_auc
 from tablewise.operators.relational import stack_tables
 from tablewise.operators.sampling import split_by_ratio
@@ -133,9 +133,20 @@ def loan_int_rate_auc(spark: SparkSession, base: str) -> DataFrame:
 # ---- the modelling table -------------------------------------------------
 
 
+def design_rows(clean: DataFrame, keep: list[str], stats: dict, levels: list[tuple[str, str, str]]) -> DataFrame:
+    """The kept columns, imputed and standardized predictors and level dummies, and all of these as a features vector."""
+    scaled = {c: F.coalesce(standardized(F.col(c), stats[c], impute=True), F.lit(0.0)) for c in PREDICTORS}
+    columns = scaled | {name: F.coalesce(v, F.lit(0.0)) for name, v in dummy_columns(levels).items()}
+    design = clean.select(*keep, *[v.alias(name) for name, v in columns.items()])
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(design)
+
+
 class LoanDesign:
-    """Cleaned loans with imputed, standardized predictors and dummies,
-    assembled into a vector and split into train, valid and test."""
+    """Cleaned loans as design rows, split into train, valid and test.
+
+    With ``out``, the cleaned loans, the split, and the scaling and levels that
+    ``score_loans`` needs are written there.
+    """
 
     def __init__(self, spark: SparkSession, base: str, seed: int = 42, out: str | None = None):
         clean = cleaned(spark, base)
@@ -145,15 +156,14 @@ class LoanDesign:
         self.stats = column_stats(clean, PREDICTORS)
         levels = dummy_levels(clean, CATEGORICAL, {"addr_state": "loan_id"}).filter(F.col("dummy_name").isNotNull())
         self.levels = [(r.column_name, r.level, r.dummy_name) for r in levels.orderBy("column_name", "position").collect()]
-        scaled = {c: F.coalesce(standardized(F.col(c), self.stats[c], impute=True), F.lit(0.0)) for c in PREDICTORS}
-        dummies = {k: F.coalesce(v, F.lit(0.0)) for k, v in dummy_columns(self.levels).items()}
         self.features = PREDICTORS + [name for _, _, name in self.levels]
-        design = clean.select("loan_id", F.col(LABEL).cast("double").alias(LABEL), *[scaled[c].alias(c) for c in PREDICTORS], *[dummies[n].alias(n) for n in dummies])
-        design = split_by_ratio(design, SPLIT[0], SPLIT[1], "loan_id", seed)
+        split = split_by_ratio(clean.withColumn(LABEL, F.col(LABEL).cast("double")), SPLIT[0], SPLIT[1], "loan_id", seed)
         if out:
-            design.select("loan_id", "side").write.mode("overwrite").parquet(f"{out}/split")
-        assembled = VectorAssembler(inputCols=self.features, outputCol="features").transform(design)
-        self.table = materialize(assembled)
+            split.select("loan_id", "side").write.mode("overwrite").parquet(f"{out}/split")
+            stats_table(self.stats, spark).write.mode("overwrite").parquet(f"{out}/scaling")
+            rows = [(i, *level) for i, level in enumerate(self.levels)]
+            spark.createDataFrame(rows, "position int, column_name string, level string, dummy_name string").write.mode("overwrite").parquet(f"{out}/levels")
+        self.table = materialize(design_rows(split, ["loan_id", LABEL, "side"], self.stats, self.levels))
         self.train = self.table.filter(F.col("side") == "train")
         self.valid = self.table.filter(F.col("side") == "valid")
         self.test = self.table.filter(F.col("side") == "test")
@@ -268,6 +278,16 @@ def loan_model_comparison(spark: SparkSession, base: str, seed: int = 42, out: s
     return spark.read.parquet(f"{out}/leaderboard")
 
 
+def score_loans(spark: SparkSession, out: str, family: str, raw: DataFrame) -> DataFrame:
+    """loan_id and p_bad of loans, by a model that loan_model_comparison wrote under ``out``.
+
+    Missing values take the medians, and levels unknown to the model count as
+    the first level.
+    """
+    stats = read_stats(spark.read.parquet(f"{out}/scaling"))
+    levels = [tuple(r)[1:] for r in sorted(spark.read.parquet(f"{out}/levels").collect())]
+    rows = design_rows(raw.withColumn("is_emp_missing", F.col("emp_length").isNull().cast("int")), ["loan_id"], stats, levels)
+    return C.load_model(family, f"{out}/models/{family}").score(rows).select("loan_id", "p_bad")
 
 
 # ---- the same results in DuckDB SQL over a view named loans ---------------

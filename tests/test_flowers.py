@@ -69,12 +69,14 @@ def test_kmeans_recovers_separated_groups(spark):
     assert curve[0][3] == 0.0 and curve[2][3] > 0.99
 
 
-def test_svm_test_predictions_match_the_confusion_table(spark, sf0001):
+def test_svm_test_predictions_match_the_confusion_table(spark, sf0001, tmp_path):
     pred = P.flower_svm_test_predictions(spark, sf0001).toPandas()
     split = P.flower_stratified_split(spark, sf0001).toPandas()
     assert sorted(pred.flower_id) == sorted(split[split.side == "test"].flower_id)
     assert (pred.correct == (pred.species == pred.predicted)).all()
-    conf = P.flower_svm_evaluation(spark, sf0001).toPandas()
+    conf = P.flower_svm_evaluation(spark, sf0001, out=str(tmp_path)).toPandas()
+    again = {r.flower_id: r.predicted for r in P.classify_flowers(spark, str(tmp_path), P.flowers(spark, sf0001)).collect()}
+    assert all(again[k] == p for k, p in zip(pred.flower_id, pred.predicted))
     assert set(pred.model) == set(conf.model)
     cells = pred.groupby(["predicted", "species"]).size().to_dict()
     for r in conf.itertuples():

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tablewise.operators import classifiers as C
 from tablewise.plans import loans as P
 
 from .conftest import assert_same, duck
@@ -92,3 +93,19 @@ def test_test_predictions_and_comparison_agree(spark, sf0001):
     for r in board.itertuples():
         part = pred[pred.family == r.family]
         assert math.isclose(r.test_auc, _brute_auc(part.p_bad.tolist(), part.bad_loan.tolist()), rel_tol=1e-9)
+
+
+def test_saved_models_score_loans_after_reloading(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    d = P.LoanDesign(spark, sf0001, out=out)
+    models = [
+        C.naive_bayes_grid(d.train, d.valid, P.LABEL, laplace=(1.0,))[0],
+        C.random_forest_grid(d.train, d.valid, P.LABEL, trees=(3,), distributions=("gaussian",), max_depth=3)[0],
+        C.logistic_path(d.train, d.valid, d.features, P.LABEL, steps=3)[-1],
+        C.neural_net_grid(d.train, d.valid, len(d.features), P.LABEL, losses=("quadratic",), rates=(0.1,), hidden=((4,),), epochs=1)[0],
+    ]
+    for t in models:
+        C.save_model(t.model, f"{out}/models/{t.family}")
+        want = {r.loan_id: r.p_bad for r in t.score(d.test).collect()}
+        got = {r.loan_id: r.p_bad for r in P.score_loans(spark, out, t.family, P.loans(spark, sf0001)).collect()}
+        assert want and all(math.isclose(got[k], p, rel_tol=1e-9, abs_tol=1e-12) for k, p in want.items()), t.family
