@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.relational import small_side
 from tablewise.operators.stats import level_counts
 from tablewise.session import materialize
 
@@ -19,30 +16,18 @@ def rare_levels(df: DataFrame, cols: list[str], min_share: float = 1e-4) -> Data
     return counts.filter(F.col("n") < F.lit(min_share * total))
 
 
-# Most rare levels that are inlined into a filter instead of joined.
-INLINE_LEVELS_MAX = 10_000
-
-
 def drop_rare_levels(df: DataFrame, cols: list[str], rare: DataFrame) -> DataFrame:
     """Drop rows holding a rare level in any of the columns; levels are
     compared as stored text and a missing value is never rare.
 
-    The rare-level table is computed once. When it provably holds few levels
-    they become a plain filter (no join, no shuffle); otherwise each column
-    gets an anti join against the saved table, broadcast when small enough.
+    The rare levels are written first, so that Spark knows their size and
+    sends them to all tasks where they are small.
     """
     rare = materialize(rare.select("column_name", "level"))
-    if rare.limit(INLINE_LEVELS_MAX + 1).count() <= INLINE_LEVELS_MAX:
-        by_col: dict[str, list[str]] = {}
-        for r in rare.collect():
-            by_col.setdefault(r.column_name, []).append(r.level)
-        keep = [~F.coalesce(F.col(c).cast("string").isin(by_col[c]), F.lit(False)) for c in cols if by_col.get(c)]
-        return df.filter(reduce(lambda a, b: a & b, keep)) if keep else df
-    out = df
     for c in cols:
-        levels = small_side(rare.filter(F.col("column_name") == c).select(F.col("level").alias("_rare")))
-        out = out.join(levels, out[c].cast("string") == levels["_rare"], "left_anti")
-    return out
+        levels = rare.filter(F.col("column_name") == c).select(F.col("level").alias("_rare"))
+        df = df.join(levels, df[c].cast("string") == levels["_rare"], "left_anti")
+    return df
 
 
 def target_rate(df: DataFrame, target: str, by: str | None = None, label_missing: str = "NA") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.hashing import seeded_uniform
 from tablewise.functions.numeric import round_half_even
-from tablewise.operators.relational import keep_keys, small_side
+from tablewise.operators.relational import keep_keys
 from tablewise.operators.reviews import rating_stats
 from tablewise.session import saved
 
@@ -46,7 +46,7 @@ def review_features(doc_sentiment: DataFrame, current: DataFrame, book_info: Dat
     )
     users = saved(users, "reviewer_means")
     rated = doc_sentiment.filter(F.col("overall").isNotNull())
-    rated = keep_keys(rated, small_side(items_with_metadata(book_info)), "asin")
+    rated = keep_keys(rated, saved(items_with_metadata(book_info), "listed_items"), "asin")
     joined = rated.join(items, "asin", "inner").join(users, "reviewer_id", "inner")
     cols = ["review_id", "asin", "reviewer_id", "overall", "score", "magnitude", "item_mean", "item_reviews", "user_mean", "user_reviews"]
     return joined.select(*cols).dropna(how="any")

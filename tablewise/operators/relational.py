@@ -7,20 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a lookup table that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast when it provably has at most max_rows rows.
-
-    The bound is checked with a bounded count; a larger table is returned as it
-    is, so the join falls back to a shuffle join picked by the optimizer.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def keep_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
     """Rows of df whose key appears in keys (a semi join; keys never multiply rows)."""

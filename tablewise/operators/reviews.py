@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REVIEW_COLUMNS = [
@@ -21,12 +21,12 @@ REVIEW_COLUMNS = [
 def latest_versions(records: DataFrame, key: str = "review_id", version: str = "loaded_at") -> DataFrame:
     """One row per key: the record with the greatest version, all columns kept.
 
-    A max_by aggregate, so re-deliveries collapse in the map-side partial
-    aggregate before the shuffle on the key.
+    Few records repeat a key, so nothing is gained by combining them before
+    the shuffle. A running count, unlike row_number, keeps Spark from sorting
+    whole records there for a first cut.
     """
-    cols = [c for c in records.columns]
-    latest = records.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-    return latest.select("_row.*")
+    newest_first = Window.partitionBy(key).orderBy(F.desc(version)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return records.withColumn("_nth", F.count(F.lit(1)).over(newest_first)).where("_nth = 1").drop("_nth")
 
 
 def delivery_counts(records: DataFrame, key: str = "review_id", version: str = "loaded_at") -> DataFrame:

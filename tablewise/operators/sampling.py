@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.hashing import seeded_uniform
-from tablewise.operators.relational import small_side
 from tablewise.operators.windows import positions
+from tablewise.session import saved
 
 
 def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
@@ -42,9 +42,9 @@ def split_stratified(df: DataFrame, label: str, p: float, key: str, seed: int, o
     Rows are ranked by hash within their class with the distributed
     positions operator, so a class of any size is spread over many tasks.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_cn"))
+    counts = saved(df.groupBy(label).agg(F.count(F.lit(1)).alias("_cn")), "class_sizes")
     hashed = df.withColumn("_u", seeded_uniform(F.col(key), seed))
-    ranked = positions(hashed, ["_u", key], [label], "_rk").drop("_u").join(small_side(counts), label, "left")
+    ranked = positions(hashed, ["_u", key], [label], "_rk").drop("_u").join(counts, label, "left")
     train = F.col("_rk") <= F.ceil(F.col("_cn") * F.lit(p) - F.lit(1e-9))
     return ranked.withColumn(out, F.when(train, F.lit("train")).otherwise(F.lit("test"))).drop("_rk", "_cn")
 

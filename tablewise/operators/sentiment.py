@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.text import words
-from tablewise.operators.relational import small_side
 from tablewise.operators.text import clean_words
 
 
 def _lexicon(lexicon: DataFrame) -> DataFrame:
-    return small_side(lexicon.select(F.col("word").alias("_lw"), F.col("score").cast("double").alias("_score")).dropDuplicates(["_lw"]))
+    return lexicon.select(F.col("word").alias("_lw"), F.col("score").cast("double").alias("_score")).dropDuplicates(["_lw"])
 
 
 def document_sentiment(reviews: DataFrame, lexicon: DataFrame, text: str = "review_text", key: str = "review_id") -> DataFrame:

@@ -1,7 +1,7 @@
 """Word and bigram statistics over a text column.
 
 Tokens are produced by a generator inside each partition; dictionaries
-(stems, stop words) are small lookups joined by broadcast; counts use a
+(stems, stop words) are plain joins, which Spark broadcasts while small; counts use a
 partial (map-side) aggregate before the shuffle, and per-group top-k
 filters are planned as window group limits, so no task ever holds a
 whole group's vocabulary.
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.text import adjacent_pairs, clean_label, words
-from tablewise.operators.relational import small_side
 
 
 def tokenize(df: DataFrame, text: str, keep: list[str], out: str = "word") -> DataFrame:
@@ -34,7 +33,7 @@ def stop_list(stop_words: DataFrame, col: str = "word") -> DataFrame:
 
 def stem_words(tokens: DataFrame, stems: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each listed column by its stem where the dictionary has the word."""
-    lookup = small_side(stems.select(F.col("word").alias("_w"), F.col("stem").alias("_s")).dropDuplicates(["_w"]))
+    lookup = stems.select(F.col("word").alias("_w"), F.col("stem").alias("_s")).dropDuplicates(["_w"])
     out = tokens
     for c in cols:
         out = (
@@ -47,7 +46,7 @@ def stem_words(tokens: DataFrame, stems: DataFrame, cols: list[str]) -> DataFram
 
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, cols: list[str]) -> DataFrame:
     """Drop rows where any listed column is a stop word."""
-    stop = small_side(stop_list(stop_words))
+    stop = stop_list(stop_words)
     out = tokens
     for c in cols:
         out = out.join(stop, out[c] == stop["_stop"], "left_anti")
@@ -66,8 +65,13 @@ def clean_bigrams(df: DataFrame, text: str, keep: list[str], stems: DataFrame, s
 
 
 def word_frequencies(df: DataFrame, text: str, by: list[str], stems: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Occurrences of each cleaned word per group."""
-    return clean_words(df, text, by, stems, stop_words).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of each cleaned word per group.
+
+    Words are counted as written first, so that each is looked up once.
+    """
+    written = tokenize(df, text, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+    cleaned = remove_stop_words(stem_words(written, stems, ["word"]), stop_words, ["word"])
+    return cleaned.groupBy(*by, "word").agg(F.sum("n").alias("n"))
 
 
 def bigram_frequencies(df: DataFrame, text: str, by: list[str], stems: DataFrame, stop_words: DataFrame) -> DataFrame:
