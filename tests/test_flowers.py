@@ -119,3 +119,36 @@ def test_svm_grid_chooses_the_best_setting(spark, sf0001, job, settings):
     chosen = [r for r in rows if r["chosen"]]
     assert len(rows) == settings and len(chosen) == 1
     assert chosen[0]["kappa"] == max(r["kappa"] for r in rows) and chosen[0]["accuracy"] > 0.8
+
+
+def test_scaling_sweep_totals(spark, sf0001):
+    sweep = P.flower_scaling_sweep(spark, sf0001).toPandas()
+    x = duck(sf0001).execute("SELECT sepal_length, sepal_width, petal_length, petal_width FROM flowers").fetchdf().dropna().to_numpy()
+    forms = {"raw": x, "zscore": (x - x.mean(axis=0)) / x.std(axis=0, ddof=1), "minmax": (x - x.min(axis=0)) / np.ptp(x, axis=0)}
+    assert len(sweep) == 24
+    for name, values in forms.items():
+        part = sweep[sweep.scaling == name].sort_values("k")
+        total = ((values - values.mean(axis=0)) ** 2).sum()
+        assert part.k.tolist() == list(range(1, 9)) and np.allclose(part.totss, total)
+        assert math.isclose(part.withinss.iloc[0], total) and (part.withinss.iloc[1:] < total).all()
+        assert np.allclose(part.pct_explained, 1 - part.withinss / total)
+
+
+def test_cluster_species_table_adds_up(spark, sf0001):
+    table = P.flower_cluster_species_table(spark, sf0001).toPandas()
+    assert table.n.sum() == P.flower_kmeans(spark, sf0001).count()
+    assert np.allclose(table.groupby("species", dropna=False).share.sum(), 1)
+
+
+def test_silhouette_summary_is_the_mean_of_the_widths(spark, sf0001):
+    widths = P.flower_species_silhouette(spark, sf0001).toPandas()
+    got = {r.species: r for r in P.flower_silhouette_summary(spark, sf0001).collect()}
+    parts = {"all": widths, **dict(list(widths.groupby("species")))}
+    assert set(got) == set(parts)
+    assert all(got[s].n == len(p) and math.isclose(got[s].mean_width, p.width.mean()) for s, p in parts.items())
+
+
+def test_cluster_analysis_writes_its_tables(spark, sf0001, tmp_path):
+    P.flower_cluster_analysis(spark, sf0001, out=str(tmp_path)).collect()
+    written = sorted(p.name for p in tmp_path.iterdir() if p.is_dir())
+    assert written and all(spark.read.parquet(f"{tmp_path}/{name}").count() > 0 for name in written)

@@ -109,3 +109,26 @@ def test_saved_models_score_loans_after_reloading(spark, sf0001, tmp_path):
         want = {r.loan_id: r.p_bad for r in t.score(d.test).collect()}
         got = {r.loan_id: r.p_bad for r in P.score_loans(spark, out, t.family, P.loans(spark, sf0001)).collect()}
         assert want and all(math.isclose(got[k], p, rel_tol=1e-9, abs_tol=1e-12) for k, p in want.items()), t.family
+
+
+@pytest.mark.parametrize("job,settings", [(P.loan_neural_net_grid, 12), (P.loan_random_forest_grid, 8), (P.loan_gbm_grid, 3)])
+def test_grids_rank_by_validation_auc(spark, sf0001, job, settings):
+    rows = job(spark, sf0001).collect()
+    assert len(rows) == len({r[:3] for r in rows}) == settings
+    for r in rows:
+        assert 0 <= r["valid_auc"] <= 1
+        assert r["rank"] == 1 + sum(other["valid_auc"] > r["valid_auc"] for other in rows)
+
+
+def test_variable_importance_keeps_ties(spark, sf0001):
+    d = P.LoanDesign(spark, sf0001)
+    # One shallow tree uses few predictors; all others tie at 0.
+    models = {"random_forest": C.random_forest_grid(d.train, d.valid, P.LABEL, trees=(1,), distributions=("gaussian",), max_depth=2)[0]}
+    rows = P.variable_importance_table(spark, d, models).collect()
+    everything = dict(C.importances(models["random_forest"], d.features, d.feature_sd))
+    assert len(rows) > 0
+    for r in rows:
+        assert r["importance"] == everything[r["variable"]]
+        assert r["rank"] == 1 + sum(v > r["importance"] for v in everything.values()) <= 15
+    left_out = [v for name, v in everything.items() if name not in {r["variable"] for r in rows}]
+    assert all(1 + sum(v > x for v in everything.values()) > 15 for x in left_out)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tablewise.operators.reviews import latest_versions
+from tablewise.operators.sampling import sample_n
 from tablewise.plans import reviews as P
 from tablewise.plans import streams
 
@@ -51,3 +53,35 @@ def test_stream_over_a_folder_resumes(spark, sf001, tmp_path):
     second.write.mode("append").parquet(folder)
     assert_same(streams.review_current_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state"), duck(sf001), P.REVIEW_CURRENT_TABLE_SQL)
     assert_same(streams.review_item_rating_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state"), duck(sf001), P.ITEM_RATING_STATS_SQL)
+
+
+def test_item_sample_depends_on_seed_and_keys_alone(spark, sf001):
+    frequent = P.frequent_items(spark, sf001)
+    known = {r.asin: r.n_reviews for r in frequent.collect()}
+    n = len(known) // 2
+    drawn = {r.asin: r.n_reviews for r in P.item_sample(spark, sf001, n=n).collect()}
+    assert len(drawn) == n and drawn.items() <= known.items()
+    again = sample_n(frequent.repartition(5, "n_reviews"), n, "asin", 42).collect()
+    assert {r.asin for r in again} == set(drawn)
+    assert P.item_sample(spark, sf001).count() == min(1000, len(known))
+
+
+def test_text_statistics_count_the_written_tables(spark, sf0001, tmp_path):
+    got = {(r.table, r.polarity): r.rows for r in P.review_text_statistics(spark, sf0001, str(tmp_path)).collect()}
+    queries = {
+        "word_counts": P.REVIEW_WORD_COUNTS_SQL,
+        "bigram_counts": P.REVIEW_BIGRAM_COUNTS_SQL,
+        "top_words": P.REVIEW_TOP_WORDS_SQL,
+        "top_bigrams": P.REVIEW_TOP_BIGRAMS_SQL,
+        "graph_edges": P.REVIEW_BIGRAM_GRAPH_EDGES_SQL,
+        "graph_vertices": P.REVIEW_BIGRAM_GRAPH_VERTICES_SQL,
+    }
+    want = {(name, polarity): n for name, sql in queries.items() for polarity, n in duck(sf0001).execute(f"SELECT polarity, count(*) FROM ({sql}) GROUP BY polarity").fetchall()}
+    assert got == want
+
+
+def test_latest_versions_keeps_one_row_of_each_key(spark):
+    # Made-up records: a later edit, an exact repeat, and a null version.
+    rows = [(1, 1, "old"), (1, 2, "new"), (2, 1, "same"), (2, 1, "same"), (3, None, "undated"), (4, None, "undated"), (4, 1, "dated")]
+    table = spark.createDataFrame(rows, "review_id int, loaded_at int, review_text string")
+    assert sorted(r.review_text for r in latest_versions(table).collect()) == ["dated", "new", "same", "undated"]

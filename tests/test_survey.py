@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewise.plans import survey as P
@@ -95,3 +96,39 @@ def test_pca_loadings_are_oriented_eigenvectors(spark, sf0001):
     for j in range(p):
         col = v[:, j]
         assert col[int(np.argmax(np.abs(col)))] > 0
+
+
+def test_yes_no_flags_cover_every_respondent_and_question(spark, sf0001):
+    raw = _frame(sf0001).set_index("resp_id")
+    questions = {r.column_name for r in P.survey_yes_no_columns(spark, sf0001).collect() if r.is_yes_no}
+    rows = P.survey_yes_no_flags(spark, sf0001).collect()
+    assert len({(r.resp_id, r.column_name) for r in rows}) == len(rows) == len(raw) * len(questions)
+    for r in rows:
+        code = raw.at[r.resp_id, r.column_name]
+        code = None if pd.isna(code) else int(code)
+        assert (r.code, r.flag) == (code, {1: True, 2: False}.get(code))
+
+
+def test_dummy_levels_of_the_model_rows(spark, sf0001):
+    raw = _frame(sf0001).set_index("resp_id")
+    kept = raw.loc[[r.resp_id for r in P.survey_model_rows(spark, sf0001).collect()]]
+    rows = P.survey_dummy_levels(spark, sf0001).collect()
+    for name in {r.column_name for r in rows}:
+        counts = kept[name].astype(int).astype(str).value_counts()
+        found = sorted((r.level, r.n, r.dummy_name) for r in rows if r.column_name == name)
+        assert [(level, n) for level, n, _ in found] == sorted(counts.items())
+        assert [dummy for *_, dummy in found] == [None, *(name + level for level, *_ in found[1:])]
+
+
+def test_segmentation_writes_a_fixed_point(spark, sf0001, tmp_path):
+    profile = P.survey_segmentation(spark, sf0001, out=str(tmp_path)).toPandas()
+    table = {name: spark.read.parquet(f"{tmp_path}/{name}").toPandas() for name in ("segments", "selected_columns", "model_rows", "dates")}
+    segments = table["segments"]
+    assert sorted(segments.resp_id) == sorted(table["model_rows"].resp_id) and len(table["dates"]) == len(_frame(sf0001))
+    assert profile.groupby("cluster").n.first().to_dict() == segments.groupby("cluster").size().to_dict()
+    # Every respondent lies nearest to the mean of their own segment.
+    data = P.SurveyDesign(spark, sf0001).scaled.toPandas().merge(segments, on="resp_id")
+    x = data[table["selected_columns"].column_name.tolist()].to_numpy()
+    centers = np.array([x[data.cluster == c].mean(axis=0) for c in sorted(data.cluster.unique())])
+    apart = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    assert (apart[np.arange(len(x)), data.cluster.to_numpy() - 1] <= apart.min(axis=1) + 1e-9).all()
