@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tablewise.operators.stats import exact_quantiles
 
 
-
 @dataclass
 class ColumnStats:
     name: str
@@ -53,6 +52,12 @@ def column_stats(df: DataFrame, cols: list[str], exact_median: bool = True, with
     return out
 
 
+def column_ranges(df: DataFrame, cols: list[str]) -> dict[str, ColumnStats]:
+    """Observed count, min and max per column, for scaling that needs no more."""
+    row = df.agg(*[f(c).alias(f"{name}{i}") for i, c in enumerate(cols) for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    return {c: ColumnStats(c, row[f"n{i}"], None, None, None, row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
+
+
 def stats_table(stats: dict[str, ColumnStats], spark) -> DataFrame:
     rows = [(s.name, s.n, s.median, s.mean, s.sd) for s in stats.values()]
     return spark.createDataFrame(rows, "column_name string, n_observed bigint, median double, mean double, sd double")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.numeric import round_half_even
 from tablewise.operators import clustering as K
 from tablewise.operators.columns import skip_unknown
-from tablewise.operators.features import column_stats, dummy_columns, dummy_levels, min_max_scaled
+from tablewise.operators.features import column_ranges, dummy_columns, dummy_levels, min_max_scaled
 from tablewise.operators.recoding import date_from_parts, int_columns, recode_yes_no, yes_no_columns, yes_no_flag
 from tablewise.operators.stats import null_profile
 from tablewise.operators.text import top_n_with_ties
@@ -133,8 +133,10 @@ class SurveyDesign:
         exprs.update(dummy_columns(triples))
         self.columns = numeric + [t[2] for t in triples]
         design = self.rows.select("resp_id", *[exprs[c].alias(c) for c in self.columns])
-        stats = column_stats(design, self.columns, with_median=False)
-        self.scaled = materialize(design.select("resp_id", *[min_max_scaled(F.col(c), stats[c]).alias(c) for c in self.columns]))
+        # Dummies range from 0 to 1 already, as each level has rows and so has the reference.
+        ranges = column_ranges(design, numeric)
+        scaled = {c: min_max_scaled(F.col(c), ranges[c]) for c in numeric}
+        self.scaled = materialize(design.select("resp_id", *[scaled.get(c, F.col(c).cast("double")).alias(c) for c in self.columns]))
 
     def pca(self):
         vec = VectorAssembler(inputCols=self.columns, outputCol="_x").transform(self.scaled)
