@@ -4,8 +4,8 @@ A suffix array of a whole corpus fits no task, so equal strings must meet in
 one. Every string of the wanted length is dealt by the least hash among its
 shorter substrings: equal strings have equal hashes, and neighbouring strings
 mostly share theirs, so they travel together as one segment. Segments whose
-hash comes up once can't repeat and stay home; equal segments travel once,
-with their number. Each task then sorts the suffixes of its segments in two
+hash comes up at one place only can't repeat and stay home; equal segments
+travel once, with their number. Each task then sorts the suffixes of its segments in two
 stages and compares neighbours.
 """
 
@@ -33,16 +33,24 @@ BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE
 
 
 def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Start, number of strings, dealing hash and own hash of each segment of a text.
+    """Start, number of strings, dealing hash, own hash of each segment of a text, and whether it may repeat within itself.
 
-    A segment with s strings spans s + length - 1 bytes.
+    A segment with s strings spans s + length - 1 bytes. Equal strings in one
+    segment hold its dealing hash at two places; between the nearest two, no
+    other substring is the least of any string.
     """
+    width = length - ANCHOR + 1
     for offset in range(0, len(text) - length + 1, CHUNK):
         values = BYTE_HASHES[np.frombuffer(text, np.uint8, min(CHUNK + length - 1, len(text) - offset), offset)]
-        least = sliding_least(window_hashes(values, ANCHOR), length - ANCHOR + 1)
+        anchors = window_hashes(values, ANCHOR)
+        least = sliding_least(anchors, width)
         starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
         counts = np.diff(starts, append=len(least))
-        yield starts + offset, counts, least[starts], span_hashes(prefix_sums(values), starts, starts + counts + length - 1)
+        # The greatest of the leasts around a substring is its own hash if it is the least of any string.
+        around = ~sliding_least(~np.pad(least, width - 1), width)
+        dealing = anchors[anchors == around]
+        twice = np.isin(least[starts], dealing[1:][dealing[1:] == dealing[:-1]])
+        yield starts + offset, counts, least[starts], span_hashes(prefix_sums(values), starts, starts + counts + length - 1), twice
 
 
 def sorted_directly(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
@@ -134,7 +142,7 @@ def repeated_strings(pieces: list[bytes], length: int) -> np.ndarray:
 
 
 def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
-    schema = T.StructType.fromDDL("row bigint, start bigint, strings int, deal bigint, segment bigint")
+    schema = T.StructType.fromDDL("row bigint, start bigint, strings int, deal bigint, segment bigint, twice boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = arrow_schema(schema)
@@ -145,8 +153,8 @@ def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
                     found.append(x)
                     rows.append(np.full(len(x[0]), row))
             if found:
-                start, strings, deal, segment = (np.concatenate(x) for x in zip(*found))
-                columns = [np.concatenate(rows), start, strings, deal.view(np.int64), segment.view(np.int64)]
+                start, strings, deal, segment, twice = (np.concatenate(x) for x in zip(*found))
+                columns = [np.concatenate(rows), start, strings, deal.view(np.int64), segment.view(np.int64), twice]
                 yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, out)], schema=out)
 
     return docs.mapInArrow(run, schema)
@@ -172,10 +180,8 @@ def _fetched(docs: DataFrame, wanted: DataFrame, length: int, groups: int) -> Da
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """row, start and end of spans that strings found twice or more cover; docs has row and text."""
     every = saved(_segment_rows(docs, length), "segments")
-    # One string of a segment has its dealing hash in at most length - ANCHOR + 1
-    # places, so a longer segment holds it twice.
-    counts = every.groupBy("deal").agg(F.count("*").alias("n"), F.max("strings").alias("strings"))
-    deals = saved(counts.where((F.col("n") > 1) | (F.col("strings") > length - ANCHOR + 1)).select("deal"), "deals")
+    counts = every.groupBy("deal").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice"))
+    deals = saved(counts.where("n > 1 or twice").select("deal"), "deals")
     open_ = saved(every.join(deals, "deal", "left_semi"), "open_segments")
     first = F.min(F.struct("row", "start", "strings")).alias("first")
     wanted = saved(open_.groupBy("deal", "segment").agg(F.count("*").alias("copies"), first).select("deal", "segment", "copies", "first.*"), "distinct_segments")

@@ -125,8 +125,8 @@ def test_repeated_windows(docs, rows, length):
     assert all(laid_out[d].text == t for d, t in untouched.items())
 
 
-def test_repeated_strings(docs, rows):
-    length, starts = 80, Counter()
+def assert_repeated_strings_removed(docs, rows, length):
+    starts = Counter()
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     for t in texts.values():
         starts.update(t[i : i + length] for i in range(len(t) - length + 1))
@@ -141,6 +141,21 @@ def test_repeated_strings(docs, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(t), gone.sum(), (gone[1:] & ~gone[:-1]).sum())
 
 
+def test_repeated_strings(docs, rows):
+    assert_repeated_strings_removed(docs, rows, 80)
+
+
+def test_strings_repeated_in_a_single_run(spark):
+    """Made-up texts, each with one run of its own that repeats at a short distance."""
+    rng = random.Random(5)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randint(0, 400)))
+    rows = []
+    for size in range(201, 337, 3):
+        unit = "".join(rng.choices("ABCDEFGH", k=rng.choice([1, 2, 8, 40, size - 200])))
+        rows.append((size, noise() + (chr(0x100 + size) + unit * size)[: size + 1] + noise()))
+    assert_repeated_strings_removed(spark.createDataFrame(rows, "doc_id bigint, text string"), rows, 200)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_two_stage_order_is_the_order_of_suffixes(seed):
     rng = np.random.default_rng(seed)
