@@ -5,8 +5,11 @@ one. Every string of the wanted length is dealt by the least hash among its
 shorter substrings: equal strings have equal hashes, and neighbouring strings
 mostly share theirs, so they travel together as one segment. Segments whose
 hash comes up at one place only can't repeat and stay home; equal segments
-travel once, with their number. Each task then sorts the suffixes of its segments in two
-stages and compares neighbours.
+travel once, with their number. Each task then sorts the suffixes of its
+segments in two stages and compares neighbours.
+
+A passage with very many different surroundings gives one hash more segments
+than a task can sort. Their strings are counted by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +29,8 @@ from tablewise.session import saved
 
 # Bytes of the substrings that deal out longer strings.
 ANCHOR = 64
-# Bytes of a document that are hashed at a time, and of segments that are sorted in one task.
+# Bytes of a document that are hashed at a time, and of segments that are sorted
+# in one task; one dealing hash with more is left to counting.
 CHUNK = 1_000_000
 GROUP_BYTES = 1_500_000
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
@@ -160,10 +164,15 @@ def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _with_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts that hold wanted segments, with the list of these."""
+    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "strings", "deal", "segment", "copies")).alias("wanted"))
+    return docs.join(lists, "row").select("text", "wanted")
+
+
 def _fetched(docs: DataFrame, wanted: DataFrame, length: int, groups: int) -> DataFrame:
     """The bytes of wanted segments, with the group in which they are sorted."""
     schema = T.StructType.fromDDL("group int, deal bigint, segment bigint, copies bigint, bytes binary")
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "strings", "deal", "segment", "copies")).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = arrow_schema(schema)
@@ -174,7 +183,48 @@ def _fetched(docs: DataFrame, wanted: DataFrame, length: int, groups: int) -> Da
                 rows += [(x["deal"] % groups, x["deal"], x["segment"], x["copies"], text[x["start"] : x["start"] + x["strings"] + length - 1]) for x in segments_.as_py()]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
 
-    return docs.join(lists, "row").select("text", "wanted").mapInArrow(run, schema)
+    return _with_wanted(docs, wanted).mapInArrow(run, schema)
+
+
+def _string_rows(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Place in its segment and own hash of each string of wanted segments."""
+    schema = T.StructType.fromDDL("deal bigint, segment bigint, copies bigint, at int, string bigint")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = arrow_schema(schema)
+
+        def batch_of(segments_: list[dict], hashes: list[np.ndarray]) -> pa.RecordBatch:
+            sizes = [len(x) for x in hashes]
+            columns = [np.repeat([x[name] for x in segments_], sizes) for name in ("deal", "segment", "copies")]
+            columns += [np.concatenate([np.arange(n) for n in sizes]), np.concatenate(hashes).view(np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, out)], schema=out)
+
+        for batch in parts(batches):
+            found, hashes, size = [], [], 0
+            for text, segments_ in zip(batch.column("text"), batch.column("wanted")):
+                text = np.frombuffer(text_bytes(text), np.uint8)
+                for x in segments_.as_py():
+                    found.append(x)
+                    hashes.append(window_hashes(BYTE_HASHES[text[x["start"] : x["start"] + x["strings"] + length - 1]], length))
+                    size += x["strings"]
+                    if size >= CHUNK:
+                        yield batch_of(found, hashes)
+                        found, hashes, size = [], [], 0
+            if found:
+                yield batch_of(found, hashes)
+
+    return _with_wanted(docs, wanted).mapInArrow(run, schema)
+
+
+def _counted_spans(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """deal, segment, start_in and end_in of the spans that strings with a hash found twice or more cover."""
+    strings = saved(_string_rows(docs, wanted, length), "strings")
+    repeated = saved(strings.groupBy("deal", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("deal", "string"), "repeated_strings")
+    segment = Window.partitionBy("deal", "segment").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(segment) > length, F.lit(True))
+    found = strings.join(repeated, ["deal", "string"], "left_semi").withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(segment))
+    spans = found.groupBy("deal", "segment", "span").agg(F.min("at").cast("long").alias("start_in"), (F.max("at").cast("long") + length).alias("end_in"))
+    return spans.drop("span")
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -185,6 +235,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     open_ = saved(every.join(deals, "deal", "left_semi"), "open_segments")
     first = F.min(F.struct("row", "start", "strings")).alias("first")
     wanted = saved(open_.groupBy("deal", "segment").agg(F.count("*").alias("copies"), first).select("deal", "segment", "copies", "first.*"), "distinct_segments")
+    sizes = wanted.groupBy("deal").agg(F.sum(F.col("strings") + length).alias("size"))
+    large = saved(sizes.where(F.col("size") > GROUP_BYTES).select("deal"), "large_deals")
+    counted = None if large.isEmpty() else saved(_counted_spans(docs, wanted.join(large, "deal", "left_semi"), length), "counted_spans")
+    wanted = wanted.join(large, "deal", "left_anti") if counted else wanted
     size = wanted.agg(F.sum(F.col("strings") + length)).first()[0] or 0
     schema = T.StructType.fromDDL("deal bigint, segment bigint, start_in bigint, end_in bigint")
 
@@ -201,6 +255,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return pa.Table.from_arrays([table["deal"].take(pa.array(of)), table["segment"].take(pa.array(of)), pa.array(begin - starts[of]), pa.array(end - starts[of])], schema=arrow_schema(schema))
 
     spans = saved(_fetched(docs, wanted, length, int(size // GROUP_BYTES) + 1).groupBy("group").applyInArrow(sort, schema), "segment_spans")
+    spans = spans.union(counted.select(spans.columns)) if counted else spans
     return open_.join(spans, ["deal", "segment"]).select("row", (F.col("start") + F.col("start_in")).alias("start"), (F.col("start") + F.col("end_in")).alias("end"))
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tablewise.llm import byte_bpe, mixing, quality_rules, simhash, suffix_dedup, token_planes, window_dedup
 
@@ -156,6 +157,28 @@ def test_strings_repeated_in_a_single_run(spark):
     assert_repeated_strings_removed(spark.createDataFrame(rows, "doc_id bigint, text string"), rows, 200)
 
 
+def sharing_a_passage(n: int, words: int) -> list[tuple]:
+    """Made-up documents with one passage in common, each between words of its own."""
+    rng = random.Random(9)
+    some = lambda k: ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(k)]
+    passage = some(words)
+    return [(k, " ".join(some(60) + passage + some(60))) for k in range(n)]
+
+
+def test_strings_of_a_passage_with_many_surroundings(spark, monkeypatch):
+    fetched, sorted_at_once = suffix_dedup._fetched, []
+
+    def watched(docs, wanted, length, groups):
+        sorted_at_once.extend(r.n for r in wanted.groupBy("deal").agg(F.sum(F.col("strings") + length).alias("n")).collect())
+        return fetched(docs, wanted, length, groups)
+
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 5000)
+    monkeypatch.setattr(suffix_dedup, "_fetched", watched)
+    rows = sharing_a_passage(80, 90) + [(100, "-" * 7000), (101, "once more " * 40), (102, "once more " * 30)]
+    assert_repeated_strings_removed(spark.createDataFrame(rows, "doc_id bigint, text string"), rows, 200)
+    assert 0 < max(sorted_at_once) <= 5000
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_two_stage_order_is_the_order_of_suffixes(seed):
     rng = np.random.default_rng(seed)
