@@ -7,7 +7,9 @@ different windows share a 64-bit hash with a chance of 2 ** -64.
 
 Windows are dealt to groups by the least hash of the shorter runs of words in
 them: equal windows meet, and neighbouring windows mostly travel together, so
-that a document is named once for many of its windows.
+that a document is named once for many of its windows. A frequent phrase can
+give one group more windows than a task can hold; such groups are divided by
+the windows' own hashes, so that equal windows still meet.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.llm.batches import arrow_schema, lists, parts, text_bytes
-from tablewise.llm.rolling import sliding_least, window_hashes
+from tablewise.llm.rolling import mix, sliding_least, window_hashes
 from tablewise.session import saved
 
 # Bytes of text whose window hashes meet in one task.
 GROUP_BYTES = 8_000_000
+# Windows in a group beyond which it is divided.
+GROUP_WINDOWS = 3_000_000
 # Words of the runs that deal out windows.
 DEAL = 8
 IS_WORD = np.ones(256, bool)
@@ -62,17 +66,44 @@ def _first_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     return order[starts], first, order[owners > np.repeat(first, np.diff(starts, append=len(hashes)))]
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """id and hashes of the windows that also start in a document with a smaller id.
+def _deals(documents: list[np.ndarray], length: int, groups: int) -> np.ndarray:
+    """Group of each window of documents, given as hashes of their words."""
+    run = min(DEAL, length)
+    deals = [sliding_least(window_hashes(x, run), length - run + 1) for x in documents if len(x) >= length]
+    return (np.concatenate([np.zeros(0, np.uint64), *deals]) % np.uint64(groups)).astype(np.int64)
+
+
+def _divisions(docs: DataFrame, length: int, groups: int) -> np.ndarray:
+    """Into how many parts each group goes, so that none has many more than GROUP_WINDOWS windows."""
+    schema = T.StructType.fromDDL("group int, n bigint")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache, sizes = WordHashes(), np.zeros(groups, np.int64)
+        for batch in parts(batches, 2_500_000):
+            np.add.at(sizes, _deals([cache.of(text_bytes(text).split()) for text in batch.column("text")], length, groups), 1)
+        found = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(sizes[found])], schema=arrow_schema(schema))
+
+    divisions = np.ones(groups, np.int64)
+    for group, n in docs.select("text").mapInArrow(count, schema).groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") > GROUP_WINDOWS).collect():
+        divisions[group] = -(-n // GROUP_WINDOWS)
+    return divisions
+
+
+def dealt_windows(docs: DataFrame, length: int) -> DataFrame:
+    """Hashes of windows with the ids of their documents, in groups where equal windows meet.
 
     Within a batch only the first document of a hash can be the first of all;
     later ones are known to repeat. So each batch sends a hash once, however
-    many documents share it, and what it knows goes by another, even way.
+    many documents share it, and what it knows goes by another, even way, in
+    groups below 0.
     """
+    docs = docs.where("id is not null")
     text_size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(text_size // GROUP_BYTES) + 1
-    sent = "group int, hashes array<bigint>, ids array<bigint>, counts array<int>"
-    schema = T.StructType.fromDDL(sent)
+    divisions = _divisions(docs, length, groups)
+    firsts = np.concatenate(([0], np.cumsum(divisions)))
+    schema = T.StructType.fromDDL("group int, hashes array<bigint>, ids array<bigint>, counts array<int>")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, out = WordHashes(), arrow_schema(schema)
@@ -83,21 +114,28 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             hashes, owners = np.concatenate(found), np.repeat(ids, [len(x) for x in found])
             if not len(hashes):
                 continue
-            run = min(DEAL, length)
-            deals = np.concatenate([sliding_least(window_hashes(x, run), length - run + 1) for x in words if len(x) >= length])
+            deals = _deals(words, length, groups)
             distinct, first, later = _first_owners(hashes, owners)
             rows = []
             if len(later):
-                rows.append((-1 - int(hashes[later[0]] % np.uint64(groups)), *_by_owner(hashes[later], owners[later])))
-            hashes, owners, to = hashes[distinct], first, (deals[distinct] % np.uint64(groups)).astype(np.int64)
+                # By a document, which no other batch has: many batches repeat the same windows.
+                even = mix(owners[later[:1]].astype(np.uint64))[0]
+                rows.append((-1 - int(even % np.uint64(groups)), *_by_owner(hashes[later], owners[later])))
+            hashes, owners, to = hashes[distinct], first, deals[distinct]
+            to = firsts[to] + (hashes // np.uint64(groups) % divisions[to].astype(np.uint64)).astype(np.int64)
             order = np.argsort(to, kind="stable")
-            bounds = np.searchsorted(to[order], np.arange(groups + 1))
+            bounds = np.searchsorted(to[order], np.arange(firsts[-1] + 1))
             for group in np.flatnonzero(np.diff(bounds)):
                 here = order[bounds[group] : bounds[group + 1]]
                 rows.append((int(group), *_by_owner(hashes[here], owners[here])))
             columns = [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k].view(np.int64) if k == 1 else r[k] for r in rows], out.types[k]) for k in (1, 2, 3))]
             yield pa.RecordBatch.from_arrays(columns, schema=out)
 
+    return docs.mapInArrow(send, schema)
+
+
+def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
+    """id and hashes of the windows that also start in a document with a smaller id."""
     found = T.StructType.fromDDL("id bigint, hashes array<bigint>")
 
     def judge(table: pa.Table) -> pa.Table:
@@ -113,7 +151,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
         return pa.Table.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))).cast(arrow_schema(found).types[1])], schema=arrow_schema(found))
 
-    return docs.where("id is not null").mapInArrow(send, schema).groupBy("group").applyInArrow(judge, found)
+    return dealt_windows(docs, length).groupBy("group").applyInArrow(judge, found)
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
