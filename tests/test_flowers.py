@@ -108,6 +108,26 @@ def test_silhouette_over_several_blocks(spark):
         assert math.isclose(got[i]["width"], (b - a) / max(a, b) if own != "alone" else 0.0, abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("block_rows", [5_000, 40])
+def test_silhouette_reads_in_part(spark, sf0001, block_rows):
+    """Counting rows or taking one column gives the same as the whole result."""
+    widths = clustering.silhouette(P.labelled_standardized(spark, sf0001), "flower_id", P.MEASURES, "species", block_rows)
+    whole = {r.flower_id: r.width for r in widths.collect()}
+    assert widths.count() == len(whole) > 0
+    assert sorted(r.width for r in widths.select("width").collect()) == sorted(whole.values())
+
+
+def test_kmeans_ends_with_large_values(spark):
+    """Sums of values around 1e9 are rounded differently in every pass, yet the fit ends at a fixed point."""
+    rng = np.random.default_rng(11)
+    x = 1e9 + rng.normal(size=(3000, 2)) * 1e3
+    table = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id bigint, x double, y double").repartition(16)
+    got = clustering.kmeans(table, "id", ["x", "y"], 4, n_start=3).assignments.toPandas().sort_values("id").cluster.to_numpy()
+    centers = np.array([x[got == c].mean(axis=0) for c in range(1, 5)])
+    apart = ((x[:, None] - centers) ** 2).sum(axis=2)
+    assert (apart[np.arange(3000), got - 1] <= apart.min(axis=1) * (1 + 1e-6)).all()
+
+
 def test_labels_lose_all_outer_white_space(spark):
     table = spark.createDataFrame([("\t Montana\n",), (None,)], "species string")
     assert [r[0] for r in table.select(clean_label(F.col("species"))).collect()] == ["montana", None]
