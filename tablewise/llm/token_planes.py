@@ -128,7 +128,7 @@ class WordIds(dict):
             self.clear()
         text = word.decode()
         core = text.rstrip(".,")
-        if core != text and core[-1:].isalnum():
+        if core != text and core.lower()[-1:].isalnum():  # a small letter can end in a mark, which joins the full stop
             ids = self[core.encode()] + self[text[len(core) :].encode()]
         elif text.isalpha() and text.lower() != text and "Σ" not in text:  # its small letter depends on its place
             ids = self[text.lower().encode()]

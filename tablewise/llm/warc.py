@@ -9,7 +9,8 @@ are doubled until all reachable records are marked; the others are payload.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,12 @@ from tablewise.llm.storage import open_input
 from tablewise.session import saved
 
 MAGIC = b"WARC/1."
-# Bytes of a file that one row of work covers, and the most that a header may take.
+VERSION = re.compile(rb"WARC/1\.[0-9]\r\n")
+FIELDS = re.compile(rb"(?:(?:[!-9;-~]+:|[ \t])[^\r\n]*\r\n)*+")
+UNENDED = re.compile(rb"(?:(?:[!-9;-~]+:|[ \t])[^\r\n]*|[!-9;-~]*)\r?\Z")
+LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*([0-9]{1,18})[ \t]*\r$")
+# Bytes of a file that one row of work covers.
 RANGE = 8_000_000
-MAX_HEADER = 16_000_000
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -75,37 +79,47 @@ def write_pages(pages: DataFrame, path: str, date: str, least_revisit: int = 0)
     responses.select(response).union(revisits.select(_record("revisit", fields | more, F.lit("")))).write.text(path)
 
 
-def _header(file, at: int, end: int) -> bytes | None:
-    """The header that starts at an offset, without the empty line after it."""
-    size = 4096
-    while True:
-        head = file.read_at(min(size, end - at), at)
-        stop = head.find(b"\r\n\r\n")
-        if stop >= 0:
-            return head[:stop]
-        if size >= min(MAX_HEADER, end - at):
-            return None
-        size *= 8
+def records_in(text: bytes, stop: int, read: Callable[[int, int], bytes]) -> Iterator[tuple[int, int, int]]:
+    """Start, body and end of every place before stop that looks like a record.
+
+    text is the start of a file's rest, of which read(size, at) returns more.
+    Places inside one run of header lines share its end and its lengths, so
+    each line is read once, however many places look like a record.
+    """
+    lines_end, lengths = 0, []
+    for match in re.finditer(re.escape(MAGIC), text[: stop + len(MAGIC) - 1]):
+        if len(text) < match.start() + 10:
+            text += read(10, len(text))
+        if not (version := VERSION.match(text, match.start())):
+            continue
+        lines = version.end()
+        if lines >= lines_end:
+            lines_end = FIELDS.match(text, lines).end()
+            while UNENDED.match(text, lines_end) and (more := read(len(text), len(text))):
+                text += more
+                lines_end = FIELDS.match(text, lines_end).end()
+            lengths = [(m.start(), int(m[1])) for m in LENGTH.finditer(text, lines, lines_end)]
+        at = bisect_left(lengths, (lines, 0))
+        if text[lines_end : lines_end + 2] == b"\r\n" and at < len(lengths):
+            yield match.start(), lines_end + 2, lines_end + 2 + lengths[at][1] + 4
 
 
 def candidates(files: DataFrame) -> DataFrame:
-    """path, start, body and next of every place that looks like a record; files has path and length."""
+    """path, start, body and next of every place that looks like a record; files has path and length.
+
+    The end of each file is a row of its own, which follows the last record.
+    """
     schema = T.StructType.fromDDL("path string, start bigint, body bigint, next bigint")
     ranges = files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE).cast("long"))).alias("start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, length, start in zip(*(c.to_pylist() for c in batch.columns)):
-                found = []
                 with open_input(path) as file:
-                    text = file.read_at(min(RANGE + len(MAGIC) - 1, length - start), start)
-                    for match in re.finditer(re.escape(MAGIC), text):
-                        at = start + match.start()
-                        head = _header(file, at, length)
-                        size = head and re.search(rb"\r\nContent-Length: *([0-9]+)", head, re.IGNORECASE)
-                        if size:
-                            body = at + len(head) + 4
-                            found.append((path, at, body, body + int(size[1]) + 4))
+                    rest = lambda size, at: file.read_at(max(0, min(size, length - start - at)), start + at)
+                    found = [(path, *(start + x for x in place)) for place in records_in(rest(RANGE + len(MAGIC) - 1, 0), RANGE, rest)]
+                if start + RANGE >= length:
+                    found.append((path, length, length, length))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 4, arrow_schema(schema))], schema=arrow_schema(schema))
 
     return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(run, schema)
@@ -126,8 +140,9 @@ def reachable(starts: np.ndarray, nexts: np.ndarray) -> np.ndarray:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives in a folder: fields (a map of the header, names in lower case) and payload.
 
-    The payload of a response comes without its HTTP header. A file that
-    doesn't start with a record has none. Of each file, 32 bytes for each
+    The payload of a response comes without its HTTP header. The records of a
+    file must follow each other from its start to its end; if they don't, the
+    file is damaged and an error names it. Of each file, 32 bytes for each
     candidate meet in one task.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length")
@@ -135,7 +150,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     def chain(table: pa.Table) -> pa.Table:
         table = table.sort_by("start")
-        return table.filter(pa.array(reachable(np.asarray(table["start"]), np.asarray(table["next"]))))
+        found = reachable(np.asarray(table["start"]), np.asarray(table["next"]))
+        if not found[-1]:
+            last = int(np.asarray(table["start"])[found].max(initial=0))
+            raise ValueError(f"{table['path'][0]} is damaged: no record follows the one at byte {last}")
+        return table.filter(pa.array(found)).slice(0, int(found.sum()) - 1)
 
     records = links.groupBy("path").applyInArrow(chain, links.schema)
     schema = T.StructType.fromDDL("fields map<string,string>, payload binary")

@@ -283,6 +283,18 @@ def test_word_pieces_equal_the_whole_text():
     assert np.frombuffer(got, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_random_strings_get_the_ids_of_the_library():
+    """Made-up strings of letters whose small or capital form has several characters, marks and punctuation."""
+    from tokenizers import Tokenizer
+
+    name, rng = path("word_bpe_49k.json"), np.random.default_rng(8)
+    known, library = token_planes.WordIds(name), Tokenizer.from_file(name)
+    signs = np.array(list("aZéİıßẞŉǰΐΣσςAǅﬁͅ\u0307\u0301½٣中.,.,'!- "))
+    texts = ["İ.", "xİ,", "ΑΣ.", *("".join(rng.choice(signs, rng.integers(1, 12))) for _ in range(20_000))]
+    whole = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, ids in zip(texts, whole) if b"".join(map(known.__getitem__, t.encode().split())) != np.array(ids.ids, "<u4").tobytes()] == []
+
+
 @pytest.mark.parametrize("n", [0, 1, 65_535, 65_536, 200_001])
 @pytest.mark.parametrize("by", ["bit", "byte"])
 def test_blocks_of_any_size(tmp_path, n, by):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,42 @@ def test_empty_archive(spark, tmp_path):
     assert warc.read_records(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_damaged_archive_is_named(spark, tmp_path):
+    """Ten made-up pages; bytes missing in the middle or at the end stop the reader instead of losing records."""
+    pages = spark.createDataFrame([(k, f"http://a.b/{k}", f"page {k}") for k in range(10)], "page_id bigint, url string, html string")
+    warc.write_pages(pages.coalesce(1), str(tmp_path / "whole"), "2024-01-01T00:00:00Z")
+    (data,) = [p.read_bytes() for p in (tmp_path / "whole").glob("part-*") if p.stat().st_size]
+    fifth = data.index(b"page 5")
+    for name, damaged in (("middle", data[:fifth] + data[fifth + 3 :]), ("end", data[:-5]), ("start", b"x" + data)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.warc").write_bytes(damaged)
+        with pytest.raises(Exception, match=f"{name}.warc is damaged"):
+            warc.read_records(spark, str(tmp_path / name)).count()
+
+
+def test_pages_full_of_record_marks(spark, tmp_path):
+    """Made-up pages that repeat the start of a record 100,000 times are payload, and each line is read once."""
+    marks = [mark * 100_000 for mark in ("WARC/1.1", "WARC/1.1\r\n", "WARC/1.1\r\nContent-Length: 3\r\n", "a: WARC/1.1\r\n", "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n")]
+    pages = spark.createDataFrame([(k, "http://a.b", m) for k, m in enumerate(marks)], "page_id bigint, url string, html string")
+    warc.write_pages(pages, str(tmp_path / "marks"), "2024-01-01T00:00:00Z")
+    begun = time.time()
+    got = {r.page_id: r.payload_bytes for r in warc.page_records(warc.read_records(spark, str(tmp_path / "marks"))).collect()}
+    assert got == {k: len(m) for k, m in enumerate(marks)} and time.time() - begun < 60
+
+
+def test_records_across_the_end_of_a_range():
+    """However a file is cut into ranges, the same places look like records."""
+    record = b"WARC/1.1\r\nA: b\r\nContent-Length: 5\r\n\r\nWARC/\r\n\r\n"
+    text = record * 3 + b"WARC/1.1\r\nA b\r\n\r\n"
+    whole = [(k * len(record), (k + 1) * len(record) - 9, (k + 1) * len(record)) for k in range(3)]
+    for size in range(1, len(text) + 1):
+        found = []
+        for start in range(0, len(text), size):
+            rest = lambda n, at: text[start + at : start + at + n]
+            found += [tuple(start + x for x in place) for place in warc.records_in(rest(size + 6, 0), size, rest)]
+        assert found == whole
+
+
 def test_only_chained_records_are_reachable():
     starts, nexts = np.array([0, 10, 15, 30, 31]), np.array([10, 30, 99, 50, 50])
     assert warc.reachable(starts, nexts).tolist() == [True, True, False, True, False]
