@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import byte_bpe, mixing, projection_forest, quality_rules, simhash, suffix_dedup, token_planes, url_filter, warc, window_dedup
+from tablewise.llm import byte_bpe, mixing, projection_forest, quality_rules, simhash, suffix_dedup, token_planes, url_filter, vector_dedup, warc, whitening, window_dedup
 from tablewise.session import scratch_dir
 from tablewise.sources.tables import read_table
 
@@ -78,3 +78,28 @@ def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """Bytes of every document left after removing strings of 200 bytes that occur more than once."""
     kept = suffix_dedup.without_repeated_strings(read_table(spark, base, "documents").select("doc_id", "text"), length=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, in steps of 1/256 so that sums are exact.
+
+    deviation is the squared distance from the mean of the distinct vectors,
+    times the square of their number; null where it doesn't fit a long.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(256 * c.cast("double")))
+    found = whitening.whiten(read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), steps.alias("vector")), components=4)
+
+    def dot(one: str, other: str) -> F.Column:
+        products = F.zip_with(one, other, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0).cast("bigint"), lambda total, x: total + x).cast("decimal(38,0)")
+
+    n = F.col("n").cast("decimal(19,0)")
+    sums_squared = F.aggregate("sums", F.lit(0).cast("decimal(38,0)"), lambda total, s: (total + s.cast("decimal(19,0)") * s).cast("decimal(38,0)"))
+    deviation = (n * (n * dot("vector", "vector") - 2 * dot("vector", "sums")) + sums_squared).try_cast("bigint")
+    return found.select(F.col("id").alias("vec_id"), "component", "n", deviation.alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links of every embedding to others with a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    found = vector_dedup.near_duplicates(read_table(spark, base, "embeddings"), least=0.95)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
