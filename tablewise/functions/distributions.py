@@ -46,3 +46,16 @@ def student_t_quantile(p: float, df: float) -> float:
         if hi - lo < 1e-13 * max(1.0, hi):
             break
     return 0.5 * (lo + hi)
+
+
+def chi_square_tail(x: float, df: int) -> float:
+    """Chance that a chi-square variable with a whole number of degrees of freedom is at least x.
+
+    Two more degrees add one term to the tail, which starts from nothing for an
+    even number and from that of a squared normal variable for an odd one.
+    """
+    if x <= 0:
+        return 1.0
+    half = x / 2.0
+    terms = (math.exp(a * math.log(half) - half - math.lgamma(a + 1.0)) for a in np.arange(df % 2 / 2.0, df / 2.0))
+    return math.fsum(terms) + (math.erfc(math.sqrt(half)) if df % 2 else 0.0)

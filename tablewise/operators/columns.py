@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import warnings
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,19 @@ def unpivot_array(df: DataFrame, key: str, array_col: str) -> DataFrame:
     )
 
 
+def without_matching(df: DataFrame, pattern: str) -> DataFrame:
+    """df without the columns in whose name the pattern is found, in any case of letters."""
+    return df.drop(*[c for c in df.columns if re.search(pattern, c, re.IGNORECASE)])
+
+
+def renamed_by(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """df with what the pattern finds in its column names replaced; an error if two columns would share a name."""
+    names = [re.sub(pattern, replacement, c) for c in df.columns]
+    if twice := sorted({n for n in names if names.count(n) > 1}):
+        raise ValueError(f"renaming gives several columns the name {', '.join(twice)}")
+    return df.toDF(*names)
+
+
 def skip_unknown(df: DataFrame, names: list[str]) -> list[str]:
     """The names that are columns of df, in order; the others are reported."""
     unknown = [n for n in names if n not in df.columns]

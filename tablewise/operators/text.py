@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.functions.numeric import round_half_even
 from tablewise.functions.text import adjacent_pairs, clean_label, words
+from tablewise.session import saved
 
 
 def tokenize(df: DataFrame, text: str, keep: list[str], out: str = "word") -> DataFrame:
@@ -103,6 +105,22 @@ def top_terms(counts: DataFrame, by: list[str], terms: list[str], n: int, min_co
     return ranked.filter(F.col("position") <= n).select(*by, "position", *terms, "n")
 
 
+def keywords(counts: DataFrame, by: str, term: str, n: int, min_count: int = 3) -> DataFrame:
+    """Per group, the n terms with the highest tf-idf (above 0) among those seen at least min_count times.
+
+    counts has each group's terms with their number n. Ties go by the term. A
+    term's number of groups is counted before it is joined, so that one found
+    in every group is spread over tasks.
+    """
+    groups = counts.groupBy(by).agg(F.sum("n").alias("_all"))
+    groups = saved(groups, "term_groups")
+    spread = saved(counts.groupBy(term).agg(F.count(F.lit(1)).alias("_groups")), "term_spread")
+    idf = F.ln(F.lit(float(groups.count())) / F.col("_groups"))
+    weighed = counts.where(F.col("n") >= min_count).join(spread, term).join(groups, by).withColumn("tf_idf", round_half_even(F.col("n") / F.col("_all") * idf, 12))
+    best = Window.partitionBy(by).orderBy(F.desc("tf_idf"), term)
+    return weighed.where("tf_idf > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(by, "rank", term, "n", "tf_idf")
+
+
 def top_n_with_ties(df: DataFrame, n: int, value: str, by: list[str], out: str = "rank") -> DataFrame:
     """Rows whose value is beaten by fewer than n rows of their group."""
     w = Window.partitionBy(*by).orderBy(F.col(value).desc())

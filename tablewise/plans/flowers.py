@@ -18,6 +18,7 @@ from tablewise.session import job_dir, materialize
 from tablewise.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
+PETALS = ["petal_length", "petal_width"]
 # Order in which centroids are compared to number the clusters.
 CLUSTER_ORDER = ["petal_length", "sepal_length", "sepal_width", "petal_width"]
 COSTS = [0.1, 0.5, 1.0, 2.0, 4.0]
@@ -28,10 +29,10 @@ def flowers(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "flowers")
 
 
-def _scaled(df: DataFrame, how: str) -> DataFrame:
-    stats = column_stats(df, MEASURES, with_median=False)
+def _scaled(df: DataFrame, how: str, cols: list[str] = MEASURES) -> DataFrame:
+    stats = column_stats(df, cols, with_median=False)
     fn = (lambda c: standardized(F.col(c), stats[c])) if how == "z" else (lambda c: min_max_scaled(F.col(c), stats[c]))
-    return df.select("flower_id", *[fn(c).alias(c) for c in MEASURES], "species")
+    return df.select("flower_id", *[fn(c).alias(c) for c in cols], "species")
 
 
 def flower_standardized(spark: SparkSession, base: str) -> DataFrame:
@@ -268,6 +269,22 @@ def flower_cluster_analysis(spark: SparkSession, base: str, seed: int = 42, out:
     return sil.join(top, "cluster").select("cluster", "n", "mean_width", (F.col("_top") / F.col("_n")).alias("top_species_share"))
 
 
+def flower_petal_clusters(spark: SparkSession, base: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Three clusters of flowers by their petals alone, with the silhouette width of every flower.
+
+    Writes under ``out`` the share of variance explained for 1 to 8 clusters
+    (``elbow``) and the clusters against the known species (``species_table``).
+    """
+    out = out or job_dir(spark, "flower_petal_clusters")
+    data = materialize(_scaled(flowers(spark, base).dropna(subset=PETALS), "z", PETALS))
+    curve = K.elbow_curve(data, "flower_id", PETALS, range(1, 9), 20, seed)
+    spark.createDataFrame(curve, "k int, withinss double, totss double, pct_explained double").write.mode("overwrite").parquet(f"{out}/elbow")
+    assign = materialize(K.kmeans(data, "flower_id", PETALS, 3, 20, seed).assignments)
+    _species_table(assign, data).write.mode("overwrite").parquet(f"{out}/species_table")
+    widths = K.silhouette(data.join(assign, "flower_id"), "flower_id", PETALS, "cluster")
+    return widths.select("flower_id", F.col("cluster").cast("int"), F.col("nearest").cast("int"), "width")
+
+
 # ---- the same results in DuckDB SQL over a view named flowers -------------
 
 _Z = ", ".join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import classifiers as C
@@ -15,7 +15,8 @@ from tablewise.operators.metrics import roc_auc
 from tablewise.operators.relational import stack_tables
 from tablewise.operators.sampling import split_by_ratio
 from tablewise.operators.stats import correlation_matrix, level_counts, null_profile, summarize_table
-from tablewise.session import job_dir, materialize
+from tablewise.operators.windows import positions
+from tablewise.session import job_dir, materialize, saved
 from tablewise.sources.tables import read_table
 
 CATEGORICAL = ["term", "home_ownership", "purpose", "addr_state", "verification_status"]
@@ -278,6 +279,24 @@ def loan_model_comparison(spark: SparkSession, base: str, seed: int = 42, out: s
     return spark.read.parquet(f"{out}/leaderboard")
 
 
+def loan_risk_bands(spark: SparkSession, base: str, seed: int = 42, bands: int = 10) -> DataFrame:
+    """Test loans in equally large bands by falling risk, with their bad rate and the share of all bad loans caught so far.
+
+    The risk is that of the model with the best AUC on the validation loans.
+    """
+    d = LoanDesign(spark, base, seed)
+    scored = saved(_best(list(train_families(d, seed).values())).score(d.test).select("loan_id", LABEL, F.col("p_bad").cast("double").alias("p_bad")), "scored_loans")
+    n = scored.count()
+    ranked = positions(scored.withColumn("less", -F.col("p_bad")), ["less", "loan_id"], out="nth")
+    # At most as many rows as bands from here on.
+    per_band = ranked.groupBy(F.floor((F.col("nth") - 1) * bands / F.lit(max(n, 1)) + 1).cast("int").alias("band")).agg(
+        F.count("*").alias("n"), F.sum(LABEL).cast("bigint").alias("n_bad"), F.avg("p_bad").alias("mean_probability")
+    )
+    so_far, all_bands = Window.orderBy("band"), Window.partitionBy()
+    caught = F.try_divide(F.sum("n_bad").over(so_far), F.sum("n_bad").over(all_bands))
+    return per_band.select("band", "n", "n_bad", (F.col("n_bad") / F.col("n")).alias("bad_rate"), "mean_probability", caught.alias("caught"))
+
+
 def score_loans(spark: SparkSession, out: str, family: str, raw: DataFrame) -> DataFrame:
     """loan_id and p_bad of loans, by a model that loan_model_comparison wrote under ``out``.
 

@@ -150,6 +150,12 @@ def review_text_statistics(spark: SparkSession, base: str, out: str | None = Non
     return stack_tables(parts).select("table", "polarity", "rows")
 
 
+def item_keywords(spark: SparkSession, base: str, n: int = 10, min_count: int = 3) -> DataFrame:
+    """The n words that set each item's reviews apart from those of other items, by tf-idf."""
+    counts = TX.word_frequencies(current_reviews(spark, base, ["asin", "review_text"]), "review_text", ["asin"], read_table(spark, base, "word_stems"), read_table(spark, base, "stop_words"))
+    return TX.keywords(saved(counts, "item_words"), "asin", "word", n, min_count)
+
+
 def item_page_urls(spark: SparkSession, base: str, prefix: str = "https://shop.example.com/dp/") -> DataFrame:
     return R.page_urls(read_table(spark, base, "reviews"), "asin", prefix)
 
@@ -189,6 +195,24 @@ WHERE word NOT IN (SELECT word FROM stop)
 GROUP BY polarity, word
 """
 
+ITEM_KEYWORDS_SQL = CURRENT_REVIEWS_CTE + """
+, counts AS (
+  SELECT c.asin, coalesce(s.stem, t.word) AS word, count(*) AS n
+  FROM toks t JOIN cur c USING (review_id) LEFT JOIN word_stems s ON s.word = t.word
+  WHERE coalesce(s.stem, t.word) NOT IN (SELECT word FROM stop)
+  GROUP BY 1, 2
+), weighed AS (
+  SELECT asin, word, n, n / sum(n) OVER (PARTITION BY asin)
+         * ln((SELECT count(DISTINCT asin) FROM counts) / count(*) OVER (PARTITION BY word)) AS w
+  FROM counts
+), ranked AS (
+  SELECT asin, word, n, round_even(w * 1e12, 0) / 1e12 AS tf_idf,
+         row_number() OVER (PARTITION BY asin ORDER BY round_even(w * 1e12, 0) DESC, word) AS rank
+  FROM weighed WHERE n >= 3 AND round_even(w * 1e12, 0) > 0
+)
+SELECT asin, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS n, tf_idf FROM ranked WHERE rank <= 10
+"""
+
 REVIEW_BIGRAM_COUNTS_SQL = CURRENT_REVIEWS_CTE + """
 , arr AS (
   SELECT polarity,

@@ -8,24 +8,28 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewise.functions.distributions import chi_square_tail
 from tablewise.functions.numeric import round_half_even
 from tablewise.operators import clustering as K
-from tablewise.operators.columns import skip_unknown
+from tablewise.operators.columns import renamed_by, skip_unknown, without_matching
 from tablewise.operators.features import column_ranges, dummy_columns, dummy_levels, min_max_scaled
 from tablewise.operators.recoding import date_from_parts, int_columns, recode_yes_no, yes_no_columns, yes_no_flag
 from tablewise.operators.stats import null_profile
 from tablewise.operators.text import top_n_with_ties
 from tablewise.operators.windows import days_since_first, positions
-from tablewise.session import job_dir, materialize
+from tablewise.session import job_dir, materialize, saved
 from tablewise.sources.tables import read_table
 
 CONDITIONS = ["CVDINFR4", "CVDCRHD4", "CVDSTRK3", "ASTHMA3", "CHCSCNCR", "CHCOCNCR", "CHCCOPD1", "HAVARTH3", "ADDEPEV2", "CHCKIDNY"]
 CATEGORICAL = ["_STATE", "MARITAL", "_RACEGR3", "MSCODE"]
 NOT_MODELLED = ["resp_id", "IYEAR", "IMONTH", "IDAY", "_RACEGR2", "EMPLOY1", "BPHIGH4", "TOLDHI2", "DIABETE3"]
 PROFILE = ["_AGE80", "GENHLTH", "PHYSHLTH", "MENTHLTH", "_BMI5CAT", "_INCOMG", "_EDUCAG", "_SMOKER3", "CHECKUP1"] + CONDITIONS
+# Columns without documentation, found by parts of their names.
+UNDOCUMENTED = "_RACEGR2|EMPLOY1|BPHIGH4|TOLDHI2"
+BEHAVIORS = ["EXERANY2", "AVEDRNK2", "DRNK3GE5", "_SMOKER3", "_BMI5CAT"]
 MAX_SPARSE_SHARE = 0.25
 N_COMPONENTS_WEIGHTED = 13
 N_SELECTED = 20
@@ -104,6 +108,66 @@ def survey_top_states(spark: SparkSession, base: str, n: int = 15) -> DataFrame:
     return top_n_with_ties(prev, n, "prevalence", ["condition"]).select("condition", "state", "prevalence", F.col("rank").cast("int"))
 
 
+def condition_answers(raw: DataFrame, by: list[str]) -> DataFrame:
+    """condition, the columns of by, n and yes: yes or no answers to each condition in each group, and the yes among them."""
+    counts = [count for c in CONDITIONS for count in (F.count_if(F.col(c).isin(1, 2)).alias(f"_n_{c}"), F.count_if(F.col(c) == 1).alias(f"_y_{c}"))]
+    rows = [F.struct(F.lit(c).alias("condition"), F.col(f"_n_{c}").alias("n"), F.col(f"_y_{c}").alias("yes")) for c in CONDITIONS]
+    return raw.groupBy(*by).agg(*counts).select(*by, F.explode(F.array(*rows)).alias("_r")).select("_r.condition", *by, "_r.n", "_r.yes")
+
+
+def survey_state_condition_test(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson's chi-square test, for each condition, of equal prevalence in all states.
+
+    One pass counts the answers of each state; only the tail probabilities of
+    the ten sums are worked out outside Spark.
+    """
+    answers, same = condition_answers(survey(spark, base), ["_STATE"]), Window.partitionBy("condition")
+    expected = answers.withColumn("share", F.try_divide(F.sum("yes").over(same), F.sum("n").over(same))).withColumn("expected", F.col("n") * F.col("share"))
+    off = (F.col("yes") - F.col("expected")) * (F.col("yes") - F.col("expected"))
+    cells = F.try_divide(off, F.col("expected")) + F.try_divide(off, F.col("n") - F.col("expected"))
+    sums = expected.groupBy("condition").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("n_states"), F.max("share").alias("share"), F.sum(cells).alias("chi_square"))
+    found, rows = {r["condition"]: r for r in sums.collect()}, []
+    for c in CONDITIONS:
+        n, n_states, share, chi_square = found[c][1:] if c in found else (0, 0, None, None)
+        if n_states > 1 and 0 < share < 1:
+            rows.append((c, n, n_states, chi_square, n_states - 1, round(chi_square_tail(chi_square, n_states - 1), 6)))
+        else:
+            rows.append((c, n, n_states, None, None, None))
+    return spark.createDataFrame(rows, "condition string, n_answered bigint, n_states bigint, chi_square double, df int, p_value double")
+
+
+def survey_behavior_condition_risk(spark: SparkSession, base: str) -> DataFrame:
+    """How many of those with a behavior have a condition, beside the number that their age alone predicts.
+
+    Answers are counted by behavior, level and age in one pass; all that
+    follows works on these few rows.
+    """
+    levels = F.explode(F.array(*[F.struct(F.lit(b).alias("behavior"), F.col(b).alias("level")) for b in BEHAVIORS])).alias("_b")
+    rows = survey(spark, base).select("_AGE80", *CONDITIONS, levels).select("*", "_b.behavior", "_b.level").where("level is not null")
+    answers = saved(condition_answers(rows, ["behavior", "level", "_AGE80"]).where("n > 0"), "behavior_answers")
+    same_age = Window.partitionBy("behavior", "condition", "_AGE80")
+    expected = answers.withColumn("expected", F.col("n") * F.sum("yes").over(same_age) / F.sum("n").over(same_age))
+    sums = expected.groupBy("behavior", "level", "condition").agg(F.sum("n").alias("n_answered"), F.sum("yes").alias("n_yes"), F.sum("expected").alias("expected"))
+    return sums.select("behavior", "level", "condition", "n_answered", "n_yes", (F.col("n_yes") / F.col("n_answered")).alias("prevalence"), "expected", F.try_divide("n_yes", "expected").alias("ratio"))
+
+
+def survey_analysis_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The survey as one wide table for analysis, written under ``out``.
+
+    It has interview dates instead of their parts and 1, 0 or null for yes/no
+    answers, lacks the undocumented columns, and needs no quotes in SQL.
+    """
+    out = out or job_dir(spark, "survey_analysis_table")
+    raw = survey(spark, base)
+    flags = {c: yes_no_flag(F.col(c)).cast("int") for c in _yes_no(raw)}
+    dated = days_since_first(raw.withColumn("_date", date_from_parts(F.col("IYEAR"), F.col("IMONTH"), F.col("IDAY"))), "_date", "days")
+    dated = dated.withColumns(flags | {"year": F.year("_date"), "month": F.month("_date")}).drop("_date", "IYEAR", "IMONTH", "IDAY", "DIABETE3")
+    table = renamed_by(without_matching(dated, UNDOCUMENTED), "^_", "")
+    first = ["resp_id", "year", "month", "days"]
+    table.select(*first, *[c for c in table.columns if c not in first]).write.mode("overwrite").parquet(f"{out}/survey")
+    return spark.read.parquet(f"{out}/survey")
+
+
 def complete_rows(rec: Recoded) -> DataFrame:
     return rec.table.dropna(how="any", subset=rec.model_columns)
 
@@ -279,3 +343,19 @@ SURVEY_TOP_STATES_SQL = (
     + SURVEY_STATE_PREVALENCE_SQL
     + ") WHERE prevalence IS NOT NULL) WHERE rk <= 15"
 )
+
+SURVEY_BEHAVIOR_CONDITION_RISK_SQL = (
+    "WITH answers AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{b}' AS behavior, {b} AS level, '{c}' AS condition, _AGE80 AS age, CAST({c} = 1 AS INTEGER) AS yes FROM survey WHERE {b} IS NOT NULL AND {c} IN (1, 2)"
+        for b in BEHAVIORS
+        for c in CONDITIONS
+    )
+    + """), by_age AS (
+  SELECT *, avg(yes) OVER (PARTITION BY behavior, condition, age) AS share FROM answers
+)
+SELECT behavior, CAST(level AS INTEGER) AS level, condition, CAST(count(*) AS BIGINT) AS n_answered, CAST(sum(yes) AS BIGINT) AS n_yes,
+       avg(yes) AS prevalence, sum(share) AS expected, CASE WHEN sum(share) > 0 THEN sum(yes) / sum(share) END AS ratio
+FROM by_age GROUP BY behavior, level, condition
+"""
+)

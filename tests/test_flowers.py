@@ -172,3 +172,21 @@ def test_cluster_analysis_writes_its_tables(spark, sf0001, tmp_path):
     P.flower_cluster_analysis(spark, sf0001, out=str(tmp_path)).collect()
     written = sorted(p.name for p in tmp_path.iterdir() if p.is_dir())
     assert written and all(spark.read.parquet(f"{tmp_path}/{name}").count() > 0 for name in written)
+
+
+def test_petal_clusters(spark, sf0001, tmp_path):
+    """A fixed point over the petals, numbered by them, with the widths of a plain calculation."""
+    got = P.flower_petal_clusters(spark, sf0001, out=str(tmp_path)).toPandas()
+    data = duck(sf0001).execute("SELECT flower_id, petal_length, petal_width FROM flowers").fetchdf().dropna().merge(got, on="flower_id")
+    assert len(data) == len(got)
+    x = data[P.PETALS].to_numpy()
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    own = data.cluster.to_numpy() - 1
+    centers = np.array([x[own == c].mean(axis=0) for c in range(3)])
+    apart = ((x[:, None] - centers) ** 2).sum(axis=2)
+    assert (apart[np.arange(len(x)), own] <= apart.min(axis=1) + 1e-9).all() and centers.tolist() == sorted(centers.tolist())
+    between = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    means = np.stack([between[:, own == c].sum(axis=1) / ((own == c).sum() - (own == c)) for c in range(3)], axis=1)
+    a, means[np.arange(len(x)), own] = means[np.arange(len(x)), own].copy(), np.inf
+    assert np.allclose(data.width, (means.min(axis=1) - a) / np.maximum(means.min(axis=1), a)) and (data.nearest == means.argmin(axis=1) + 1).all()
+    assert spark.read.parquet(f"{tmp_path}/elbow").count() == 8 and spark.read.parquet(f"{tmp_path}/species_table").count() >= 3

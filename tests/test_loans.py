@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,11 @@ def test_variable_importance_keeps_ties(spark, sf0001):
         assert r["rank"] == 1 + sum(v > r["importance"] for v in everything.values()) <= 15
     left_out = [v for name, v in everything.items() if name not in {r["variable"] for r in rows}]
     assert all(1 + sum(v > x for v in everything.values()) > 15 for x in left_out)
+
+
+def test_risk_bands_order_the_test_loans(spark, sf0001):
+    bands = P.loan_risk_bands(spark, sf0001).toPandas().sort_values("band")
+    split = P.loan_split(spark, sf0001).toPandas()
+    assert bands.band.tolist() == list(range(1, 11)) and bands.n.sum() == (split.side == "test").sum() and np.ptp(bands.n) <= 1
+    assert (bands.mean_probability.diff().dropna() <= 0).all() and bands.caught.iloc[-1] == 1
+    assert np.allclose(bands.caught, bands.n_bad.cumsum() / bands.n_bad.sum()) and np.allclose(bands.bad_rate, bands.n_bad / bands.n)

@@ -18,6 +18,7 @@ CASES = [
     (P.review_bigram_counts, P.REVIEW_BIGRAM_COUNTS_SQL),
     (P.review_word_polarity_share, P.REVIEW_WORD_POLARITY_SHARE_SQL),
     (P.review_top_words, P.REVIEW_TOP_WORDS_SQL),
+    (P.item_keywords, P.ITEM_KEYWORDS_SQL),
     (P.review_top_bigrams, P.REVIEW_TOP_BIGRAMS_SQL),
     (P.review_bigram_graph_edges, P.REVIEW_BIGRAM_GRAPH_EDGES_SQL),
     (P.review_bigram_graph_vertices, P.REVIEW_BIGRAM_GRAPH_VERTICES_SQL),

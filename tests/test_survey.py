@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from tablewise.functions.distributions import chi_square_tail
+from tablewise.operators.columns import renamed_by
 from tablewise.plans import survey as P
 
 from .conftest import assert_same, duck
@@ -14,6 +18,7 @@ CASES = [
     (P.survey_interview_dates, P.SURVEY_INTERVIEW_DATES_SQL),
     (P.survey_state_prevalence, P.SURVEY_STATE_PREVALENCE_SQL),
     (P.survey_top_states, P.SURVEY_TOP_STATES_SQL),
+    (P.survey_behavior_condition_risk, P.SURVEY_BEHAVIOR_CONDITION_RISK_SQL),
 ]
 
 
@@ -132,3 +137,55 @@ def test_segmentation_writes_a_fixed_point(spark, sf0001, tmp_path):
     centers = np.array([x[data.cluster == c].mean(axis=0) for c in sorted(data.cluster.unique())])
     apart = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     assert (apart[np.arange(len(x)), data.cluster.to_numpy() - 1] <= apart.min(axis=1) + 1e-9).all()
+
+
+def test_chi_square_tail():
+    """Against the area under the density, for odd and even degrees of freedom."""
+    for df in (1, 2, 3, 10, 51):
+        for x in (0.001, 1.0, df, 3.0 * df, 10.0 + 5.0 * df):
+            t = np.linspace(0, 1, 400_001)[1:] - 1 / 800_000
+            at = x + t / (1 - t)  # from x to infinity
+            density = np.exp((df / 2 - 1) * np.log(at / 2) - at / 2 - math.lgamma(df / 2)) / 2
+            assert chi_square_tail(x, df) == pytest.approx(float((density / (1 - t) ** 2).mean()), abs=2e-6)
+    assert chi_square_tail(0.0, 4) == 1.0
+
+
+def test_state_condition_test(spark, sf001):
+    raw = _frame(sf001)
+    got = {r.condition: r for r in P.survey_state_condition_test(spark, sf001).collect()}
+    assert set(got) == set(P.CONDITIONS)
+    for c, r in got.items():
+        known = raw[raw[c].isin([1, 2])]
+        table = pd.crosstab(known._STATE, known[c]).to_numpy()
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        chi_square = ((table - expected) ** 2 / expected).sum()
+        assert (r.n_answered, r.n_states, r.df) == (table.sum(), len(table), len(table) - 1)
+        assert r.chi_square == pytest.approx(chi_square) and r.p_value == round(chi_square_tail(chi_square, r.df), 6)
+
+
+def test_state_condition_test_without_contrast(spark, tmp_path):
+    """Made-up answers: one condition with equal answers only, the others from one state or none."""
+    rows = [(k, k % 2, 1, 1 if k % 2 else None) for k in range(6)]
+    table = spark.createDataFrame(rows, f"resp_id bigint, _STATE int, {P.CONDITIONS[0]} int, {P.CONDITIONS[1]} int")
+    table.selectExpr("*", *[f"cast(null as int) as {c}" for c in P.CONDITIONS[2:]]).write.parquet(str(tmp_path / "survey.parquet"))
+    got = {r.condition: tuple(r)[1:] for r in P.survey_state_condition_test(spark, str(tmp_path)).collect()}
+    assert got == {P.CONDITIONS[0]: (6, 2, None, None, None), P.CONDITIONS[1]: (3, 1, None, None, None)} | {c: (0, 0, None, None, None) for c in P.CONDITIONS[2:]}
+
+
+def test_analysis_table(spark, sf001, tmp_path):
+    raw = _frame(sf001)
+    got = P.survey_analysis_table(spark, sf001, str(tmp_path)).toPandas().sort_values("resp_id").reset_index(drop=True)
+    dates = P.survey_interview_dates(spark, sf001).toPandas().sort_values("resp_id").reset_index(drop=True)
+    assert (got.resp_id == raw.resp_id).all() and got.columns.tolist()[:5] == ["resp_id", "year", "month", "days", "STATE"]
+    gone = {"IYEAR", "IMONTH", "IDAY", "DIABETE3", "_RACEGR2", "EMPLOY1", "BPHIGH4", "TOLDHI2"}
+    assert set(got.columns) == {"year", "month", "days"} | {c.removeprefix("_") for c in raw.columns if c not in gone}
+    pd.testing.assert_series_equal(got.days, dates.days_since_first, check_names=False, check_dtype=False)
+    yes_no = {r.column_name for r in P.survey_yes_no_columns(spark, sf001).collect() if r.is_yes_no}
+    for c in raw.columns.difference(gone):
+        wanted = raw[c].map({1: 1, 2: 0}) if c in yes_no else raw[c]
+        pd.testing.assert_series_equal(got[c.removeprefix("_")].astype(float), wanted.astype(float), check_names=False)
+
+
+def test_two_columns_never_share_a_new_name(spark):
+    with pytest.raises(ValueError, match="A"):
+        renamed_by(spark.createDataFrame([(1, 2)], "_A int, A int"), "^_", "")
