@@ -8,11 +8,13 @@ the L2-loss linear SVM objective
     1/2 |w|^2 + C * sum_i max(0, 1 - y_i (w.x_i + b))^2
 
 (bias unpenalised) by the finite Newton method (Keerthi and DeCoste 2005).
-A grid of costs x folds x pairs is fitted together: one pass over the
-training rows per Newton step computes, in each task, the loss, gradient
-and Hessian partial sums of every model; a grouped aggregate adds the
-partials of each model (one row per task and model, never data rows) and
-solves its small Newton system; only weight vectors reach the driver.
+A grid of costs x folds x pairs is fitted together, with one pass over the
+training rows per Newton step. Rows lie in blocks of up to a million, and each
+block is held by as many tasks as the cluster has to spare for it, which share
+the models between them. A task adds up loss, gradient and Hessian of its
+models over its block; a grouped step adds these sums for each model and solves
+its small Newton system; only weight vectors reach the driver. So a pass sends
+one sum for each model and block, however many tasks there are.
 
 The radial kernel exp(-sigma d^2) is approximated by random Fourier
 features (Rahimi and Recht 2007): with w ~ N(0, 2 sigma I) and
@@ -31,6 +33,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows that one task passes over for its models.
+BLOCK_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class FeatureMap:
     """Identity (linear) or random Fourier features for one kernel width."""
@@ -71,16 +77,31 @@ class SvmModel:
     b: str
 
 
-def _partials(models: list[SvmModel], maps: list, weights: dict, cols: list[str], label: str):
-    """mapInPandas body: per task, loss/gradient/Hessian sums of every model."""
+def _dealt(data: DataFrame, cols: list[str], label: str, n_models: int) -> tuple[DataFrame, int]:
+    """Rows by block and share of the models, each pair in a task of its own; and the number of shares."""
+    rows = data.select(label, "fold", *[F.col(c).cast("double").alias(c) for c in cols])
+    blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
+    shares = min(n_models, math.ceil(data.sparkSession.sparkContext.defaultParallelism / blocks))
+    block = F.pmod(F.xxhash64(*cols), F.lit(blocks)).cast("int")
+    rows = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return rows.repartitionById(blocks * shares, F.col("share") * blocks + block), shares
+
+
+def _partials(models: list[SvmModel], shares: int, maps: list, weights: dict, cols: list[str], label: str):
+    """mapInPandas body: loss, gradient and Hessian sums of a task's share of the models.
+
+    A Hessian is symmetric, so its upper half is sent.
+    """
     def run(batches):
         acc = {}
         for pdf in batches:
+            if not len(pdf):
+                continue
             x = pdf[cols].to_numpy(dtype=float)
             lab = pdf[label].to_numpy()
             fold = pdf["fold"].to_numpy()
             feats = {}
-            for m in models:
+            for m in models[pdf["share"].iloc[0] :: shares]:
                 mask = (fold != m.fold) & ((lab == m.a) | (lab == m.b))
                 if not mask.any():
                     continue
@@ -105,8 +126,8 @@ def _partials(models: list[SvmModel], maps: list, weights: dict, cols: list[str]
                 {
                     "model_id": ids,
                     "obj": [acc[i][0] for i in ids],
-                    "g": [acc[i][1].tolist() for i in ids],
-                    "h": [acc[i][2].ravel().tolist() for i in ids],
+                    "g": [acc[i][1] for i in ids],
+                    "h": [acc[i][2][np.triu_indices(len(acc[i][1]))] for i in ids],
                 }
             )
 
@@ -119,8 +140,9 @@ def _newton_steps(weights: dict):
         mid = int(pdf["model_id"].iloc[0])
         w = weights[mid]
         d = len(w)
-        g = np.sum(np.stack(pdf["g"].map(np.asarray).to_list()), axis=0)
-        h = np.sum(np.stack(pdf["h"].map(np.asarray).to_list()), axis=0).reshape(d, d)
+        g, h = np.sum(np.stack(pdf["g"]), axis=0), np.zeros((d, d))
+        h[np.triu_indices(d)] = np.sum(np.stack(pdf["h"]), axis=0)
+        h += np.triu(h, 1).T
         reg = np.ones(d)
         reg[-1] = 0.0
         obj = float(pdf["obj"].sum()) + 0.5 * float((reg * w * w).sum())
@@ -138,7 +160,8 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     A model is done when its step or its gain vanishes. Every other step
     lowers its objective, so the passes end by themselves.
     """
-    rows = data.select(label, "fold", *[F.col(c).cast("double").alias(c) for c in cols]).cache()
+    rows, shares = _dealt(data, cols, label, len(models))
+    rows = rows.cache()
     params = [m.params(len(cols)) for m in maps]
     dims = {m.model_id: maps[m.setting].dim(len(cols)) + 1 for m in models}
     weights = {mid: np.zeros(d) for mid, d in dims.items()}
@@ -148,7 +171,7 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     active = set(dims)
     while active:
         todo = [m for m in models if m.model_id in active]
-        part = rows.mapInPandas(_partials(todo, params, weights, cols, label), "model_id int, obj double, g array<double>, h array<double>")
+        part = rows.mapInPandas(_partials(todo, shares, params, weights, cols, label), "model_id int, obj double, g array<double>, h array<double>")
         steps = part.groupBy("model_id").applyInPandas(_newton_steps(weights), "model_id int, obj double, step array<double>").collect()
         seen = set()
         for r in steps:
