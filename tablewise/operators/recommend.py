@@ -132,10 +132,9 @@ def top_unseen(model: RatingModel, reviewed: DataFrame, k: int = 10) -> DataFram
                 full = size.index[size == k]
                 last[full] = best.groupby("at")["score"].min()[full]
                 reach = bounds["usual"].to_numpy() + length[:, None] * bounds["norm"].to_numpy() + 1e-9 >= last[:, None]
-                best["more"] = None
+                yield best.drop(columns="at").assign(more=None)
                 more = [np.flatnonzero(r[1:]) + 1 for r in reach]
-                rest = pd.DataFrame({"reviewer": part["reviewer"], "item": None, "score": None, "usual": None, "more": more})
-                yield pd.concat([best.drop(columns="at"), rest[[len(m) > 0 for m in more]]])
+                yield pd.DataFrame({"reviewer": part["reviewer"], "item": None, "score": 0.0, "usual": 0.0, "more": more})[[len(m) > 0 for m in more]]
 
     begun = saved(asked.mapInPandas(first_block, f"{found_schema}, more array<bigint>"), "first_recommendations")
     best = begun.where("item is not null").drop("more")

@@ -118,6 +118,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, time of the last change and size of a file, or of each file in a folder."""
+    fs, p = _fs(spark, path)
+    return [(s.getPath().getName(), s.getModificationTime(), s.getLen()) for s in fs.listStatus(p) if s.isFile()]
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewise.plans import products, reviews, snapshots, streams
 from tablewise.sources.pages import parse_page
-from tablewise.streaming.current_reviews import read_current, read_item_stats, run_review_stream
+from tablewise.streaming.current_reviews import covering_runs, merged_runs, read_current, read_item_stats, run_review_stream
 
 from .conftest import assert_same, duck, rows_of_spark
 
@@ -105,4 +107,25 @@ def test_stream_goes_on_with_new_files_of_a_folder(spark):
     deliver([(1, "x", 2.0, 20), (3, "y", 4.0, 5), (3, "y", 1.0, 10), (2, "z", 3.0, 30)])
     assert {r["asin"]: tuple(r)[1:] for r in streams.review_item_rating_stream(spark, base, root).collect()} == {"x": (1, 1, 2.0), "y": (1, 1, 1.0), "z": (1, 1, 3.0)}
     assert sorted((r["review_id"], r["overall"]) for r in streams.review_current_stream(spark, base, root).collect()) == [(1, 2.0), (2, 3.0), (3, 1.0)]
-    assert len([n for n in os.listdir(os.path.join(root, "reviews")) if n.startswith("batch=")]) == 2
+    assert sorted(os.listdir(os.path.join(root, "reviews"))) == ["run=0", "run=1"]
+    first = min(Path(base, "reviews.parquet").glob("*.parquet"))
+    first.write_bytes(first.read_bytes() + b"x")
+    with pytest.raises(ValueError, match=f"{first.name} has changed"):
+        streams.review_current_stream(spark, base, root)
+
+
+def test_runs_cover_all_batches():
+    """The runs read before a batch cover every earlier batch once, and there are few of them."""
+    covers = {}
+    for batch in range(300):
+        before = covering_runs(batch)
+        assert sorted(b for run in before for b in covers[run]) == list(range(batch)) and len(before) <= batch.bit_length()
+        covers[batch] = [batch, *(b for run in merged_runs(batch) for b in covers[run])]
+
+
+def test_stream_of_a_replaced_table(spark, sf0001, sf001):
+    """A table that is written anew gives its new rows."""
+    base = tempfile.mkdtemp(prefix="tablewise-stream-src-")
+    for folder in (sf001, sf0001):
+        shutil.copyfile(os.path.join(folder, "reviews.parquet"), os.path.join(base, "reviews.parquet"))
+        assert rows_of_spark(streams.review_current_stream(spark, base)) == rows_of_spark(reviews.review_current_table(spark, folder))
