@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tablewise.session import saved
 
-# The models see these characters: lower-case letters, one 0 for any number,
-# common marks, ~ for anything else and ^ for the start. With 40 of them there
-# are at most 40 ** ORDER grams, whatever the input.
-ALPHABET_SIZE = 40
-ORDER = 3
+# Characters of a gram: one, and the context before it.
+ORDER = 7
+# Stands before the first character of a URL.
+START = "\x02"
 SMOOTHING = 4.0
 HELD_OUT = 5
 BINS_PER_UNIT = 100
@@ -46,39 +45,45 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def grams(url: Column) -> Column:
     """Each character of the URL with the characters before it, ORDER in all."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(url), "[0-9]+", "0"), r"[^a-z0./:?=&_#%+-]", "~")
-    text = F.concat(F.lit("^" * (ORDER - 1)), plain)
-    return F.transform(F.sequence(F.lit(1), F.length(text) - (ORDER - 1)), lambda i: F.substring(text, i, F.lit(ORDER)))
+    characters = F.split(F.concat(F.lit(START * (ORDER - 1)), url), "")
+    # Shifted copies side by side: looking characters up one by one would split the URL again for each.
+    shifted = F.arrays_zip(*[F.slice(characters, at + 1, F.char_length(url)).alias(f"c{at}") for at in range(ORDER)])
+    return F.transform(shifted, lambda row: F.concat(*[row[f"c{at}"] for at in range(ORDER)]))
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
     """gram and score, the difference of the last character's log-likelihoods.
 
-    counts has gram and how often allowed and blocked URLs hold it; grams with
-    no count get the score that their shorter endings have. Each order is
-    smoothed towards the next lower one.
+    counts has gram and how often allowed and blocked URLs hold it. The chance
+    of a character after a context is drawn towards that after the context's
+    shorter ending, from one character up to whole grams, and more so where the
+    context is rare; one that no URL holds leaves the shorter ending's chance.
+    No key of a window or join has more rows than there are characters.
     """
-    rows = counts
-    chance = {"allowed": F.lit(1.0 / ALPHABET_SIZE), "blocked": F.lit(1.0 / ALPHABET_SIZE)}
-    for order in range(1, ORDER + 1):
-        first = ORDER - order + 1
-        ending = Window.partitionBy(F.substring("gram", first, order))
-        context = Window.partitionBy(F.substring("gram", first, order - 1))
-        for name in chance:
-            smoothed = (F.sum(name).over(ending) + SMOOTHING * chance[name]) / (F.sum(name).over(context) + SMOOTHING)
-            rows = rows.withColumn(f"{name}_{order}", smoothed)
-            chance[name] = F.col(f"{name}_{order}")
-    return rows.select("gram", (F.log(chance["allowed"]) - F.log(chance["blocked"])).alias("score"))
+    shorter = None
+    for size in range(1, ORDER + 1):
+        sums = counts.groupBy(F.substring("gram", ORDER - size + 1, size).alias("gram")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+        if shorter is None:
+            every = F.count("*").over(Window.partitionBy())
+            sums = sums.withColumns({"allowed_less": 1 / every, "blocked_less": 1 / every})
+        else:
+            sums = sums.withColumn("ending", F.substring("gram", 2, size - 1)).join(shorter, "ending")
+        same = Window.partitionBy(F.substring("gram", 1, size - 1))
+        chance = {name: (F.col(name) + SMOOTHING * F.col(f"{name}_less")) / (F.sum(name).over(same) + SMOOTHING) for name in ("allowed", "blocked")}
+        shorter = sums.select(F.col("gram").alias("ending"), *[c.alias(f"{name}_less") for name, c in chance.items()])
+    return shorter.select(F.col("ending").alias("gram"), (F.log("allowed_less") - F.log("blocked_less")).alias("score"))
 
 
 def url_scores(urls: DataFrame) -> DataFrame:
-    """url and score of each row of urls, which has distinct url and verdict (null where no rule fits)."""
+    """id and score of each row of urls, which has id, distinct url and verdict (null where no rule fits).
+
+    The table of grams grows with the URLs, so it is joined like any other.
+    """
     train = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) > 0
-    rows = urls.where("url <> ''").select("url", F.when(train, F.col("verdict")).alias("verdict"), F.explode(grams(F.col("url"))).alias("gram"))
+    rows = urls.where("url <> ''").select("id", F.when(train, F.col("verdict")).alias("verdict"), F.explode(grams(F.col("url"))).alias("gram"))
     counts = rows.groupBy("gram").agg(F.count_if(F.col("verdict") == "allow").alias("allowed"), F.count_if(F.col("verdict") == "block").alias("blocked"))
-    # At most 40 ** ORDER = 64,000 rows.
-    scores = F.broadcast(saved(gram_scores(counts), "url_grams"))
-    return rows.join(scores, "gram").groupBy("url").agg(F.avg("score").alias("score"))
+    scores = saved(gram_scores(saved(counts, "url_grams")), "url_grams")
+    return rows.select("id", "gram").join(scores, "gram").groupBy("id").agg(F.avg("score").alias("score"))
 
 
 def calibrated_cut(scored: DataFrame) -> float | None:
@@ -108,8 +113,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url") -
     host, path = host_and_path(F.col("url"))
     urls = pages.select(F.col(url_col).alias("url")).where("url is not null").distinct()
     urls = urls.withColumns({"host": host, "path": path}).withColumn("hit", longest_rule(F.col("host"), F.col("path"), rules))
-    urls = saved(urls.select("url", "host", "path", "hit.rule", "hit.verdict"), "url_rules")
-    scored = saved(urls.join(url_scores(urls.select("url", "verdict")), "url", "left"), "url_scores")
+    urls = saved(urls.select(F.monotonically_increasing_id().alias("id"), "url", "host", "path", "hit.rule", "hit.verdict"), "url_rules")
+    scored = saved(urls.join(url_scores(urls), "id", "left"), "url_scores")
     cut = calibrated_cut(scored)
     model = F.when(F.col("score") < F.lit(cut), "block").otherwise("allow")
     added = scored.select(F.col("url").alias("of_url"), "host", "path", "rule", "score", F.coalesce("verdict", model).alias("verdict"))

@@ -6,6 +6,8 @@ import base64
 import hashlib
 import math
 import time
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -106,6 +108,35 @@ def test_url_rules(spark):
     assert url_filter.judged_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_scores_equal_a_plain_markov_model(spark):
+    """Made-up addresses with capitals, accents, signs beyond 16 bits and one that is very long."""
+    rng = np.random.default_rng(3)
+    urls = ["".join(rng.choice(list("abcAÉ😀/.%7"), rng.integers(1, 30))) for _ in range(200)] + ["ab/" * 20_000]
+    rows = [(k, u, [None, "allow", "block"][rng.integers(3)]) for k, u in enumerate(dict.fromkeys(urls))]
+    table = spark.createDataFrame(rows, "id bigint, url string, verdict string")
+    held_out = {r.id for r in table.where(F.pmod(F.xxhash64("url"), F.lit(url_filter.HELD_OUT)) == 0).collect()}
+    counts, signs = {"allow": Counter(), "block": Counter()}, {c for _, u, _ in rows for c in u}
+    pad = url_filter.START * (url_filter.ORDER - 1)
+    for k, url, verdict in rows:
+        if verdict and k not in held_out:
+            text = pad + url
+            for at in range(len(pad), len(text)):
+                for size in range(url_filter.ORDER):
+                    counts[verdict][text[at - size : at], text[at]] += 1
+                    counts[verdict][text[at - size : at]] += 1
+
+    def chance(verdict: str, context: str, sign: str) -> float:
+        less = chance(verdict, context[1:], sign) if context else 1 / len(signs)
+        return (counts[verdict][context, sign] + url_filter.SMOOTHING * less) / (counts[verdict][context] + url_filter.SMOOTHING)
+
+    known = lru_cache(None)(lambda context, sign: math.log(chance("allow", context, sign) / chance("block", context, sign)))
+    got = {r.id: r.score for r in url_filter.url_scores(table).collect()}
+    assert len(got) == len(rows)
+    for k, url, _ in rows:
+        text = pad + url
+        assert got[k] == pytest.approx(np.mean([known(text[at - len(pad) : at], text[at]) for at in range(len(pad), len(text))]), abs=1e-9)
+
+
 def test_character_models_judge_unseen_urls(spark):
     """Made-up addresses: spam words are blocked under one top-level domain, so they are under another."""
     good, bad = ["garden", "school", "history", "museum"], ["xxcasino", "xxpills", "xxloans", "xxbets"]
