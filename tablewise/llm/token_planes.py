@@ -117,11 +117,13 @@ class WordIds(dict):
 
     A word is encoded once. Full stops and commas after a letter or digit are
     tokens of their own to such a tokenizer, and capitals are small letters, so
-    words that differ only in these share an encoding.
+    words that differ only in these share an encoding. Plain a-z is what its
+    model gets to see anyway, so such words go there at once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > 900_000:
@@ -133,7 +135,9 @@ class WordIds(dict):
         elif text.isalpha() and text.lower() != text and "Σ" not in text:  # its small letter depends on its place
             ids = self[text.lower().encode()]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            plain = text.isascii() and text.isalpha()
+            found = [token.id for token in self.model.tokenize(text)] if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 

@@ -73,21 +73,29 @@ def _deals(documents: list[np.ndarray], length: int, groups: int) -> np.ndarray:
     return (np.concatenate([np.zeros(0, np.uint64), *deals]) % np.uint64(groups)).astype(np.int64)
 
 
-def _divisions(docs: DataFrame, length: int, groups: int) -> np.ndarray:
-    """Into how many parts each group goes, so that none has many more than GROUP_WINDOWS windows."""
+def _large_groups(docs: DataFrame, length: int, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups with more than GROUP_WINDOWS windows, and into how many parts each goes."""
     schema = T.StructType.fromDDL("group int, n bigint")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, sizes = WordHashes(), np.zeros(groups, np.int64)
+        cache = WordHashes()
         for batch in parts(batches, 2_500_000):
-            np.add.at(sizes, _deals([cache.of(text_bytes(text).split()) for text in batch.column("text")], length, groups), 1)
-        found = np.flatnonzero(sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(sizes[found])], schema=arrow_schema(schema))
+            found, sizes = np.unique(_deals([cache.of(text_bytes(text).split()) for text in batch.column("text")], length, groups), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(sizes)], schema=arrow_schema(schema))
 
-    divisions = np.ones(groups, np.int64)
-    for group, n in docs.select("text").mapInArrow(count, schema).groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") > GROUP_WINDOWS).collect():
-        divisions[group] = -(-n // GROUP_WINDOWS)
-    return divisions
+    sizes = docs.select("text").mapInArrow(count, schema).groupBy("group").agg(F.sum("n").alias("n"))
+    large = sizes.where(F.col("n") > GROUP_WINDOWS).orderBy("group").collect()
+    return np.array([r["group"] for r in large], np.int64), np.array([-(-r["n"] // GROUP_WINDOWS) for r in large], np.uint64)
+
+
+def _parts_of(hashes: np.ndarray, to: np.ndarray, large: np.ndarray, divisions: np.ndarray) -> np.ndarray:
+    """The part of its group that each hash goes to; 0 in groups that aren't divided."""
+    found = np.zeros(len(to), np.int64)
+    if len(large):
+        at = np.minimum(np.searchsorted(large, to), len(large) - 1)
+        here = np.flatnonzero(large[at] == to)
+        found[here] = mix(hashes[here]) % divisions[at[here]]
+    return found
 
 
 def dealt_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -101,9 +109,8 @@ def dealt_windows(docs: DataFrame, length: int) -> DataFrame:
     docs = docs.where("id is not null")
     text_size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(text_size // GROUP_BYTES) + 1
-    divisions = _divisions(docs, length, groups)
-    firsts = np.concatenate(([0], np.cumsum(divisions)))
-    schema = T.StructType.fromDDL("group int, hashes array<bigint>, ids array<bigint>, counts array<int>")
+    large, divisions = _large_groups(docs, length, groups)
+    schema = T.StructType.fromDDL("group int, part int, hashes array<bigint>, ids array<bigint>, counts array<int>")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, out = WordHashes(), arrow_schema(schema)
@@ -120,15 +127,16 @@ def dealt_windows(docs: DataFrame, length: int) -> DataFrame:
             if len(later):
                 # By a document, which no other batch has: many batches repeat the same windows.
                 even = mix(owners[later[:1]].astype(np.uint64))[0]
-                rows.append((-1 - int(even % np.uint64(groups)), *_by_owner(hashes[later], owners[later])))
+                rows.append((-1 - int(even % np.uint64(groups)), 0, *_by_owner(hashes[later], owners[later])))
             hashes, owners, to = hashes[distinct], first, deals[distinct]
-            to = firsts[to] + (hashes // np.uint64(groups) % divisions[to].astype(np.uint64)).astype(np.int64)
-            order = np.argsort(to, kind="stable")
-            bounds = np.searchsorted(to[order], np.arange(firsts[-1] + 1))
-            for group in np.flatnonzero(np.diff(bounds)):
-                here = order[bounds[group] : bounds[group + 1]]
-                rows.append((int(group), *_by_owner(hashes[here], owners[here])))
-            columns = [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k].view(np.int64) if k == 1 else r[k] for r in rows], out.types[k]) for k in (1, 2, 3))]
+            part = _parts_of(hashes, to, large, divisions)
+            order = np.lexsort((part, to))
+            to, part = to[order], part[order]
+            starts = np.flatnonzero(np.concatenate(([True], (to[1:] != to[:-1]) | (part[1:] != part[:-1]))))
+            for start, end in zip(starts, np.append(starts[1:], len(to))):
+                here = order[start:end]
+                rows.append((int(to[start]), int(part[start]), *_by_owner(hashes[here], owners[here])))
+            columns = [pa.array([r[k].view(np.int64) if k == 2 else r[k] for r in rows], out.types[k]) for k in range(5)]
             yield pa.RecordBatch.from_arrays(columns, schema=out)
 
     return docs.mapInArrow(send, schema)
@@ -151,7 +159,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
         return pa.Table.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))).cast(arrow_schema(found).types[1])], schema=arrow_schema(found))
 
-    return dealt_windows(docs, length).groupBy("group").applyInArrow(judge, found)
+    return dealt_windows(docs, length).groupBy("group", "part").applyInArrow(judge, found)
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:

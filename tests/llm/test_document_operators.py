@@ -171,8 +171,8 @@ def test_windows_of_a_passage_with_many_surroundings(spark, monkeypatch):
     rows = sharing_a_passage(300, 9) + [(1000 + k, t) for k, t in sharing_a_passage(300, 60)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(40)
     dealt = window_dedup.dealt_windows(docs.withColumnRenamed("doc_id", "id"), 50)
-    sizes = {r.group: r.n for r in dealt.groupBy("group").agg(F.sum(F.size("hashes")).alias("n")).collect()}
-    assert max(n for group, n in sizes.items() if group >= 0) < 2 * 1500
+    sizes = {(r.group, r.part): r.n for r in dealt.groupBy("group", "part").agg(F.sum(F.size("hashes")).alias("n")).collect()}
+    assert max(n for (group, _), n in sizes.items() if group >= 0) < 2 * 1500
     assert sum(group < 0 for group in sizes) > 5
     got = {r.doc_id: r for r in window_dedup.without_repeated_windows(docs, 50, keep_layout=False).collect()}
     for doc_id, n, gone, kept in earlier_windows_removed(rows, 50):
