@@ -173,7 +173,7 @@ def test_windows_of_a_passage_with_many_surroundings(spark, monkeypatch):
     dealt = window_dedup.dealt_windows(docs.withColumnRenamed("doc_id", "id"), 50)
     sizes = {(r.group, r.part): r.n for r in dealt.groupBy("group", "part").agg(F.sum(F.size("hashes")).alias("n")).collect()}
     assert max(n for (group, _), n in sizes.items() if group >= 0) < 2 * 1500
-    assert sum(group < 0 for group in sizes) > 5
+    assert sum(group < 0 for group, _ in sizes) > 5
     got = {r.doc_id: r for r in window_dedup.without_repeated_windows(docs, 50, keep_layout=False).collect()}
     for doc_id, n, gone, kept in earlier_windows_removed(rows, 50):
         assert (got[doc_id].n_words, got[doc_id].n_removed, got[doc_id].text) == (n, gone, " ".join(kept))
