@@ -28,6 +28,8 @@ from tablewise.session import saved
 
 MARK = b"TWPLANE1"
 BLOCK = 65_536
+# Signs that end words; none of them is part of a special token or of an ending such as 's.
+SIGNS = ".,;:!?#*$%&"
 
 
 def to_planes(ids: np.ndarray, by: str) -> list[bytes]:
@@ -115,8 +117,8 @@ def _tokenizer(path: str):
 class WordIds(dict):
     """Ids of each word seen, for tokenizers that split at white space and ignore case.
 
-    A word is encoded once. Full stops and commas after a letter or digit are
-    tokens of their own to such a tokenizer, and capitals are small letters, so
+    A word is encoded once. Full stops and other SIGNS after a letter or digit
+    are tokens of their own to such a tokenizer, and capitals are small letters, so
     words that differ only in these share an encoding. Plain a-z is what its
     model gets to see anyway, so such words go there at once.
     """
@@ -129,7 +131,7 @@ class WordIds(dict):
         if len(self) > 900_000:
             self.clear()
         text = word.decode()
-        core = text.rstrip(".,")
+        core = text.rstrip(SIGNS)
         if core != text and core.lower()[-1:].isalnum():  # a small letter can end in a mark, which joins the full stop
             ids = self[core.encode()] + self[text[len(core) :].encode()]
         elif text.isalpha() and text.lower() != text and "Σ" not in text:  # its small letter depends on its place

@@ -130,7 +130,7 @@ def dealt_windows(docs: DataFrame, length: int) -> DataFrame:
                 rows.append((-1 - int(even % np.uint64(groups)), 0, *_by_owner(hashes[later], owners[later])))
             hashes, owners, to = hashes[distinct], first, deals[distinct]
             part = _parts_of(hashes, to, large, divisions)
-            order = np.lexsort((part, to))
+            order = np.lexsort((part, to)) if part.any() else np.argsort(to, kind="stable")
             to, part = to[order], part[order]
             starts = np.flatnonzero(np.concatenate(([True], (to[1:] != to[:-1]) | (part[1:] != part[:-1]))))
             for start, end in zip(starts, np.append(starts[1:], len(to))):

@@ -289,7 +289,7 @@ def test_random_strings_get_the_ids_of_the_library():
 
     name, rng = path("word_bpe_49k.json"), np.random.default_rng(8)
     known, library = token_planes.WordIds(name), Tokenizer.from_file(name)
-    signs = np.array(list("aZéİıßẞŉǰΐΣσςAǅﬁͅ\u0307\u0301½٣中.,.,'!- "))
+    signs = np.array(list("aZéİıßẞŉǰΐΣσςAǅﬁͅ\u0307\u0301½٣中.,.,#*$%&'!- "))
     texts = ["İ.", "xİ,", "ΑΣ.", *("".join(rng.choice(signs, rng.integers(1, 12))) for _ in range(20_000))]
     whole = library.encode_batch(texts, add_special_tokens=False)
     assert [t for t, ids in zip(texts, whole) if b"".join(map(known.__getitem__, t.encode().split())) != np.array(ids.ids, "<u4").tobytes()] == []
