@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.numeric import round_half_even
 from tablewise.operators import ratings as RT
 from tablewise.operators.regression import PolyFit, fit_poly
+from tablewise.operators.reviews import rating_stats
 from tablewise.operators.sentiment import document_sentiment, pair_sentiment
 from tablewise.operators.stats import correlation_matrix
 from tablewise.plans.reviews import CURRENT_REVIEWS_CTE, current_reviews
@@ -94,6 +95,25 @@ def adjusted_rating(spark: SparkSession, base: str) -> DataFrame:
     return RT.adjust_rating(fitted).select("review_id", "fit", "item_weight", "user_weight", "y2", "rounded", "residual")
 
 
+def unrated_review_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The expected star rating of every current review without one, from its text and what is usual for its item and reviewer.
+
+    Means that don't exist, as no review of the item or reviewer has a rating, are left out.
+    """
+    rows = materialize(features(spark, base))
+    fit = fit_poly(rows, "score", "overall", 3)
+    current = current_reviews(spark, base, SENTIMENT_COLUMNS)
+    found = document_sentiment(current.where("overall is null"), read_table(spark, base, "lexicon"))
+    found = found.withColumn("fit", F.lit(None).cast("double") if fit is None else fit.predict(F.col("score")))
+    predicted = F.col("fit")
+    for key, tiers, top in (("asin", RT.ITEM_TIERS, RT.ITEM_TOP_WEIGHT), ("reviewer_id", RT.USER_TIERS, RT.USER_TOP_WEIGHT)):
+        usual = rating_stats(current, key).select(key, F.struct("n_reviews", "mean_rating").alias(f"_{key}"))
+        found = found.join(usual, key, "left")
+        off = RT.tier_weight(F.col(f"_{key}.n_reviews"), tiers, top) * (F.col("fit") - F.col(f"_{key}.mean_rating"))
+        predicted = predicted + F.coalesce(off, F.lit(0.0))
+    return found.where("fit is not null").select("review_id", "asin", "reviewer_id", "score", "fit", predicted.alias("predicted"))
+
+
 def rating_error(spark: SparkSession, base: str) -> DataFrame:
     return RT.rating_error(adjusted_rating(spark, base))
 

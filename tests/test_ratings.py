@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from tablewise.functions.distributions import student_t_quantile
+from tablewise.operators import ratings as RT
 from tablewise.plans import ratings as P
+from tablewise.plans.reviews import CURRENT_REVIEWS_CTE
 
 from .conftest import assert_same, duck
 
@@ -77,3 +79,24 @@ def test_rating_prediction_sides(spark, sf001):
     assert sum(r.n_rows for r in res.values()) == feats
     if "test" in res and res["test"].mae is not None:
         assert res["test"].mae ** 2 <= res["test"].mse + 1e-12
+
+
+def test_unrated_reviews_get_a_rating(spark, sf001):
+    """Against the fitted curve at the same score and means taken with SQL."""
+    got = P.unrated_review_predictions(spark, sf001).toPandas()
+    con = duck(sf001)
+    current = con.execute(CURRENT_REVIEWS_CTE + "SELECT review_id, asin, reviewer_id, overall FROM cur").fetchdf()
+    assert sorted(got.review_id) == sorted(current[current.overall.isna()].review_id)
+    curve = {round(r.score, 9): r.fit for r in P.poly_rating_fit(spark, sf001).collect()}
+    items, users = (current.groupby(key).overall.agg(["size", "mean"]) for key in ("asin", "reviewer_id"))
+    weigh = lambda n, tiers, top: next((w for bound, w in tiers if n <= bound), top)
+    checked = 0
+    for r in got.itertuples():
+        if round(r.score, 9) in curve:
+            assert math.isclose(r.fit, curve[round(r.score, 9)], rel_tol=1e-9)
+            checked += 1
+        wanted = r.fit
+        for (n, mean), tiers, top in ((items.loc[r.asin], RT.ITEM_TIERS, RT.ITEM_TOP_WEIGHT), (users.loc[r.reviewer_id], RT.USER_TIERS, RT.USER_TOP_WEIGHT)):
+            wanted += 0 if math.isnan(mean) else weigh(n, tiers, top) * (r.fit - mean)
+        assert math.isclose(r.predicted, wanted, rel_tol=1e-9)
+    assert checked
