@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import reviews as R
 from tablewise.operators import text as TX
+from tablewise.operators.overlap import most_alike
 from tablewise.operators.relational import enrich_left, keep_keys, stack_tables
 from tablewise.operators.sampling import sample_n
 from tablewise.session import job_dir, materialize, saved
@@ -156,6 +157,14 @@ def item_keywords(spark: SparkSession, base: str, n: int = 10, min_count: int =
     return TX.keywords(saved(counts, "item_words"), "asin", "word", n, min_count)
 
 
+def item_related_items(spark: SparkSession, base: str, n: int = 10, min_count: int = 20) -> DataFrame:
+    """The n frequent items whose reviewers overlap most with those of each frequent item."""
+    reviewed = saved(current_reviews(spark, base, ["asin", "reviewer_id"]).select("asin", "reviewer_id"), "reviewed_items")
+    kept = keep_keys(reviewed, R.frequent_keys(reviewed, "asin", min_count), "asin")
+    found = most_alike(kept.select(F.col("asin").alias("item"), F.col("reviewer_id").alias("member")), n)
+    return found.withColumnsRenamed({"item": "asin", "related": "related_asin"})
+
+
 def item_page_urls(spark: SparkSession, base: str, prefix: str = "https://shop.example.com/dp/") -> DataFrame:
     return R.page_urls(read_table(spark, base, "reviews"), "asin", prefix)
 
@@ -213,6 +222,23 @@ ITEM_KEYWORDS_SQL = CURRENT_REVIEWS_CTE + """
 SELECT asin, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS n, tf_idf FROM ranked WHERE rank <= 10
 """
 
+ITEM_RELATED_ITEMS_SQL = CURRENT_REVIEWS_CTE + """
+, freq AS (SELECT asin FROM cur GROUP BY asin HAVING count(*) >= 20),
+readers AS (SELECT DISTINCT asin, reviewer_id FROM cur JOIN freq USING (asin) WHERE reviewer_id IS NOT NULL),
+sizes AS (SELECT asin, count(*) AS size FROM readers GROUP BY asin),
+pairs AS (
+  SELECT a.asin, b.asin AS related_asin, count(*) AS n_shared
+  FROM readers a JOIN readers b ON a.reviewer_id = b.reviewer_id AND a.asin <> b.asin
+  GROUP BY 1, 2
+), alike AS (
+  SELECT p.*, n_shared / (s.size + r.size - n_shared) AS similarity
+  FROM pairs p JOIN sizes s USING (asin) JOIN sizes r ON r.asin = p.related_asin
+)
+SELECT asin, CAST(rank AS INTEGER) AS rank, related_asin, CAST(n_shared AS BIGINT) AS n_shared, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY similarity DESC, related_asin) AS rank FROM alike)
+WHERE rank <= 10
+"""
+
 REVIEW_BIGRAM_COUNTS_SQL = CURRENT_REVIEWS_CTE + """
 , arr AS (
   SELECT polarity,

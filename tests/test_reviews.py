@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tablewise.operators import overlap
 from tablewise.operators.reviews import latest_versions
 from tablewise.operators.sampling import sample_n
 from tablewise.plans import reviews as P
@@ -28,6 +29,7 @@ CASES = [
     (P.frequent_item_reviewer_stats, P.FREQUENT_ITEM_REVIEWER_STATS_SQL),
     (P.item_review_histogram, P.ITEM_REVIEW_HISTOGRAM_SQL),
     (P.item_catalog_ratings, P.ITEM_CATALOG_RATINGS_SQL),
+    (P.item_related_items, P.ITEM_RELATED_ITEMS_SQL),
     (P.item_page_urls, P.ITEM_PAGE_URLS_SQL),
 ]
 
@@ -37,6 +39,23 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
+@pytest.mark.parametrize("few,block", [(0, 30), (8, 30), (8, 2048)])
+def test_related_items_in_blocks(spark, sf001, monkeypatch, few, block):
+    """Reviewers of many items are counted in blocks, with the same result."""
+    monkeypatch.setattr(overlap, "FEW_ITEMS", few)
+    monkeypatch.setattr(overlap, "ITEM_BLOCK", block)
+    monkeypatch.setattr(overlap, "MEMBERS_AT_ONCE", 50)
+    assert_same(P.item_related_items(spark, sf001), duck(sf001), P.ITEM_RELATED_ITEMS_SQL)
+
+
+def test_related_items_of_odd_memberships(spark):
+    # Made-up memberships: repeated rows, nulls, an item that shares nothing, and a tie.
+    rows = [("a", "1"), ("a", "1"), ("a", "2"), ("b", "1"), ("c", "2"), ("d", "9"), (None, "1"), ("a", None), ("d", None)]
+    found = overlap.most_alike(spark.createDataFrame(rows, "item string, member string"), 1)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "b", 1, 0.5), ("b", 1, "a", 1, 0.5), ("c", 1, "a", 1, 0.5)]
+    assert not overlap.most_alike(spark.createDataFrame([], "item string, member string")).collect()
+
+
 def test_current_table_counts(spark, sf001, tmp_path):
     for _ in range(2):  # a rerun writes the same
         n = P.review_current_table(spark, sf001, str(tmp_path)).count()
