@@ -5,7 +5,8 @@ between two of them. Then all rows are filed under their leaf in every tree. A
 query walks all trees at once with one priority queue, always going on where
 it is farthest on the right side of the planes passed, until the leaves it has
 reached hold enough rows. These are ranked by their exact cosine. How many are
-enough for the wanted recall is measured on the sample.
+enough for the wanted recall is measured on the sample, and carried on to the
+size of the table by how it changes between parts of the sample.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def search(forest: list[Tree], sizes: list[np.ndarray], vector: np.ndarray, enou
 def share_for_recall(sample: np.ndarray, forest: list[Tree], k: int, recall: float, queries: int = 100) -> float:
     """Rows in the leaves visited, as a share of all rows, until the wanted share of the k nearest is found.
 
-    Taken from queries and all rows of the sample; the same share finds more in larger tables.
+    Taken from queries and all rows of the sample.
     """
     leaves = [tree.leaf_of(sample) for tree in forest]
     sizes = [np.bincount(x, minlength=tree.leaves) for x, tree in zip(leaves, forest)]
@@ -98,6 +99,22 @@ def share_for_recall(sample: np.ndarray, forest: list[Tree], k: int, recall: flo
     return float(np.quantile(needed, recall, method="higher")) / len(sample) if needed else 1.0
 
 
+def share_for_table(sample: np.ndarray, forest: list[Tree], k: int, recall: float, total: int) -> float:
+    """The share of all rows to visit in a table of total rows that the sample was drawn from.
+
+    Near rows come nearer as a table grows, so a smaller share finds them. Its
+    fall is measured as a power of the size over an eighth, a quarter, half and
+    all of the sample, and half that power is taken to go on beyond it.
+    """
+    share = share_for_recall(sample, forest, k, recall)
+    if total <= len(sample):
+        return share
+    sizes = [n for n in (len(sample) // 8, len(sample) // 4, len(sample) // 2) if n > k]
+    shares = [share_for_recall(sample[:n], forest, k, recall) for n in sizes]
+    power = np.polyfit(np.log([*sizes, len(sample)]), np.log([*shares, share]), 1)[0] if sizes else 0.0
+    return share * (total / len(sample)) ** (min(power, 0.0) / 2)
+
+
 def unit(column: pa.Array) -> np.ndarray:
     """Vectors of a list column, scaled to length one."""
     rows = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
@@ -130,8 +147,8 @@ def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, l
     have an unusual length take no part, nor do rows without an id. Ties go to
     the smaller vec_id; rows that repeat an id count once. The forest is grown
     on at most sample_size vectors, each tree with about the given number of
-    leaves or some more, so larger tables have larger leaves and a query
-    visits as many.
+    leaves or some more, so larger tables have larger leaves; a query visits as
+    many of them or fewer.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = table.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -143,7 +160,7 @@ def neighbours(table: DataFrame, every: int = 50, k: int = 5, trees: int = 12, l
         return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = unit(sample)
     forest = grow_forest(sample, trees, len(sample) / leaves, seed)
-    enough = share_for_recall(sample, forest, k, recall) * total
+    enough = share_for_table(sample, forest, k, recall, total) * total
 
     filed_schema = T.StructType.fromDDL("tree int, leaf int, vec_id bigint, vector array<double>")
 

@@ -173,6 +173,28 @@ def test_neighbours(spark):
     assert projection_forest.neighbours(few.limit(0)).count() == 0
 
 
+def test_search_visits_a_smaller_share_of_larger_tables():
+    """Vectors of few hidden dimensions: the share of rows carried on from a sample finds the neighbours in tables beyond it."""
+    rng = np.random.default_rng(3)
+    hidden = rng.normal(size=(8, 32))
+    rows = np.tanh(rng.normal(size=(64_000, 8)) @ hidden / 2) + 0.05 * rng.normal(size=(64_000, 32))
+    rows = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    sample = rows[:4000]
+    forest = projection_forest.grow_forest(sample, 12, len(sample) / 80, 1)
+    shares = []
+    for total in (4000, 16_000, 64_000):
+        table, hits = rows[:total], 0
+        shares.append(projection_forest.share_for_table(sample, forest, 5, 0.95, total))
+        leaves = [tree.leaf_of(table) for tree in forest]
+        sizes = [np.bincount(x, minlength=tree.leaves) for x, tree in zip(leaves, forest)]
+        for query in range(0, total, total // 100):
+            near = np.argsort(-(table @ table[query]))[1:6]
+            visited = list(projection_forest.search(forest, sizes, table[query], shares[-1] * total))
+            hits += sum(any(leaves[t][x] == leaf for t, leaf in visited) for x in near)
+        assert hits / 500 >= 0.9
+    assert shares[0] > 1.1 * shares[1] > 1.2 * shares[2]
+
+
 def test_binomial_tail(spark):
     cases = [(n, k) for n in (1, 20, 21, 300, 5000) for k in (0, 1, 2, 9) if k <= n]
     rows = spark.createDataFrame(cases, "n bigint, k bigint").withColumn("tail", quality_rules.binomial_tail(F.col("n"), F.col("k"), 0.01))
