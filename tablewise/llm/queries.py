@@ -87,7 +87,9 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     times the square of their number; null where it doesn't fit a long.
     """
     steps = F.transform("embedding", lambda c: F.floor(256 * c.cast("double")))
-    found = whitening.whiten(read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), steps.alias("vector")), components=4)
+    # Checked before rounding, which makes whole numbers of NaN and infinity.
+    embeddings = read_table(spark, base, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    found = whitening.whiten(embeddings.select(F.col("vec_id").alias("id"), steps.alias("vector")), components=4)
 
     def dot(one: str, other: str) -> F.Column:
         products = F.zip_with(one, other, lambda a, b: a * b)

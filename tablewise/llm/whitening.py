@@ -124,6 +124,11 @@ def identity_error(rows: DataFrame, components: int, n: int) -> float:
     return float(np.abs(scatter(rows, "whitened", components) / n - np.eye(components)).max())
 
 
+def is_finite(vector: F.Column) -> F.Column:
+    """Whether a vector is there and holds neither null nor non-finite numbers."""
+    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+
+
 def whiten(table: DataFrame, components: int | None = None) -> DataFrame:
     """Whiten table (id, vector of whole numbers or doubles): id, vector, component, whitened and more for each row and component.
 
@@ -133,7 +138,7 @@ def whiten(table: DataFrame, components: int | None = None) -> DataFrame:
     non-finite numbers or isn't of the commonest length are left out. Repeated
     rows stay. Without a component that varies the result is empty.
     """
-    finite = table.where("vector is not null and size(vector) > 0").where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))))
+    finite = table.where(is_finite(F.col("vector")) & (F.size("vector") > 0))
     kind = table.schema["vector"].dataType.simpleString()
     empty = f"id {table.schema['id'].dataType.simpleString()}, vector {kind}, component int, whitened double, n bigint, sums {kind}, explained double, identity_error double"
     usual = finite.agg(F.mode(F.size("vector"), True)).first()[0]

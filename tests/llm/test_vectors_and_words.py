@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tablewise.llm import spelling, vector_dedup, whitening
+from tablewise.llm import queries, spelling, vector_dedup, whitening
 
 ODD = [(900, None), (901, []), (902, [1, None, 2]), (903, [5, 6])]
 
@@ -34,6 +35,22 @@ def test_whitened_components(spark, monkeypatch, block):
         assert np.allclose(got, wanted * np.sign(wanted @ got), atol=1e-9)
 
 
+def test_embeddings_that_are_not_finite_take_no_part(spark, tmp_path):
+    """Made-up embeddings; n and deviation are exact over the finite ones, each distinct one counted once."""
+    rng = np.random.default_rng(3)
+    good = {k: rng.normal(size=4).round(2).tolist() for k in range(20)} | {20: [-0.0, 0.0, -0.001, 0.5]}
+    good |= {21: good[3], 22: [0.0, -0.0, -0.001, 0.5]}
+    nan, inf = float("nan"), float("inf")
+    bad = {30: None, 31: [nan, 1.0, 1.0, 1.0], 32: [1.0, inf, 1.0, 1.0], 33: [1.0, 1.0, -inf, 1.0], 34: [1.0, None, 1.0, 1.0]}
+    spark.createDataFrame(list((good | bad).items()), "vec_id bigint, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.whitened_embeddings(spark, str(tmp_path)).collect()
+    x = {k: [math.floor(256 * c) for c in v] for k, v in good.items()}
+    fit = set(map(tuple, x.values()))
+    sums = [sum(column) for column in zip(*fit)]
+    want = {(k, c, len(fit), sum((len(fit) * a - s) ** 2 for a, s in zip(v, sums))) for k, v in x.items() for c in range(1, 5)}
+    assert {(r.vec_id, r.component, r.n, r.deviation) for r in found} == want and len(found) == len(want)
+
+
 def test_vectors_that_do_not_vary(spark):
     """Empty tables, equal vectors and constant dimensions: only what varies is a component."""
     same = spark.createDataFrame([(1, [2.0, 3.0]), (2, [2.0, 3.0])], "id bigint, vector array<double>")
