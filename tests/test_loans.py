@@ -96,6 +96,19 @@ def test_test_predictions_and_comparison_agree(spark, sf0001):
         assert math.isclose(r.test_auc, _brute_auc(part.p_bad.tolist(), part.bad_loan.tolist()), rel_tol=1e-9)
 
 
+def test_every_core_reads_a_share_of_the_training_rows(spark, tmp_path, monkeypatch):
+    """Their file is small, but trees pass over the rows many times."""
+    monkeypatch.setattr(C, "ROWS_A_TASK", 50)
+    spark.range(800).selectExpr("id", "id % 2 as label").coalesce(1).write.parquet(str(tmp_path / "rows"))
+
+    class Shares:
+        def fit(self, rows):
+            return [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    for shares in C.fit_together([Shares(), Shares()], spark.read.parquet(str(tmp_path / "rows"))):
+        assert sum(shares) == 800 and len(shares) == spark.sparkContext.defaultParallelism and max(shares) < 200
+
+
 def test_saved_models_score_loans_after_reloading(spark, sf0001, tmp_path):
     out = str(tmp_path)
     d = P.LoanDesign(spark, sf0001, out=out)
