@@ -87,11 +87,28 @@ def _dealt(data: DataFrame, cols: list[str], label: str, n_models: int) -> tuple
     return rows.repartitionById(blocks * shares, F.col("share") * blocks + block), shares
 
 
-def _partials(models: list[SvmModel], shares: int, maps: list, weights: dict, cols: list[str], label: str):
+def _model_groups(models: list[SvmModel], maps: list[FeatureMap]) -> list[list[SvmModel]]:
+    """Models that differ only in the fold they leave out, groups with the same features next to each other."""
+    groups = {}
+    for m in sorted(models, key=lambda m: (repr(maps[m.setting]), m.model_id)):
+        groups.setdefault((m.setting, m.cost, m.a, m.b), []).append(m)
+    return list(groups.values())
+
+
+def _square(x: np.ndarray) -> np.ndarray:
+    return x.T @ x
+
+
+def _partials(groups: list[list[SvmModel]], shares: int, maps: list[FeatureMap], weights: dict, cols: list[str], label: str):
     """mapInPandas body: loss, gradient and Hessian sums of a task's share of the models.
 
-    A Hessian is symmetric, so its upper half is sent.
+    Models of a group have most of their active rows in common. The Hessian sum
+    is taken over the active rows of the first one, whatever their fold, and
+    corrected for the rows in which a model differs. A Hessian is symmetric, so
+    its upper half is sent.
     """
+    params = {m: m.params(len(cols)) for m in set(maps)}
+
     def run(batches):
         acc = {}
         for pdf in batches:
@@ -100,26 +117,28 @@ def _partials(models: list[SvmModel], shares: int, maps: list, weights: dict, co
             x = pdf[cols].to_numpy(dtype=float)
             lab = pdf[label].to_numpy()
             fold = pdf["fold"].to_numpy()
-            feats = {}
-            for m in models[pdf["share"].iloc[0] :: shares]:
-                mask = (fold != m.fold) & ((lab == m.a) | (lab == m.b))
-                if not mask.any():
+            share, feats = pdf["share"].iloc[0], {}
+            for group in groups[share * len(groups) // shares : (share + 1) * len(groups) // shares]:
+                a, b, cost, kind = group[0].a, group[0].b, group[0].cost, maps[group[0].setting]
+                pair = (lab == a) | (lab == b)
+                if not pair.any():
                     continue
-                if m.setting not in feats:
-                    feats[m.setting] = _featurize(x, maps[m.setting])
-                xm = feats[m.setting][mask]
-                y = np.where(lab[mask] == m.b, 1.0, -1.0)
-                r = 1.0 - y * (xm @ weights[m.model_id])
-                act = r > 0
-                xa, ya, ra = xm[act], y[act], r[act]
-                obj = m.cost * float((ra * ra).sum())
-                g = -2.0 * m.cost * (xa * (ya * ra)[:, None]).sum(axis=0)
-                h = 2.0 * m.cost * (xa.T @ xa)
-                if m.model_id in acc:
-                    o, gg, hh = acc[m.model_id]
-                    acc[m.model_id] = (o + obj, gg + g, hh + h)
-                else:
-                    acc[m.model_id] = (obj, g, h)
+                if kind not in feats:
+                    feats = {kind: _featurize(x, params[kind])}
+                xm, y = feats[kind][pair], np.where(lab[pair] == b, 1.0, -1.0)[:, None]
+                mine = fold[pair][:, None] != np.array([m.fold for m in group])
+                r = 1.0 - y * (xm @ np.stack([weights[m.model_id] for m in group], axis=1))
+                act, common = (r > 0) & mine, r[:, 0] > 0
+                r[~act] = 0.0
+                objs, grads, shared = cost * (r * r).sum(axis=0), -2.0 * cost * (xm.T @ (y * r)), _square(xm[common])
+                for j, m in enumerate(group):
+                    if not mine[:, j].any():
+                        continue
+                    extra, missing = act[:, j] & ~common, common & ~act[:, j]
+                    few = extra.sum() + missing.sum() < act[:, j].sum()
+                    h = 2.0 * cost * (shared + _square(xm[extra]) - _square(xm[missing]) if few else _square(xm[act[:, j]]))
+                    o, gg, hh = acc.get(m.model_id, (0.0, 0.0, 0.0))
+                    acc[m.model_id] = (o + float(objs[j]), gg + grads[:, j], hh + h)
         if acc:
             ids = list(acc)
             yield pd.DataFrame(
@@ -160,9 +179,8 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     A model is done when its step or its gain vanishes. Every other step
     lowers its objective, so the passes end by themselves.
     """
-    rows, shares = _dealt(data, cols, label, len(models))
+    rows, shares = _dealt(data, cols, label, len(_model_groups(models, maps)))
     rows = rows.cache()
-    params = [m.params(len(cols)) for m in maps]
     dims = {m.model_id: maps[m.setting].dim(len(cols)) + 1 for m in models}
     weights = {mid: np.zeros(d) for mid, d in dims.items()}
     prev_obj = {mid: math.inf for mid in dims}
@@ -170,8 +188,8 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     last_step = {mid: None for mid in dims}
     active = set(dims)
     while active:
-        todo = [m for m in models if m.model_id in active]
-        part = rows.mapInPandas(_partials(todo, shares, params, weights, cols, label), "model_id int, obj double, g array<double>, h array<double>")
+        todo = _model_groups([m for m in models if m.model_id in active], maps)
+        part = rows.mapInPandas(_partials(todo, shares, maps, weights, cols, label), "model_id int, obj double, g array<double>, h array<double>")
         steps = part.groupBy("model_id").applyInPandas(_newton_steps(weights), "model_id int, obj double, step array<double>").collect()
         seen = set()
         for r in steps:
@@ -212,7 +230,7 @@ def _vote(x: np.ndarray, models: list[SvmModel], weights: dict, index: dict[str,
 def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmModel], maps: list[FeatureMap], weights: dict, classes: list[str], group_fold: bool = True) -> DataFrame:
     """Confusion counts per (setting, fold, predicted, actual) of the pairwise
     vote, each row scored by the models that held its fold out."""
-    params = [m.params(len(cols)) for m in maps]
+    params = {m: m.params(len(cols)) for m in set(maps)}
     by_key = {}
     for m in models:
         by_key.setdefault((m.setting, m.fold), []).append(m)
@@ -229,9 +247,9 @@ def vote_counts(data: DataFrame, cols: list[str], label: str, models: list[SvmMo
                 mask = fold == f
                 if not mask.any():
                     continue
-                if setting not in feats:
-                    feats[setting] = _featurize(x, params[setting])
-                pred = names[_vote(feats[setting][mask], ms, weights, index)]
+                if maps[setting] not in feats:
+                    feats[maps[setting]] = _featurize(x, params[maps[setting]])
+                pred = names[_vote(feats[maps[setting]][mask], ms, weights, index)]
                 pairs = pd.DataFrame({"predicted": pred, "actual": pdf[label].to_numpy()[mask]})
                 yield pairs.value_counts().reset_index(name="n").assign(setting=setting, fold=f)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,3 +33,22 @@ def test_models_reach_their_optimum(spark, monkeypatch, block_rows):
 
         best = objective(weights[m.model_id])
         assert all(objective(weights[m.model_id] + 1e-3 * step) >= best for step in rng.normal(size=(50, features.shape[1])))
+
+
+def test_folds_share_the_work_on_their_common_rows(monkeypatch):
+    """Ten models that leave out a tenth of the rows each square about two tables of rows together, not nine, and get their own sums."""
+    squared, square = [], svm._square
+    monkeypatch.setattr(svm, "_square", lambda x: squared.append(len(x)) or square(x))
+    rng = np.random.default_rng(3)
+    n = 2000
+    rows = pd.DataFrame({"share": 0, "label": np.array(list("ab"))[rng.integers(0, 2, n)], "fold": np.arange(n) % 10, "x": rng.normal(size=n), "y": rng.normal(size=n)})
+    models = svm.pair_models([(0, 1.0)], list(range(10)), ["a", "b"])
+    weights = {m.model_id: 0.3 + 0.01 * rng.normal(size=3) for m in models}
+    found = pd.concat(svm._partials(svm._model_groups(models, [svm.FeatureMap()]), 1, [svm.FeatureMap()], weights, ["x", "y"], "label")([rows]))
+    assert sum(squared) < 2.5 * n
+    for m, r in zip(models, found.sort_values("model_id").itertuples()):
+        mine = rows[rows["fold"] != m.fold]
+        x, side = svm._featurize(mine[["x", "y"]].to_numpy(), None), np.where(mine["label"] == "b", 1.0, -1.0)
+        left = np.maximum(0, 1 - side * (x @ weights[m.model_id]))
+        assert np.isclose(r.obj, (left**2).sum()) and np.allclose(r.g, -2 * x.T @ (side * left))
+        assert np.allclose(r.h, 2 * (x[left > 0].T @ x[left > 0])[np.triu_indices(3)])
