@@ -22,7 +22,7 @@ def _updated(spark: SparkSession, base: str, root: str | None) -> str:
     path = table_path(base, "reviews")
     several = is_folder(spark, path)
     source = base if several else f"{base} {file_states(spark, path)}"
-    root = root or posixpath.join(shared_dir(spark), "jobs", "review_changes", hashlib.md5(source.encode()).hexdigest())
+    root = root or posixpath.join(shared_dir(spark), "jobs", "review_records", hashlib.md5(source.encode()).hexdigest())
     if several:
         run_review_stream(spark, path, root)
     else:

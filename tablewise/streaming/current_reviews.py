@@ -1,13 +1,16 @@
 """Streaming upkeep of the current review table and of per-item rating stats.
 
-Review records are read as a file stream with a fixed schema. What a
-micro-batch changes is appended to two tables in a shared folder:
+Review records are read as a file stream with a fixed schema. Each micro-batch
+is appended to three tables in a shared folder:
 
-* ``reviews``: records that are new, or later than the version held so far;
+* ``reviews``: the records as they came. They are long, so they are written
+  only once and never sorted here; a reader takes the latest version of each;
+* ``versions``: key, version, item and rating of the records that are new, or
+  later than the version held so far;
 * ``items``: per asin how many reviews and rated reviews and how large a
   rating sum those records add, less what the versions they replace had added.
 
-Changes are merged as they pile up. The run written with batch ``b`` covers as
+Versions and items are merged as they pile up. The run written with batch ``b`` covers as
 many batches as the largest power of two that divides ``b + 1``: 1, 2, 1, 4, 1,
 2, 1, 8 and so on. All batches before any other are therefore covered by a few
 runs, as many as that number has ones in binary, and a record is rewritten only
@@ -16,7 +19,7 @@ rerun after a failure writes the same run again, so a restart from the
 checkpoint neither loses nor duplicates rows, and batch boundaries don't change
 the result.
 
-Reviews are filed by a hash of their key, and a batch compares itself only with
+Versions are filed by a hash of their key, and a batch compares itself only with
 the parts that its records belong to.
 """
 
@@ -34,9 +37,13 @@ from tablewise.session import file_states, list_names, path_exists
 from tablewise.sources.tables import REVIEWS_SCHEMA
 
 PARTS = 16
-KEPT_SCHEMA = T.StructType([*REVIEWS_SCHEMA.fields, T.StructField("part", T.IntegerType())])
+VERSION_COLUMNS = ["review_id", "loaded_at", "asin", "overall"]
+SCHEMAS = {
+    "reviews": REVIEWS_SCHEMA,
+    "versions": T.StructType([*[REVIEWS_SCHEMA[c] for c in VERSION_COLUMNS], T.StructField("part", T.IntegerType())]),
+    "items": "asin string, n_reviews bigint, n_rated bigint, rating_sum double",
+}
 SUMS = ["n_reviews", "n_rated", "rating_sum"]
-ITEMS_SCHEMA = "asin string, n_reviews bigint, n_rated bigint, rating_sum double"
 FILES_SCHEMA = "name string, modified bigint, size bigint"
 
 
@@ -60,8 +67,11 @@ def _run_path(root: str, table: str, run: int) -> str:
 
 
 def _read(spark: SparkSession, root: str, table: str, runs: list[int]) -> DataFrame:
-    schema = KEPT_SCHEMA if table == "reviews" else ITEMS_SCHEMA
-    return spark.read.schema(schema).parquet(*[_run_path(root, table, run) for run in runs]) if runs else spark.createDataFrame([], schema)
+    if not runs:
+        return spark.createDataFrame([], SCHEMAS[table])
+    # Several runs with parts can be read together only as parts of one table.
+    reader = spark.read.schema(SCHEMAS[table]).option("basePath", posixpath.join(root, table))
+    return reader.parquet(*[_run_path(root, table, run) for run in runs]).drop("run")
 
 
 def _finished(spark: SparkSession, root: str) -> int:
@@ -83,19 +93,21 @@ def item_sums(changes: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Write the runs that go with one micro-batch of review records."""
-    batch = batch.withColumn("part", F.pmod(F.xxhash64("review_id"), F.lit(PARTS)).cast("int"))
-    held = _read(spark, root, "reviews", covering_runs(batch_id)).select("part", "review_id", "loaded_at", "asin", "overall")
+    batch.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(_run_path(root, "reviews", batch_id))
+    part = F.pmod(F.xxhash64("review_id"), F.lit(PARTS)).cast("int")
+    batch = _read(spark, root, "reviews", [batch_id]).select(*VERSION_COLUMNS, part.alias("part"))
+    held = _read(spark, root, "versions", covering_runs(batch_id))
     if batch_id:
         held = held.where(F.col("part").isin([r[0] for r in batch.select("part").distinct().collect()]))
     old = latest_versions(held).select("review_id", F.struct("loaded_at", "asin", "overall").alias("old"))
     changed = latest_versions(batch).join(old, "review_id", "left").where("old is null or loaded_at > old.loaded_at")
     earlier = merged_runs(batch_id)
-    path = _run_path(root, "changes" if earlier else "reviews", batch_id)
+    path = _run_path(root, "changes" if earlier else "versions", batch_id)
     changed.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
     changed = spark.read.schema(changed.schema).parquet(path)
     if earlier:
-        run = latest_versions(changed.select(*REVIEW_COLUMNS, "part").unionByName(_read(spark, root, "reviews", earlier)))
-        run.repartition("part").write.mode("overwrite").partitionBy("part").parquet(_run_path(root, "reviews", batch_id))
+        run = latest_versions(changed.select(*VERSION_COLUMNS, "part").unionByName(_read(spark, root, "versions", earlier)))
+        run.repartition("part").write.mode("overwrite").partitionBy("part").parquet(_run_path(root, "versions", batch_id))
     items = item_sums(changed).unionByName(_read(spark, root, "items", earlier))
     items.groupBy("asin").agg(*[F.sum(c).alias(c) for c in SUMS]).write.mode("overwrite").parquet(_run_path(root, "items", batch_id))
 
@@ -139,7 +151,7 @@ def run_review_stream(spark: SparkSession, source: str, root: str, pattern: str
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return latest_versions(_read(spark, root, "reviews", covering_runs(_finished(spark, root)))).select(*REVIEW_COLUMNS)
+    return latest_versions(_read(spark, root, "reviews", list(range(_finished(spark, root))))).select(*REVIEW_COLUMNS)
 
 
 def read_item_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -129,3 +129,16 @@ def test_stream_of_a_replaced_table(spark, sf0001, sf001):
     for folder in (sf001, sf0001):
         shutil.copyfile(os.path.join(folder, "reviews.parquet"), os.path.join(base, "reviews.parquet"))
         assert rows_of_spark(streams.review_current_stream(spark, base)) == rows_of_spark(reviews.review_current_table(spark, folder))
+
+
+def test_stream_writes_long_records_once(spark):
+    """Made-up reviews in four deliveries: later merges rewrite keys and ratings, but never the texts."""
+    base, root = tempfile.mkdtemp(prefix="tablewise-stream-src-"), tempfile.mkdtemp(prefix="tablewise-stream-")
+    rest = ["'x' as asin", "'A' as reviewer_id", "4D as overall", "'' as summary", "'made up' as review_text", "array(0, 0) as helpful", "timestamp'2024-01-01' as review_time"]
+    for at in range(4):
+        rows = spark.range(10 * at, 10 * at + 15).selectExpr("id as review_id", *rest, f"timestamp_seconds({at}) as loaded_at")
+        rows.write.mode("append").parquet(os.path.join(base, "reviews.parquet"))
+        current = streams.review_current_stream(spark, base, root)
+        assert sorted(r["review_id"] for r in current.collect()) == list(range(10 * at + 15))
+    written = [spark.read.parquet(str(run)) for run in Path(root).glob("*/run=*")]
+    assert sum(t.where("review_text is not null").count() for t in written if "review_text" in t.columns) == 4 * 15
