@@ -24,7 +24,9 @@ def tokenize(df: DataFrame, text: str, keep: list[str], out: str = "word") -> Da
 
 def bigrams(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """One row per pair of consecutive words, formed before any word is removed."""
-    pairs = df.select(*keep, F.explode(adjacent_pairs(words(F.col(text)))).alias("_p"))
+    # A column of its own, because the pairs refer to it several times.
+    split = df.select(*keep, words(F.col(text)).alias("_words"))
+    pairs = split.select(*keep, F.explode(adjacent_pairs(F.col("_words"))).alias("_p"))
     return pairs.select(*keep, F.col("_p.word1").alias("word1"), F.col("_p.word2").alias("word2"))
 
 
@@ -77,9 +79,14 @@ def word_frequencies(df: DataFrame, text: str, by: list[str], stems: DataFrame,
 
 
 def bigram_frequencies(df: DataFrame, text: str, by: list[str], stems: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Occurrences of each cleaned ordered word pair per group."""
-    pairs = clean_bigrams(df, text, by, stems, stop_words)
-    return pairs.groupBy(*by, "word1", "word2").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of each cleaned ordered word pair per group.
+
+    Pairs are counted as written first, so that the words of each are looked up once.
+    """
+    pair = [*by, "word1", "word2"]
+    written = bigrams(df, text, by).groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
+    cleaned = stem_words(remove_stop_words(written, stop_words, ["word1", "word2"]), stems, ["word1", "word2"])
+    return cleaned.groupBy(*pair).agg(F.sum("n").alias("n"))
 
 
 def group_shares(tokens: DataFrame, terms: list[str], group: str, levels: dict[str, int]) -> DataFrame:

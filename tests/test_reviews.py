@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tablewise.operators import text as TX
 from tablewise.operators import overlap
 from tablewise.operators.reviews import latest_versions
 from tablewise.operators.sampling import sample_n
@@ -105,3 +106,14 @@ def test_latest_versions_keeps_one_row_of_each_key(spark):
     rows = [(1, 1, "old"), (1, 2, "new"), (2, 1, "same"), (2, 1, "same"), (3, None, "undated"), (4, None, "undated"), (4, 1, "dated")]
     table = spark.createDataFrame(rows, "review_id int, loaded_at int, review_text string")
     assert sorted(r.review_text for r in latest_versions(table).collect()) == ["dated", "new", "same", "undated"]
+
+
+def test_bigrams_are_counted_before_their_words_are_looked_up(spark):
+    """Made-up texts: stems meet after the count, and only distinct pairs reach the dictionaries."""
+    texts = spark.createDataFrame([("the cat likes cats",), ("cats like cats",), ("cat likes cats",)], "text string")
+    stems = spark.createDataFrame([("cats", "cat"), ("likes", "like")], "word string, stem string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    counts = TX.bigram_frequencies(texts, "text", [], stems, stop)
+    assert {tuple(r) for r in counts.collect()} == {("cat", "like", 3), ("like", "cat", 3)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [word1") == 2
