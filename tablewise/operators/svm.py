@@ -14,7 +14,9 @@ block is held by as many tasks as the cluster has to spare for it, which share
 the models between them. A task adds up loss, gradient and Hessian of its
 models over its block; a grouped step adds these sums for each model and solves
 its small Newton system; only weight vectors reach the driver. So a pass sends
-one sum for each model and block, however many tasks there are.
+one sum for each model and block, however many tasks there are. Over a large
+table the steps start from the optimum of a small part of it, which is close to
+that of all rows, so that only the last few steps have to pass over them all.
 
 The radial kernel exp(-sigma d^2) is approximated by random Fourier
 features (Rahimi and Recht 2007): with w ~ N(0, 2 sigma I) and
@@ -26,7 +28,7 @@ machine at a cost linear in the rows.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,8 @@ from pyspark.sql import functions as F
 
 # Rows that one task passes over for its models.
 BLOCK_ROWS = 1_000_000
+# About so many rows give the weights from which the passes over a larger table start.
+START_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -179,10 +183,15 @@ def fit_svms(data: DataFrame, cols: list[str], label: str, models: list[SvmModel
     A model is done when its step or its gain vanishes. Every other step
     lowers its objective, so the passes end by themselves.
     """
-    rows, shares = _dealt(data, cols, label, len(_model_groups(models, maps)))
-    rows = rows.cache()
     dims = {m.model_id: maps[m.setting].dim(len(cols)) + 1 for m in models}
     weights = {mid: np.zeros(d) for mid, d in dims.items()}
+    parts = data.count() // START_ROWS
+    if parts > 1:
+        # Fewer rows with as much more cost weigh the same against the penalty.
+        part = data.where(F.pmod(F.xxhash64(F.lit(parts), *cols), F.lit(parts)) == 0)
+        weights = fit_svms(part, cols, label, [replace(m, cost=m.cost * parts) for m in models], maps, tol)
+    rows, shares = _dealt(data, cols, label, len(_model_groups(models, maps)))
+    rows = rows.cache()
     prev_obj = {mid: math.inf for mid in dims}
     prev_w = dict(weights)
     last_step = {mid: None for mid in dims}

@@ -52,3 +52,21 @@ def test_folds_share_the_work_on_their_common_rows(monkeypatch):
         left = np.maximum(0, 1 - side * (x @ weights[m.model_id]))
         assert np.isclose(r.obj, (left**2).sum()) and np.allclose(r.g, -2 * x.T @ (side * left))
         assert np.allclose(r.h, 2 * (x[left > 0].T @ x[left > 0])[np.triu_indices(3)])
+
+
+def test_few_passes_over_a_large_table(spark, monkeypatch):
+    """Made-up points of two classes: starting from a part of the rows leaves few steps over all, and the same optimum."""
+    rng = np.random.default_rng(4)
+    label = np.array(list("ab"))[rng.integers(0, 2, 6000)]
+    x = rng.normal(size=(6000, 2)) + (label == "b")[:, None]
+    table = spark.createDataFrame([(g, i % 2, float(a), float(b)) for i, (g, (a, b)) in enumerate(zip(label, x))], "label string, fold int, x double, y double")
+    models, maps = svm.pair_models([(0, 1.0)], [0, 1], ["a", "b"]), [svm.FeatureMap(sigma=0.5, n_features=16)]
+    whole = svm.fit_svms(table, ["x", "y"], "label", models, maps)
+    events, dealt, partials = [], svm._dealt, svm._partials
+    monkeypatch.setattr(svm, "_dealt", lambda data, *a: events.append(data.count()) or dealt(data, *a))
+    monkeypatch.setattr(svm, "_partials", lambda *a: events.append("pass") or partials(*a))
+    monkeypatch.setattr(svm, "START_ROWS", 1500)
+    started = svm.fit_svms(table, ["x", "y"], "label", models, maps)
+    first, last = events.index("pass"), events.index(6000)
+    assert events[0] < 2000 and first < last and len(events) - last - 1 < last
+    assert all(np.allclose(whole[m], started[m], atol=1e-6) for m in whole)
