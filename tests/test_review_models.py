@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewise.operators import recommend as RC
 from tablewise.plans import review_models as M
@@ -50,6 +52,38 @@ def test_best_items_of_planted_tastes(spark, monkeypatch, block):
     assert all(abs(wanted[r.reviewer, r.item] - r.predicted) < 1e-9 for r in got.itertuples())
 
 
+def shuffled_rows(plan) -> int:
+    """Rows that the exchanges of an executed plan have sent."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    sent, below = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    return (sent.get().value() if sent.isDefined() else 0) + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_reviewers_are_not_sent_again_for_more_items(spark, monkeypatch):
+    """Made-up factors of many items: a reviewer meets all of them at one place, and gets the best of all."""
+    monkeypatch.setattr(RC, "ROWS_AT_ONCE", 10_000)
+
+    def table(name: str, n: int) -> DataFrame:
+        """Factors of length 1 in all directions, so that no item is hopeless by its length."""
+        turn = F.col("id") * F.lit(2.4)
+        return RC.saved(spark.range(n).select(F.concat(F.lit(name), "id").alias(name), F.lit(0.0).alias("usual"), F.array(F.cos(turn), F.sin(turn)).alias("factors")))
+
+    reviewers, items = table("reviewer", 5_000), table("item", 45_000)
+    found = RC.top_unseen(RC.RatingModel(3.0, reviewers, items), reviewers.select("reviewer", F.lit("item7").alias("item")), 10)
+    got = pd.DataFrame(found.collect(), columns=found.columns)
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 1.5 * (45_000 + 11 * 5_000)
+    assert len(got) == 50_000
+    factors = np.stack(items.toPandas().set_index("item")["factors"].reindex([f"item{i}" for i in range(45_000)]))
+    for number in range(0, 5_000, 500):
+        rating = 3.0 + factors @ factors[number]
+        rating[7] = -np.inf
+        mine = got[got["reviewer"] == f"reviewer{number}"].sort_values("rank")
+        assert np.allclose(mine["predicted"], -np.sort(-rating)[:10], atol=1e-12) and "item7" not in set(mine["item"])
+
+
 def test_polarity_classifier(spark, sf001, tmp_path):
     got = M.review_polarity_classifier(spark, sf001, out=str(tmp_path)).toPandas()
     actual = {r.review_id: r.polarity for r in review_polarity(spark, sf001).collect()}
