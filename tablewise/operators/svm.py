@@ -103,13 +103,24 @@ def _square(x: np.ndarray) -> np.ndarray:
     return x.T @ x
 
 
+def _square_of(x: np.ndarray, rows: np.ndarray, known: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+    """The square of the marked rows; known is that of other rows, which is corrected if most of them are the same."""
+    if known is not None:
+        others, square = known
+        extra, missing = rows & ~others, others & ~rows
+        if extra.sum() + missing.sum() < rows.sum():
+            return square + _square(x[extra]) - _square(x[missing])
+    return _square(x[rows])
+
+
 def _partials(groups: list[list[SvmModel]], shares: int, maps: list[FeatureMap], weights: dict, cols: list[str], label: str):
     """mapInPandas body: loss, gradient and Hessian sums of a task's share of the models.
 
     Models of a group have most of their active rows in common. The Hessian sum
     is taken over the active rows of the first one, whatever their fold, and
-    corrected for the rows in which a model differs. A Hessian is symmetric, so
-    its upper half is sent.
+    corrected for the rows in which a model differs. In the same way, it comes
+    from that of the group before with the same features and classes, whose cost
+    is another. A Hessian is symmetric, so its upper half is sent.
     """
     params = {m: m.params(len(cols)) for m in set(maps)}
 
@@ -121,26 +132,27 @@ def _partials(groups: list[list[SvmModel]], shares: int, maps: list[FeatureMap],
             x = pdf[cols].to_numpy(dtype=float)
             lab = pdf[label].to_numpy()
             fold = pdf["fold"].to_numpy()
-            share, feats = pdf["share"].iloc[0], {}
+            share, feats, pairs, known = pdf["share"].iloc[0], {}, {}, {}
             for group in groups[share * len(groups) // shares : (share + 1) * len(groups) // shares]:
                 a, b, cost, kind = group[0].a, group[0].b, group[0].cost, maps[group[0].setting]
-                pair = (lab == a) | (lab == b)
-                if not pair.any():
-                    continue
                 if kind not in feats:
-                    feats = {kind: _featurize(x, params[kind])}
-                xm, y = feats[kind][pair], np.where(lab[pair] == b, 1.0, -1.0)[:, None]
-                mine = fold[pair][:, None] != np.array([m.fold for m in group])
+                    feats, pairs, known = {kind: _featurize(x, params[kind])}, {}, {}
+                if (a, b) not in pairs:
+                    pair = (lab == a) | (lab == b)
+                    pairs[a, b] = feats[kind][pair], np.where(lab[pair] == b, 1.0, -1.0)[:, None], fold[pair][:, None]
+                xm, y, held = pairs[a, b]
+                if not len(xm):
+                    continue
+                mine = held != np.array([m.fold for m in group])
                 r = 1.0 - y * (xm @ np.stack([weights[m.model_id] for m in group], axis=1))
                 act, common = (r > 0) & mine, r[:, 0] > 0
                 r[~act] = 0.0
-                objs, grads, shared = cost * (r * r).sum(axis=0), -2.0 * cost * (xm.T @ (y * r)), _square(xm[common])
+                objs, grads = cost * (r * r).sum(axis=0), -2.0 * cost * (xm.T @ (y * r))
+                known[a, b] = common, _square_of(xm, common, known.get((a, b)))
                 for j, m in enumerate(group):
                     if not mine[:, j].any():
                         continue
-                    extra, missing = act[:, j] & ~common, common & ~act[:, j]
-                    few = extra.sum() + missing.sum() < act[:, j].sum()
-                    h = 2.0 * cost * (shared + _square(xm[extra]) - _square(xm[missing]) if few else _square(xm[act[:, j]]))
+                    h = 2.0 * cost * _square_of(xm, act[:, j], known[a, b])
                     o, gg, hh = acc.get(m.model_id, (0.0, 0.0, 0.0))
                     acc[m.model_id] = (o + float(objs[j]), gg + grads[:, j], hh + h)
         if acc:

@@ -54,6 +54,24 @@ def test_folds_share_the_work_on_their_common_rows(monkeypatch):
         assert np.allclose(r.h, 2 * (x[left > 0].T @ x[left > 0])[np.triu_indices(3)])
 
 
+def test_costs_share_the_work_on_their_common_rows(monkeypatch):
+    """Models of five costs with nearly equal weights square about one table of rows together, not five, and get their own sums."""
+    squared, square = [], svm._square
+    monkeypatch.setattr(svm, "_square", lambda x: squared.append(len(x)) or square(x))
+    rng = np.random.default_rng(6)
+    n, costs = 2000, [0.1, 0.5, 1.0, 2.0, 4.0]
+    rows = pd.DataFrame({"share": 0, "label": np.array(list("ab"))[rng.integers(0, 2, n)], "fold": 0, "x": rng.normal(size=n), "y": rng.normal(size=n)})
+    models, maps = svm.pair_models(list(enumerate(costs)), [-1], ["a", "b"]), [svm.FeatureMap()] * len(costs)
+    weights = {m.model_id: 0.3 + 0.01 * rng.normal(size=3) for m in models}
+    found = pd.concat(svm._partials(svm._model_groups(models, maps), 1, maps, weights, ["x", "y"], "label")([rows]))
+    assert sum(squared) < 1.5 * n
+    x, side = svm._featurize(rows[["x", "y"]].to_numpy(), None), np.where(rows["label"] == "b", 1.0, -1.0)
+    for m, r in zip(models, found.sort_values("model_id").itertuples()):
+        left = np.maximum(0, 1 - side * (x @ weights[m.model_id]))
+        assert np.isclose(r.obj, m.cost * (left**2).sum()) and np.allclose(r.g, -2 * m.cost * x.T @ (side * left))
+        assert np.allclose(r.h, 2 * m.cost * (x[left > 0].T @ x[left > 0])[np.triu_indices(3)])
+
+
 def test_few_passes_over_a_large_table(spark, monkeypatch):
     """Made-up points of two classes: starting from a part of the rows leaves few steps over all, and the same optimum."""
     rng = np.random.default_rng(4)
